@@ -21,19 +21,23 @@ def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, decimal.Decimal):
@@ -78,9 +82,9 @@ def spark_rows(df) -> list[tuple]:
 def assert_same(spark_df, root: str, sql: str, rel: float = 1e-6) -> None:
     """Same multiset of rows (column order as in the Spark result), floats within ``rel``."""
     got = spark_rows(spark_df)
-    expected_pdf = duckdb_rows(root, sql)
-    expected_pdf = expected_pdf[[c for c in spark_df.columns]]
-    expected = [tuple(_norm(v) for v in r) for r in expected_pdf.itertuples(index=False, name=None)]
+    names, rows = duckdb_rows(root, sql)
+    index = [names.index(c) for c in spark_df.columns]
+    expected = [tuple(_norm(r[i]) for i in index) for r in rows]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     got_sorted = sorted(got, key=_sort_key)
     exp_sorted = sorted(expected, key=_sort_key)
