@@ -1,5 +1,5 @@
 """Jobs: each function takes a session and the folder holding the raw tables."""
 
-from lakeworks.plans import clickstream, lakehouse
+from lakeworks.plans import clickstream, lakehouse, warehouse
 
-ALL_MODULES = [clickstream, lakehouse]
+ALL_MODULES = [clickstream, lakehouse, warehouse]
