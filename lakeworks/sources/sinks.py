@@ -69,13 +69,25 @@ def publish_partition(df: DataFrame, database: str, table: str, partition_col: s
 
 def write_csv(df: DataFrame, database: str, table: str) -> DataFrame:
     """Publish ``df`` as CSV with a header; fields with commas, quotes or newlines are quoted."""
-    options = {"header": "true", "quoteAll": "false", "escape": '"', "multiLine": "true"}
+    options = {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     return publish(df, database, table, fmt="csv", options=options)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, multiline: bool = True) -> DataFrame:
     """Header CSV; a declared schema avoids an inference pass over the data."""
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", str(multiline).lower())
+    reader = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", str(multiline).lower())
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
