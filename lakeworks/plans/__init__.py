@@ -1,5 +1,5 @@
 """Jobs: each function takes a session and the folder holding the raw tables."""
 
-from lakeworks.plans import churn, clickstream, employees, finance, lakehouse, transactions, warehouse
+from lakeworks.plans import baskets, churn, clickstream, employees, finance, lakehouse, transactions, warehouse
 
-ALL_MODULES = [churn, clickstream, employees, finance, lakehouse, transactions, warehouse]
+ALL_MODULES = [baskets, churn, clickstream, employees, finance, lakehouse, transactions, warehouse]
