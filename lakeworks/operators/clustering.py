@@ -17,12 +17,18 @@ def _vectors(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(df).select(*keep, "features")
 
 
-def best_kmeans(df: DataFrame, features: list[str], k: int, seeds=(42, 7, 2024), max_iter: int = 100):
-    """The lowest-cost MLlib k-means model over ``seeds`` and its cost."""
+def best_kmeans(
+    df: DataFrame, features: list[str], k: int, seeds=(42, 7, 2024), max_iter: int = 100, tol: float = 1e-7
+):
+    """The lowest-cost MLlib k-means model over ``seeds`` and its cost.
+
+    Lloyd iterations stop once no centre moves more than ``tol``, at which
+    point every centre is (to that precision) the mean of its cluster.
+    """
     data = _vectors(df, features, []).cache()
     best = None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(data)
         cost = model.summary.trainingCost
         if best is None or cost < best[1]:
             best = (model, cost)
@@ -42,12 +48,12 @@ def total_sum_of_squares(df: DataFrame, features: list[str]) -> float:
     return float(sum(row[c] or 0.0 for c in features))
 
 
-def elbow(df: DataFrame, features: list[str], ks=range(1, 12)) -> list[tuple[int, float]]:
+def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=(42, 7)) -> list[tuple[int, float]]:
     """(k, within-cluster sum of squares) for each k."""
     out = []
     for k in ks:
         if k == 1:
             out.append((1, total_sum_of_squares(df, features)))
         else:
-            out.append((k, float(best_kmeans(df, features, k)[1])))
+            out.append((k, float(best_kmeans(df, features, k, seeds=seeds)[1])))
     return out

@@ -51,52 +51,79 @@ def _softplus(eta: Column) -> Column:
     return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
 
 
-def fit_logit_many(df: DataFrame, target: str, models: list[list[str]], max_iter: int = 60, tol: float = 1e-10) -> list[LogitFit]:
+def fit_logit_many(
+    df: DataFrame,
+    target: str,
+    models: list[list[str]],
+    start: list[np.ndarray] | None = None,
+    max_iter: int = 100,
+    tol: float = 1e-10,
+) -> list[LogitFit]:
     """Fit every feature list in ``models`` by Newton's method, sharing each pass over ``df``.
 
-    Raises :class:`SeparationError` when a fit diverges (separated classes).
+    ``start`` optionally gives initial coefficients (intercept first) per model;
+    a warm start near the optimum saves passes.  Raises
+    :class:`SeparationError` when a fit diverges (separated classes).
     """
-    y = F.col(target).cast("double")
-    betas = [np.zeros(len(m) + 1) for m in models]
+    betas = [np.zeros(len(m) + 1) for m in models] if start is None else [np.array(b, dtype=float) for b in start]
     done = [False] * len(models)
     results: list[LogitFit | None] = [None] * len(models)
-    last_ll = [-math.inf] * len(models)
+    # last accepted point, its log-likelihood and the Newton step taken from it
+    base = [None] * len(models)
+    base_ll = [-math.inf] * len(models)
+    base_step = [None] * len(models)
+    halvings = [0] * len(models)
     for _ in range(max_iter):
         active = [k for k in range(len(models)) if not done[k]]
         if not active:
             break
+        # per-row model quantities first (small expressions), then plain sums of products
+        per_row = [F.col(target).cast("double").alias("_y")]
+        per_row += [F.col(f).cast("double").alias(f"_x_{f}") for f in {f for k in active for f in models[k]}]
+        for k in active:
+            eta = linear_predictor(models[k], betas[k])
+            per_row += [eta.alias(f"_eta{k}")]
+        prepared = df.select(*per_row)
+        prepared = prepared.select("*", *[
+            (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_eta{k}")))).alias(f"_p{k}") for k in active
+        ])
         aggs = [F.count(F.lit(1)).alias("n")]
         for k in active:
-            feats = models[k]
-            xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in feats]
-            eta = linear_predictor(feats, betas[k])
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+            xs = [F.lit(1.0)] + [F.col(f"_x_{f}") for f in models[k]]
+            eta, p = F.col(f"_eta{k}"), F.col(f"_p{k}")
             w = p * (F.lit(1.0) - p)
-            aggs.append(F.sum(y * eta - _softplus(eta)).alias(f"ll{k}"))
+            aggs.append(F.sum(F.col("_y") * eta - _softplus(eta)).alias(f"ll{k}"))
             for i, xi in enumerate(xs):
-                aggs.append(F.sum((y - p) * xi).alias(f"g{k}_{i}"))
+                aggs.append(F.sum((F.col("_y") - p) * xi).alias(f"g{k}_{i}"))
                 for j in range(i, len(xs)):
                     aggs.append(F.sum(w * xi * xs[j]).alias(f"h{k}_{i}_{j}"))
-        row = df.agg(*aggs).collect()[0]
+        row = prepared.agg(*aggs).collect()[0]
         n = int(row["n"])
         for k in active:
             q = len(models[k]) + 1
+            ll = float(row[f"ll{k}"])
+            if base[k] is not None and ll < base_ll[k] - 1e-12 * (1 + abs(base_ll[k])) and halvings[k] < 40:
+                # the full step overshot: try half of it from the last accepted point
+                halvings[k] += 1
+                betas[k] = base[k] + base_step[k] * 0.5 ** halvings[k]
+                continue
             g = np.array([row[f"g{k}_{i}"] for i in range(q)], dtype=float)
             h = np.zeros((q, q))
             for i in range(q):
                 for j in range(i, q):
                     h[i, j] = h[j, i] = row[f"h{k}_{i}_{j}"]
-            ll = float(row[f"ll{k}"])
             try:
                 step = np.linalg.solve(h, g)
             except np.linalg.LinAlgError as exc:
                 raise SeparationError(f"singular information matrix for {models[k]}: classes may be separated") from exc
-            converged = np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(betas[k]))) or abs(ll - last_ll[k]) < 1e-12 * (1 + abs(ll))
+            converged = np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(betas[k]))) or (
+                base[k] is not None and abs(ll - base_ll[k]) < 1e-13 * (1 + abs(ll)) and halvings[k] == 0
+            )
             if converged:
                 results[k] = LogitFit(models[k], betas[k].copy(), np.linalg.inv(h), ll, n)
                 done[k] = True
                 continue
-            last_ll[k] = ll
+            base[k], base_ll[k], base_step[k], halvings[k] = betas[k].copy(), ll, step, 0
             betas[k] = betas[k] + step
             if not np.all(np.isfinite(betas[k])) or np.max(np.abs(betas[k])) > 1e8:
                 raise SeparationError(f"coefficients diverge for {models[k]}: classes are separated")
@@ -129,18 +156,22 @@ def fit_statistics(fit: LogitFit, positives: int) -> tuple:
 def logit_backward_elimination(df: DataFrame, target: str, features: list[str]) -> list[tuple]:
     """Drop the feature whose removal most lowers -2 logL + 2q, until none does; ties go to the earliest."""
     current = list(features)
-    start = fit_logit_many(df, target, [current])[0]
-    best = -2 * start.log_likelihood + 2 * (len(current) + 1)
+    full = fit_logit_many(df, target, [current])[0]
+    best = -2 * full.log_likelihood + 2 * (len(current) + 1)
     steps = [(0, "start", None, best, ",".join(current))]
+    parent = full
     while current:
         candidates = [[c for c in current if c != drop] for drop in current]
-        fits = fit_logit_many(df, target, candidates)
+        # each candidate starts from its parent's coefficients without the dropped feature
+        warm = [np.delete(parent.coef, i + 1) for i in range(len(current))]
+        fits = fit_logit_many(df, target, candidates, start=warm)
         scored = [(-2 * f.log_likelihood + 2 * (len(c) + 1), i) for i, (f, c) in enumerate(zip(fits, candidates))]
         value, i = min(scored)
         if value >= best:
             break
         dropped = current[i]
         current = candidates[i]
+        parent = fits[i]
         best = value
         steps.append((len(steps), "drop", dropped, value, ",".join(current)))
     return steps

@@ -1,5 +1,16 @@
 """Jobs: each function takes a session and the folder holding the raw tables."""
 
-from lakeworks.plans import baskets, churn, clickstream, employees, finance, houses, lakehouse, transactions, warehouse
+from lakeworks.plans import (
+    baskets,
+    churn,
+    clickstream,
+    employees,
+    finance,
+    houses,
+    lakehouse,
+    transactions,
+    warehouse,
+    weather,
+)
 
-ALL_MODULES = [baskets, churn, clickstream, employees, finance, houses, lakehouse, transactions, warehouse]
+ALL_MODULES = [baskets, churn, clickstream, employees, finance, houses, lakehouse, transactions, warehouse, weather]
