@@ -1,45 +1,170 @@
-"""k-means clustering with Spark MLlib and the within-cluster sum of squares.
+"""k-means for many models at once: k-means++ seeding and Lloyd steps in shared passes.
 
-Several seeded runs of MLlib's k-means (k-means|| initialization, Lloyd
-iterations to convergence) are compared by their cost; the best is kept.
-For k = 1 the sum of squares is exact from the column variances.
+Choosing k by the elbow rule needs a clustering for every k, ideally from
+several seeds.  Fitting each model separately costs one scan per Lloyd
+iteration per model.  Here every model advances in the same pass: each task
+assigns its rows to the nearest centre of every model with numpy and emits
+only per-cluster partial sums, which Spark combines in a shuffle of (models x
+clusters) rows.  k-means++ seeding is batched the same way: each seeding
+round draws one D^2-weighted row per model with exponential-race keys
+(the maximum of log(u) / D^2), a mergeable aggregate.  The uniform draws are
+hashes of the row and the seed, so a rerun gives the same clustering.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _vectors(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="features").transform(df).select(*keep, "features")
+@dataclass
+class KMeansModel:
+    k: int
+    seed: int
+    centers: np.ndarray
+    cost: float
+    iterations: int
+
+
+def _uniform(seed: int, step: int, features: list[str]) -> Column:
+    """A reproducible uniform (0, 1) value per row, from a hash of the row, the seed and the round."""
+    h = F.xxhash64(F.lit(seed), F.lit(step), *[F.col(c) for c in features])
+    return (F.pmod(h, F.lit(2 ** 52)).cast("double") + 0.5) / F.lit(float(2 ** 52))
+
+
+def _seed_round(df: DataFrame, features: list[str], models: list[tuple[int, int]], centers: dict, step: int) -> dict:
+    """Draw the next k-means++ centre of every model that still needs one (one pass)."""
+    need = [m for m in models if len(centers[m]) < m[0]]
+    if not need:
+        return centers
+    keyed = df.select(*features, *[_uniform(seed, step, features).alias(f"_u{seed}") for seed in sorted({s for _, s in need})])
+    current = {m: np.array(centers[m]) for m in need}
+    dim = len(features)
+
+    def draw(batches):
+        best = {}
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            for m in need:
+                u = pdf[f"_u{m[1]}"].to_numpy(dtype=float)
+                if len(current[m]):
+                    d2 = ((x[:, None, :] - current[m][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                else:
+                    d2 = np.ones(len(x))
+                with np.errstate(divide="ignore"):
+                    key = np.where(d2 > 0, np.log(u) / d2, -np.inf)
+                if len(key) == 0:
+                    continue
+                i = int(np.argmax(key))
+                if m not in best or key[i] > best[m][0]:
+                    best[m] = (key[i], x[i])
+        rows = [(m[0], m[1], float(v[0]), *map(float, v[1])) for m, v in best.items()]
+        yield pd.DataFrame(rows, columns=["k", "seed", "key", *[f"c{j}" for j in range(dim)]])
+
+    schema = "k int, seed int, key double, " + ", ".join(f"c{j} double" for j in range(dim))
+    drawn = keyed.mapInPandas(draw, schema)
+    picked = drawn.groupBy("k", "seed").agg(F.max_by(F.struct(*[f"c{j}" for j in range(dim)]), "key").alias("c")).collect()
+    out = dict(centers)
+    for r in picked:
+        out[(r.k, r.seed)] = list(centers[(r.k, r.seed)]) + [np.array(list(r.c), dtype=float)]
+    return out
+
+
+def _lloyd_pass(df: DataFrame, features: list[str], centers: dict) -> dict:
+    """One assignment pass for every model: per-cluster counts, coordinate sums and squared distances."""
+    dim = len(features)
+    models = list(centers)
+    current = {m: np.array(c) for m, c in centers.items()}
+
+    def partial(batches):
+        acc = {m: (np.zeros(len(current[m])), np.zeros((len(current[m]), dim)), np.zeros(len(current[m]))) for m in models}
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            for m in models:
+                d2 = ((x[:, None, :] - current[m][None, :, :]) ** 2).sum(axis=2)
+                near = d2.argmin(axis=1)
+                counts, sums, sse = acc[m]
+                counts += np.bincount(near, minlength=len(current[m]))
+                for j in range(dim):
+                    sums[:, j] += np.bincount(near, weights=x[:, j], minlength=len(current[m]))
+                sse += np.bincount(near, weights=d2[np.arange(len(x)), near], minlength=len(current[m]))
+        rows = []
+        for m, (counts, sums, sse) in acc.items():
+            for c in range(len(counts)):
+                if counts[c]:
+                    rows.append((m[0], m[1], c, float(counts[c]), float(sse[c]), *map(float, sums[c])))
+        yield pd.DataFrame(rows, columns=["k", "seed", "cluster", "n", "sse", *[f"s{j}" for j in range(dim)]])
+
+    schema = "k int, seed int, cluster int, n double, sse double, " + ", ".join(f"s{j} double" for j in range(dim))
+    parts = df.select(*features).mapInPandas(partial, schema)
+    totals = parts.groupBy("k", "seed", "cluster").agg(*[F.sum(c).alias(c) for c in ["n", "sse", *[f"s{j}" for j in range(dim)]]])
+    return {(r.k, r.seed, r.cluster): r for r in totals.collect()}
 
 
-def best_kmeans(
-    df: DataFrame, features: list[str], k: int, seeds=(42, 7, 2024), max_iter: int = 100, tol: float = 1e-7
-):
-    """The lowest-cost MLlib k-means model over ``seeds`` and its cost.
+def fit_many(
+    df: DataFrame,
+    features: list[str],
+    ks,
+    seeds=(42, 7, 2024),
+    max_iter: int = 300,
+    tol: float = 1e-9,
+    cost_tol: float | None = None,
+) -> dict:
+    """Fit k-means for every k in ``ks`` and every seed; returns {(k, seed): KMeansModel}.
 
-    Lloyd iterations stop once no centre moves more than ``tol``, at which
-    point every centre is (to that precision) the mean of its cluster.
+    Lloyd steps run until no centre moves more than ``tol`` (relative to the
+    data scale), so each final centre is the mean of its cluster.  When only
+    the cost matters, ``cost_tol`` also stops a model once a step lowers its
+    cost by less than that fraction.
     """
-    data = _vectors(df, features, []).cache()
-    best = None
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    data.unpersist()
-    return best
+    models = [(k, s) for k in ks for s in seeds]
+    centers = {m: [] for m in models}
+    for step in range(max(ks)):
+        centers = _seed_round(df, features, models, centers, step)
+    centers = {m: np.array(c) for m, c in centers.items()}
+    active = set(models)
+    costs, previous, iters = {}, {}, {m: 0 for m in models}
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = _lloyd_pass(df, features, {m: centers[m] for m in active})
+        for m in list(active):
+            k = m[0]
+            new = centers[m].copy()
+            cost = 0.0
+            for c in range(k):
+                r = stats.get((m[0], m[1], c))
+                if r is not None:
+                    new[c] = np.array([r[f"s{j}"] for j in range(len(features))]) / r.n
+                    cost += r.sse
+            costs[m] = cost
+            iters[m] += 1
+            scale = 1.0 + float(np.abs(centers[m]).max())
+            settled = float(np.abs(new - centers[m]).max()) <= tol * scale
+            stalled = cost_tol is not None and m in previous and previous[m] - cost <= cost_tol * cost
+            if settled or stalled:
+                active.discard(m)
+            previous[m] = cost
+            centers[m] = new
+    return {m: KMeansModel(m[0], m[1], centers[m], costs[m], iters[m]) for m in models}
 
 
-def cluster_assignments(df: DataFrame, features: list[str], key: str, k: int) -> DataFrame:
-    """(key, cluster) for every row, from the best of several seeded runs."""
-    model, _ = best_kmeans(df, features, k)
-    return model.transform(_vectors(df, features, [key])).select(key, F.col("prediction").cast("int").alias("cluster"))
+def nearest_center(centers: np.ndarray, features: list[str]) -> Column:
+    """0-based index of the nearest centre, as a column expression (stays in the JVM)."""
+    d = [sum(((F.col(f) - F.lit(float(c[j]))) ** 2 for j, f in enumerate(features)), F.lit(0.0)) for c in centers]
+    arr = F.array(*d)
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+
+
+def cluster_assignments(df: DataFrame, features: list[str], key: str, k: int, seeds=tuple(range(1, 11))) -> DataFrame:
+    """(key, cluster) for every row, from the lowest-cost of several seeded runs."""
+    fits = fit_many(df, features, [k], seeds)
+    best = min(fits.values(), key=lambda m: m.cost)
+    return df.select(key, nearest_center(best.centers, features).alias("cluster"))
 
 
 def total_sum_of_squares(df: DataFrame, features: list[str]) -> float:
@@ -48,12 +173,16 @@ def total_sum_of_squares(df: DataFrame, features: list[str]) -> float:
     return float(sum(row[c] or 0.0 for c in features))
 
 
-def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=(42, 7)) -> list[tuple[int, float]]:
-    """(k, within-cluster sum of squares) for each k."""
-    out = []
-    for k in ks:
-        if k == 1:
-            out.append((1, total_sum_of_squares(df, features)))
-        else:
-            out.append((k, float(best_kmeans(df, features, k, seeds=seeds)[1])))
+def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=tuple(range(1, 7)), cost_tol: float = 1e-5) -> list[tuple[int, float]]:
+    """(k, within-cluster sum of squares) for each k; all k > 1 and seeds are fitted together.
+
+    Each model stops when its cost settles to ``cost_tol``; the reported value
+    is the lowest cost over the seeds.
+    """
+    out = [(1, total_sum_of_squares(df, features))] if 1 in ks else []
+    multi = [k for k in ks if k > 1]
+    if multi:
+        fits = fit_many(df, features, multi, seeds, cost_tol=cost_tol)
+        for k in multi:
+            out.append((k, min(fits[(k, s)].cost for s in seeds)))
     return out

@@ -28,6 +28,7 @@ def publish(
     table: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of ``database.table`` and return the table.
 
@@ -38,7 +39,10 @@ def publish(
     spark = df.sparkSession
     path = f"{job_dir(spark, database, table)}/run-{run_id()}"
     opts = dict(options or {})
-    df.write.mode("errorifexists").format(fmt).options(**opts).save(path)
+    writer = df.write.mode("errorifexists").format(fmt).options(**opts)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     _ensure_database(spark, database)
     name = f"{_quote(database)}.{_quote(table)}"
     option_sql = ""
@@ -46,7 +50,10 @@ def publish(
         option_sql = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
     schema_sql = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema_sql}) USING {fmt}{option_sql} LOCATION '{path}'")
+    part_sql = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({schema_sql}) USING {fmt}{option_sql}{part_sql} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 
@@ -113,3 +120,78 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> tuple[DataFrame,
     good = raw.where(F.col(corrupt).isNull()).drop(corrupt)
     bad = raw.where(F.col(corrupt).isNotNull()).select(corrupt)
     return good, bad
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema, null_token: str = "Null") -> DataFrame:
+    """Headerless CSV with a byte-order mark, a null token and trailing blanks."""
+    from pyspark.sql import functions as F
+
+    df = (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("nullValue", null_token)
+        .option("ignoreTrailingWhiteSpace", "true")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    first = schema.fields[0]
+    if first.dataType.typeName() == "string":
+        df = df.withColumn(first.name, F.regexp_replace(F.col(first.name), r"^\x{FEFF}", ""))
+    return df
+
+
+def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Files each holding one JSON array (or object) of nested documents; one row per document."""
+    return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+def stage_json(spark: SparkSession, path: str, schema, json_paths: list[str] | None = None) -> DataFrame:
+    """Typed rows from JSON-lines text.
+
+    Without ``json_paths`` fields map to the schema by name, case-insensitively
+    (``auto``); with them, the i-th JSONPath feeds the i-th schema column.
+    Values that do not convert become null.
+    """
+    from pyspark.sql import functions as F
+
+    text = spark.read.text(path)
+    if json_paths is None:
+        lower = {f.name.lower(): f for f in schema.fields}
+        parsed = text.select(F.from_json("value", "map<string,string>").alias("m"))
+        lowered = parsed.select(F.transform_keys("m", lambda k, v: F.lower(k)).alias("m"))
+        return lowered.select(*[
+            F.col("m")[name].try_cast(field.dataType).alias(field.name) for name, field in lower.items()
+        ])
+    if len(json_paths) != len(schema.fields):
+        raise ValueError("one JSONPath per schema column is required")
+    return text.select(*[
+        F.get_json_object("value", p).try_cast(f.dataType).alias(f.name) for p, f in zip(json_paths, schema.fields)
+    ])
+
+
+def read_evolving(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a zone whose later files added columns: schemas are merged, old rows get nulls."""
+    return spark.read.format(fmt).option("mergeSchema", "true").load(path)
+
+
+def external_table(spark: SparkSession, name: str, schema, location: str, fmt: str = "parquet",
+                   partitioned_by: list[str] = ()) -> DataFrame:
+    """Declare a typed table over existing files (schema on read)."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt}{parts} LOCATION '{location}'")
+    if partitioned_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    return spark.table(name)
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Select and cast ``df``'s columns to a declared schema (names matched case-insensitively)."""
+    from pyspark.sql import functions as F
+
+    by_lower = {c.lower(): c for c in df.columns}
+    return df.select(*[
+        F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) if f.name.lower() in by_lower
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
