@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -79,27 +81,41 @@ def distinct_values(df: DataFrame, names: list[str] | None = None) -> DataFrame:
 def describe_numeric(df: DataFrame, names: list[str] | None = None, approximate: bool = False) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
-    Quartiles are exact (``percentile`` keeps a count per distinct value);
-    ``approximate=True`` switches to bounded-memory sketches for huge inputs.
+    Moments come from one aggregation.  Quartiles are exact, found by
+    histogram refinement over all columns at once (bounded memory per task);
+    ``approximate=True`` uses mergeable sketches instead.
     """
     names = names or columns_of_type(df, *NUMERIC_TYPES)
     aggs = []
     for i, c in enumerate(names):
         v = present_value(df, c).cast("double")
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000) if approximate else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_a{i}"), F.stddev_samp(v).alias(f"_s{i}"),
-                 F.min(v).alias(f"_lo{i}"), q.alias(f"_q{i}"), F.max(v).alias(f"_hi{i}")]
+                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
+        if approximate:
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000).alias(f"_q{i}"))
     totals = df.agg(*aggs)
+    if approximate:
+        quartiles = {c: [F.col(f"_q{i}")[k] for k in range(3)] for i, c in enumerate(names)}
+    else:
+        long = long_form_numeric(df, names)
+        exact = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+        quartiles = {c: [F.lit(q).cast("double") for q in exact.get((c,), [None, None, None])] for c in names}
     labels = [
         (c, {"count": F.col(f"_n{i}"), "mean": F.col(f"_a{i}"),
              "std": F.when(F.col(f"_n{i}") >= 2, F.col(f"_s{i}")), "min": F.col(f"_lo{i}"),
-             "q1": F.col(f"_q{i}")[0].cast("double"), "median": F.col(f"_q{i}")[1].cast("double"),
-             "q3": F.col(f"_q{i}")[2].cast("double"), "max": F.col(f"_hi{i}")})
+             "q1": quartiles[c][0].cast("double"), "median": quartiles[c][1].cast("double"),
+             "q3": quartiles[c][2].cast("double"), "max": F.col(f"_hi{i}")})
         for i, c in enumerate(names)
     ]
     return _unpivot_rows(totals, labels)
 
 
+def long_form_numeric(df: DataFrame, names: list[str], keep: list[str] = ()) -> DataFrame:
+    """Unpivot numeric ``names`` into ``(*keep, column_name, value)`` with NaN as null."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), present_value(df, c).cast("double").alias("value")) for c in names])
+    return df.select(*keep, F.explode(pairs).alias("_p")).select(*keep, "_p.column_name", "_p.value")
+
+
 def describe_categorical(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Non-null count, distinct count, most frequent value (ties: first by code point) and its count."""
     names = names or columns_of_type(df, T.StringType)
@@ -132,15 +148,27 @@ def negative_values(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def grouped_stats(df: DataFrame, key: str, measures: list[str], stats=("mean", "median", "min", "max")) -> DataFrame:
-    """Per key: ``<measure>_<stat>`` for every measure; NaN and null are skipped, null keys dropped."""
-    makers = {
-        "mean": F.avg,
-        "median": lambda v: F.percentile(v, F.lit(0.5)),
-        "min": F.min,
-        "max": F.max,
-    }
+    """Per key: ``<measure>_<stat>`` for every measure; NaN and null are skipped, null keys dropped.
+
+    Means and extremes are one aggregation; medians are exact by histogram
+    refinement, so a key holding most rows never buffers them in one task.
+    The per-key medians (one row per key) are joined back by key.
+    """
+    makers = {"mean": F.avg, "min": F.min, "max": F.max}
+    keyed = df.where(F.col(key).isNotNull())
     aggs = []
     for m in measures:
         v = present_value(df, m).cast("double")
-        aggs += [makers[s](v).cast("double").alias(f"{m}_{s}") for s in stats]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+        aggs += [makers[s](v).cast("double").alias(f"{m}_{s}") for s in stats if s != "median"]
+    out = keyed.groupBy(key).agg(*aggs)
+    if "median" in stats:
+        long = long_form_numeric(keyed, measures, keep=[key])
+        medians = exact_quantiles(long, [key, "column_name"], "value", [0.5])
+        rows = {}
+        for (k, name), (q,) in medians.items():
+            rows.setdefault(k, {})[name] = q
+        schema = f"`{key}` {df.schema[key].dataType.simpleString()}, " + ", ".join(f"`{m}_median` double" for m in measures)
+        table = df.sparkSession.createDataFrame([(k, *[v.get(m) for m in measures]) for k, v in rows.items()], schema)
+        out = out.join(table, key, "left")
+    order = [f"{m}_{s}" for m in measures for s in stats]
+    return out.select(key, *[F.coalesce(F.col(c), F.lit(None).cast("double")).alias(c) for c in order])
