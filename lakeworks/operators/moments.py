@@ -1,10 +1,12 @@
-"""First and second moments of numeric columns in one distributed pass.
-
-Means and pairwise covariances are computed with Spark's streaming-stable
-covariance aggregates (one per column pair), so a p-column design costs one
-scan and returns a p-by-p matrix to the driver -- the size of the model, not
-of the data.  Linear fits, their standard errors, every subset of a variable
-selection and variance inflation factors are all derived from it.
+"""First and second moments of numeric columns in two light distributed passes.
+
+The first pass takes the column means; the second computes, inside each
+task, the cross-product matrix of the centred rows with numpy (centring
+first keeps the sums free of cancellation) and emits only its p(p+1)/2
+entries, which Spark sums in a shuffle of that many rows.  Only a p-by-p
+matrix -- the size of the model, not of the data -- reaches the driver.  Linear fits, their
+standard errors, every subset of a variable selection and variance inflation
+factors are all derived from it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +33,26 @@ class Moments:
 
 
 def moments(df: DataFrame, names: list[str]) -> Moments:
-    """Compute :class:`Moments` of ``names`` over the rows of ``df`` in one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(names)]
-    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    aggs += [F.covar_pop(F.col(names[i]).cast("double"), F.col(names[j]).cast("double")).alias(f"c{i}_{j}") for i, j in pairs]
-    row = df.agg(*aggs).collect()[0]
+    """Compute :class:`Moments` of ``names`` over the rows of ``df`` (rows must be complete)."""
     p = len(names)
-    mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(p)], dtype=float)
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(names)]).collect()[0]
+    n = int(first["n"])
+    mean = np.array([first[f"m{i}"] if first[f"m{i}"] is not None else np.nan for i in range(p)], dtype=float)
+    if n == 0:
+        return Moments(list(names), 0, mean, np.full((p, p), np.nan))
+    upper = np.triu_indices(p)
+
+    def partial_products(batches):
+        acc = np.zeros((p, p))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - mean
+            acc += x.T @ x
+        yield pd.DataFrame({"cell": np.arange(len(upper[0]), dtype=np.int32), "value": acc[upper]})
+
+    cols = df.select(*[F.col(c).cast("double").alias(f"d{i}") for i, c in enumerate(names)])
+    sums = cols.mapInPandas(partial_products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     cov = np.zeros((p, p))
-    for i, j in pairs:
-        v = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = np.nan if v is None else v
-    return Moments(list(names), int(row["n"]), mean, cov)
+    for r in sums.collect():
+        i, j = upper[0][r.cell], upper[1][r.cell]
+        cov[i, j] = cov[j, i] = r.value / n
+    return Moments(list(names), n, mean, cov)
