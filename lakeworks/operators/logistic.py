@@ -1,9 +1,9 @@
-"""Unpenalized logistic regression by Newton steps, one aggregation per step.
+"""Unpenalized logistic regression by Newton steps, one pass over the rows per step.
 
 Each Newton step needs the gradient and Hessian of the log-likelihood, which
-are sums over rows: one Spark aggregation computes them (and the
-log-likelihood) for every model being fitted at once.  A variable-selection
-step therefore refits all of its candidate models in the same passes.
+are sums over rows: one pass computes them (and the log-likelihood) for every
+model being fitted at once, so a variable-selection step refits all of its
+candidate models in the same passes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +47,55 @@ def linear_predictor(features: list[str], coef) -> Column:
     return out
 
 
-def _softplus(eta: Column) -> Column:
-    """log(1 + exp(eta)) without overflow."""
-    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+def _newton_sums(df: DataFrame, target: str, models: dict, betas: dict):
+    """Log-likelihood, gradient and Hessian of every model at its coefficients, in one pass.
+
+    Each task accumulates the sums for all models with numpy and emits only
+    their entries; Spark adds the partial sums in a shuffle of
+    (models x entries) rows.  Returns ({(k, part): value}, n).
+    """
+    feats = sorted({f for m in models.values() for f in m})
+    layout = {k: len(m) + 1 for k, m in models.items()}
+
+    def partial(batches):
+        acc = {k: [0.0, np.zeros(q), np.zeros((q, q))] for k, q in layout.items()}
+        count = 0
+        for pdf in batches:
+            y = pdf[target].to_numpy(dtype=float)
+            count += len(y)
+            for k, feats_k in models.items():
+                x = np.column_stack([np.ones(len(y))] + [pdf[f].to_numpy(dtype=float) for f in feats_k])
+                eta = x @ betas[k]
+                p = 1.0 / (1.0 + np.exp(-eta))
+                acc[k][0] += float(np.sum(y * eta - (np.maximum(eta, 0) + np.log1p(np.exp(-np.abs(eta))))))
+                acc[k][1] += x.T @ (y - p)
+                acc[k][2] += x.T @ (x * (p * (1.0 - p))[:, None])
+        keys, cells, values = [-1], [0], [float(count)]
+        for k, (ll, g, h) in acc.items():
+            q = layout[k]
+            upper = np.triu_indices(q)
+            part = np.concatenate([[ll], g, h[upper]])
+            keys += [k] * len(part)
+            cells += list(range(len(part)))
+            values += list(part)
+        yield pd.DataFrame({"model": np.array(keys, dtype=np.int32), "cell": np.array(cells, dtype=np.int32), "value": values})
+
+    data = df.select(F.col(target).cast("double").alias(target), *[F.col(f).cast("double").alias(f) for f in feats])
+    sums = data.mapInPandas(partial, "model int, cell int, value double").groupBy("model", "cell").agg(F.sum("value").alias("value"))
+    by_model: dict = {}
+    for r in sums.collect():
+        by_model.setdefault(r.model, {})[r.cell] = r.value
+    n = int(by_model.get(-1, {}).get(0, 0))
+    out = {}
+    for k, q in layout.items():
+        cells = by_model[k]
+        upper = np.triu_indices(q)
+        g = np.array([cells[1 + i] for i in range(q)])
+        h = np.zeros((q, q))
+        h[upper] = [cells[1 + q + i] for i in range(len(upper[0]))]
+        h = h + np.triu(h, 1).T
+        out[(k, "ll")], out[(k, "g")], out[(k, "h")] = cells[0], g, h
+    return out, n
 
 
 def fit_logit_many(
@@ -77,41 +124,15 @@ def fit_logit_many(
         active = [k for k in range(len(models)) if not done[k]]
         if not active:
             break
-        # per-row model quantities first (small expressions), then plain sums of products
-        per_row = [F.col(target).cast("double").alias("_y")]
-        per_row += [F.col(f).cast("double").alias(f"_x_{f}") for f in {f for k in active for f in models[k]}]
-        for k in active:
-            eta = linear_predictor(models[k], betas[k])
-            per_row += [eta.alias(f"_eta{k}")]
-        prepared = df.select(*per_row)
-        prepared = prepared.select("*", *[
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_eta{k}")))).alias(f"_p{k}") for k in active
-        ])
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for k in active:
-            xs = [F.lit(1.0)] + [F.col(f"_x_{f}") for f in models[k]]
-            eta, p = F.col(f"_eta{k}"), F.col(f"_p{k}")
-            w = p * (F.lit(1.0) - p)
-            aggs.append(F.sum(F.col("_y") * eta - _softplus(eta)).alias(f"ll{k}"))
-            for i, xi in enumerate(xs):
-                aggs.append(F.sum((F.col("_y") - p) * xi).alias(f"g{k}_{i}"))
-                for j in range(i, len(xs)):
-                    aggs.append(F.sum(w * xi * xs[j]).alias(f"h{k}_{i}_{j}"))
-        row = prepared.agg(*aggs).collect()[0]
-        n = int(row["n"])
+        row, n = _newton_sums(df, target, {k: models[k] for k in active}, {k: betas[k] for k in active})
         for k in active:
-            q = len(models[k]) + 1
-            ll = float(row[f"ll{k}"])
+            ll = float(row[(k, "ll")])
             if base[k] is not None and ll < base_ll[k] - 1e-12 * (1 + abs(base_ll[k])) and halvings[k] < 40:
                 # the full step overshot: try half of it from the last accepted point
                 halvings[k] += 1
                 betas[k] = base[k] + base_step[k] * 0.5 ** halvings[k]
                 continue
-            g = np.array([row[f"g{k}_{i}"] for i in range(q)], dtype=float)
-            h = np.zeros((q, q))
-            for i in range(q):
-                for j in range(i, q):
-                    h[i, j] = h[j, i] = row[f"h{k}_{i}_{j}"]
+            g, h = row[(k, "g")], row[(k, "h")]
             try:
                 step = np.linalg.solve(h, g)
             except np.linalg.LinAlgError as exc:
