@@ -173,7 +173,7 @@ def total_sum_of_squares(df: DataFrame, features: list[str]) -> float:
     return float(sum(row[c] or 0.0 for c in features))
 
 
-def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=tuple(range(1, 7)), cost_tol: float = 1e-5) -> list[tuple[int, float]]:
+def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=tuple(range(1, 7)), cost_tol: float = 1e-4) -> list[tuple[int, float]]:
     """(k, within-cluster sum of squares) for each k; all k > 1 and seeds are fitted together.
 
     Each model stops when its cost settles to ``cost_tol``; the reported value

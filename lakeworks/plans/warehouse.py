@@ -13,17 +13,33 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.functions.keys import surrogate_key
 from lakeworks.functions.time import epoch_ms_date, epoch_ms_text, epoch_ms_to_timestamp
 from lakeworks.operators.quality import Check, constraint_violations, null_count, run_checks
-from lakeworks.sources.sinks import publish, publish_partition
+from lakeworks.sources.sinks import conform, publish, publish_partition
 from lakeworks.sources.tables import read_table
 
 DATABASE = "warehouse"
 WHOLE = "decimal(18,0)"
 LOAD_MODES = ("append", "delete-load", "truncate")
 
+# Declared layout of the seven warehouse tables (names and types as loaded).
+TABLE_DDL = {
+    "staging_events": "artist string, auth string, firstname string, gender string, iteminsession bigint, "
+    "lastname string, length decimal(18,0), level string, location string, method string, page string, "
+    "registration decimal(18,0), sessionid bigint, song string, status int, ts bigint, useragent string, userid bigint",
+    "staging_songs": "num_songs int, artist_id string, artist_name string, artist_latitude decimal(18,0), "
+    "artist_longitude decimal(18,0), artist_location string, song_id string, title string, duration decimal(18,0), year int",
+    "songplays": "playid string, start_time timestamp, userid bigint, level string, songid string, artistid string, "
+    "sessionid bigint, location string, user_agent string",
+    "users": "userid bigint, first_name string, last_name string, gender string, level string",
+    "songs": "songid string, title string, artistid string, year int, duration decimal(18,0)",
+    "artists": "artistid string, name string, location string, lattitude decimal(18,0), longitude decimal(18,0)",
+    "time": "start_time timestamp, hour int, day int, week int, month string, year int, weekday string",
+}
+
 
 def _whole(col: str):
     """Round a double to a whole number, halves away from zero, as DECIMAL(18,0)."""
@@ -115,14 +131,26 @@ def time_dim(facts: DataFrame) -> DataFrame:
     )
 
 
+def declared_schema(table: str) -> T.StructType:
+    return T.StructType.fromDDL(TABLE_DDL[table])
+
+
+def create_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """Create (or recreate empty) the seven warehouse tables with their declared schemas."""
+    return {name: publish(spark.createDataFrame([], declared_schema(name)), DATABASE, name) for name in TABLE_DDL}
+
+
 def load_table(df: DataFrame, table: str, mode: str) -> DataFrame:
     """Load a warehouse table in mode ``append``, ``delete-load`` or ``truncate``.
 
-    Both clearing modes replace the table with ``df``; ``append`` adds rows to
-    an existing table (creating it when absent).  Any other mode raises.
+    Rows are cast to the table's declared schema.  Both clearing modes replace
+    the table with ``df``; ``append`` adds rows to an existing table (creating
+    it when absent).  Any other mode raises.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
+    if table in TABLE_DDL:
+        df = conform(df, declared_schema(table))
     spark = df.sparkSession
     name = f"{DATABASE}.{table}"
     if mode == "append" and spark.catalog.tableExists(name):
@@ -249,9 +277,10 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     Each step reads the published output of the one before it; the checks run
     before the counts are reported, and a failed check stops the load.
     """
+    create_tables(spark)
     tables = {
-        "staging_events": publish(stage_events(read_table(spark, root, "play_log")), DATABASE, "staging_events"),
-        "staging_songs": publish(stage_songs(read_table(spark, root, "song_catalog")), DATABASE, "staging_songs"),
+        "staging_events": load_table(stage_events(read_table(spark, root, "play_log")), "staging_events", "delete-load"),
+        "staging_songs": load_table(stage_songs(read_table(spark, root, "song_catalog")), "staging_songs", "delete-load"),
     }
     tables["songplays"] = load_table(songplays(tables["staging_events"], tables["staging_songs"]), "songplays", "delete-load")
     tables["users"] = load_table(users(tables["staging_events"]), "users", "delete-load")

@@ -67,7 +67,7 @@ def test_raw_csv_json_and_staging(spark):
         json.dump([{"id": "t1", "cart": [{"p": "x"}]}, {"id": "t2", "cart": []}], fh)
     doc_schema = "id string, cart array<struct<p: string>>"
     assert spark.read.schema(doc_schema).option("multiLine", "true").json(docs).count() == 2
-    assert sinks.read_json_documents(spark, docs, T._parse_datatype_string(doc_schema)).count() == 2
+    assert sinks.read_json_documents(spark, docs, T.StructType.fromDDL(doc_schema)).count() == 2
     lines = os.path.join(folder, "events")
     os.makedirs(os.path.join(lines, "2021", "01"))
     with open(os.path.join(lines, "2021", "01", "e.json"), "w") as fh:
