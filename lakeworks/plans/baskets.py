@@ -17,6 +17,7 @@ from lakeworks.sources.sinks import publish, write_csv
 from lakeworks.sources.tables import read_table
 
 MIN_SUPPORT_PCT = 9
+MAX_LOOKUP_LABELS = 1_000_000
 # Ordinal codes of order priority and of the satisfaction survey answer.
 PRIORITY_CODES = {"Low": 0, "Medium": 1, "High": 2}
 SATISFACTION_CODES = {
@@ -70,7 +71,9 @@ def region_dimension(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "order_lines")
     region = strip_ws(F.col("Region"))
     labels = lines.select(region.alias("region")).where(F.col("region").isNotNull()).distinct()
-    # The window runs over the distinct labels only, a table the size of the lookup.
+    # The numbering window runs over the distinct labels only; refuse label sets too big for a lookup.
+    if labels.limit(MAX_LOOKUP_LABELS + 1).count() > MAX_LOOKUP_LABELS:
+        raise ValueError(f"more than {MAX_LOOKUP_LABELS} distinct regions; not a lookup table")
     lookup = labels.select(F.row_number().over(Window.orderBy("region")).cast("int").alias("region_id"), "region")
     lookup = publish(lookup, "store", "region")
     rewritten = lines.withColumn("region", region).join(lookup, "region", "left")

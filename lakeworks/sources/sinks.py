@@ -22,6 +22,14 @@ def _ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
 
 
+def _format_of(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for r in rows:
+        if r[0] == "Provider":
+            return r[1]
+    return ""
+
+
 def publish(
     df: DataFrame,
     database: str,
@@ -49,6 +57,13 @@ def publish(
     if opts:
         option_sql = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
     schema_sql = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+    if not partition_by and spark.catalog.tableExists(f"{database}.{table}"):
+        current = spark.table(name)
+        if current.schema.simpleString() == df.schema.simpleString() and _format_of(spark, name) == fmt:
+            # same layout: repoint the existing entry in one catalog call
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {name}")
+            return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     part_sql = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({schema_sql}) USING {fmt}{option_sql}{part_sql} LOCATION '{path}'")

@@ -68,6 +68,7 @@ def test_raw_csv_json_and_staging(spark):
     doc_schema = "id string, cart array<struct<p: string>>"
     assert spark.read.schema(doc_schema).option("multiLine", "true").json(docs).count() == 2
     assert sinks.read_json_documents(spark, docs, T.StructType.fromDDL(doc_schema)).count() == 2
+    # made-up event lines; the last one is deliberately truncated
     lines = os.path.join(folder, "events")
     os.makedirs(os.path.join(lines, "2021", "01"))
     with open(os.path.join(lines, "2021", "01", "e.json"), "w") as fh:
@@ -90,3 +91,12 @@ def test_schema_evolution_and_external_table(spark):
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
     table = sinks.external_table(spark, "ext_zone", schema, folder + "/run=2")
     assert table.count() == 1
+
+
+def test_filter_rows_and_bivariate_grid(spark):
+    from lakeworks.operators.stats import bivariate_grid
+
+    df = spark.createDataFrame([(1.0, 10.0), (2.0, 20.0), (3.0, 30.0), (3.0, None), (-1.0, 0.0)], "a double, b double")
+    assert rel.filter_rows(df, "a < 0 OR b IN (20.0, 30.0)").count() == 3
+    grid = {(r.x_bin, r.y_bin): r.n for r in bivariate_grid(df, "a", "b", bins=2).collect()}
+    assert sum(grid.values()) == 4 and grid[(2, 2)] == 2
