@@ -281,3 +281,12 @@ HOUSE_TRAIN_TEST_SPLIT_SQL = """
 SELECT house_id, CASE WHEN ('0x' || substr(md5('42:' || CAST(house_id AS VARCHAR)), 1, 8))::UBIGINT < 0.2 * 4294967296
   THEN 'test' ELSE 'train' END AS split FROM houses
 """
+
+_PCA_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND lower({c}::VARCHAR) NOT LIKE '%nan%'" for c in PCA_FEATURES)
+STANDARDIZED_FEATURES_SQL = (
+    "WITH r AS (SELECT * FROM houses WHERE " + _PCA_COMPLETE + "), s AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in PCA_FEATURES)
+    + " FROM r) SELECT house_id, "
+    + ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in PCA_FEATURES)
+    + " FROM r, s"
+)

@@ -360,3 +360,27 @@ UNION ALL SELECT 'songs', count(*) FROM ({SONGS_DIMENSION_SQL}) s
 UNION ALL SELECT 'artists', count(*) FROM ({ARTISTS_DIMENSION_SQL}) a
 UNION ALL SELECT 'time', count(DISTINCT start_time) FROM fact
 """
+
+
+def _constraint_sql() -> str:
+    sources = {
+        "songplays": "fact",
+        "users": f"({USERS_DIMENSION_SQL})",
+        "songs": f"({SONGS_DIMENSION_SQL})",
+        "artists": f"({ARTISTS_DIMENSION_SQL})",
+        "time": "(SELECT DISTINCT start_time, CAST(month(start_time) AS VARCHAR) AS month, "
+        "CAST(dayofweek(start_time) AS VARCHAR) AS weekday FROM fact)",
+    }
+    parts = []
+    for table, src in sources.items():
+        for c in PRIMARY_KEYS.get(table, []):
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'primary_key' AS rule, "
+                         f"(count(*) - count(DISTINCT {c}))::BIGINT AS violations FROM {src} t")
+        for c in NOT_NULL.get(table, []):
+            parts.append(f"SELECT '{table}', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM {src} t")
+        for c, limit in TEXT_LIMITS.get(table, {}).items():
+            parts.append(f"SELECT '{table}', '{c}', 'max_length', count(*) FILTER (WHERE strlen({c}) > {limit}) FROM {src} t")
+    return _FACT_CTE + " UNION ALL ".join(parts)
+
+
+WAREHOUSE_CONSTRAINT_REPORT_SQL = _constraint_sql()

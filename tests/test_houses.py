@@ -203,3 +203,9 @@ def test_kmeans_validity(spark, root):
     assert math.isclose(elbow[1], ((X - X.mean(0)) ** 2).sum(), rel_tol=1e-9)
     wcss2 = sum(((data[h] - cents[labels[h]]) ** 2).sum() for h in data)
     assert math.isclose(elbow[2], wcss2, rel_tol=1e-2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_standardized_features_match_sql(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(hs.standardized_features(spark, root), root, hs.STANDARDIZED_FEATURES_SQL)

@@ -17,6 +17,7 @@ CASES = [
     (wh.time_dimension, wh.TIME_DIMENSION_SQL),
     (wh.warehouse_quality_checks, wh.WAREHOUSE_QUALITY_CHECKS_SQL),
     (wh.warehouse_load, wh.WAREHOUSE_LOAD_SQL),
+    (wh.warehouse_constraint_report, wh.WAREHOUSE_CONSTRAINT_REPORT_SQL),
 ]
 
 
