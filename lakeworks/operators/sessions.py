@@ -7,7 +7,9 @@ would sort a whole user's history in one task, and one user (the logged-out
 blank id, a bot) can hold a large share of all events.  Instead the time axis
 is cut into buckets: each (user, bucket) is handled by its own window, and a
 small per-(user, bucket) summary carries the counts of later buckets across
-bucket edges.  The result is exact for any bucket size.
+bucket edges.  The result is exact for any bucket size, so the width is
+chosen from the data: narrow enough that the busiest user's bucket stays
+small, however much of the log that user holds.
 """
 
 from __future__ import annotations
@@ -15,7 +17,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_MS = 3_600_000
+HOUR_MS = 3_600_000
+MAX_BUCKET_ROWS = 2_000_000
+
+
+def bucket_width(df: DataFrame, user_col: str, ts_col: str, max_rows: int = MAX_BUCKET_ROWS) -> int:
+    """A bucket width (ms) that keeps the busiest (user, bucket) near ``max_rows`` rows.
+
+    Starts from one hour and narrows it in proportion to the busiest
+    (user, hour) count, found by one map-side-combined aggregation.
+    """
+    busiest = (
+        df.groupBy(user_col, F.floor(F.col(ts_col) / F.lit(HOUR_MS)).alias("_h"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_n"))
+        .collect()[0][0]
+    )
+    if not busiest or busiest <= max_rows:
+        return HOUR_MS
+    return max(1, HOUR_MS * max_rows // busiest)
 
 
 def markers_at_or_after(
@@ -23,15 +43,18 @@ def markers_at_or_after(
     user_col: str,
     ts_col: str,
     is_marker: Column,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Add ``markers_after`` and ``next_marker_ts`` to every row of ``df``.
 
     ``markers_after`` counts the rows of the same user flagged by ``is_marker``
     whose time is at or after the row's time (rows at the same instant count,
     the row itself included, repeats counted).  ``next_marker_ts`` is the
-    earliest such marker time, null when none follows.
+    earliest such marker time, null when none follows.  ``bucket_ms`` fixes
+    the time-bucket width; by default it is sized from the data.
     """
+    if bucket_ms is None:
+        bucket_ms = bucket_width(df, user_col, ts_col)
     ts = F.col(ts_col)
     flagged = (
         df.withColumn("_bucket", F.floor(ts / F.lit(bucket_ms)))
@@ -70,7 +93,7 @@ def markers_at_or_after(
 
 
 def event_phase(
-    df: DataFrame, user_col: str, ts_col: str, is_marker: Column, bucket_ms: int = DEFAULT_BUCKET_MS
+    df: DataFrame, user_col: str, ts_col: str, is_marker: Column, bucket_ms: int | None = None
 ) -> DataFrame:
     """Tag each event with the number of the user's markers at or after it (0 = after the last)."""
     tagged = markers_at_or_after(df, user_col, ts_col, is_marker, bucket_ms)
@@ -83,7 +106,7 @@ def events_between_markers(
     ts_col: str,
     is_event: Column,
     is_marker: Column,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Average number of events per segment between a user's markers.
 

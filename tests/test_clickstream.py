@@ -65,3 +65,13 @@ def test_quantiles_within_rank_error(spark, sf001):
     for p, q in ((0.25, out.q1), (0.5, out.median), (0.75, out.q3)):
         lo, hi = bisect.bisect_left(values, q), bisect.bisect_right(values, q)
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_bucket_width_narrows_for_busy_users(spark):
+    from lakeworks.operators.sessions import HOUR_MS, bucket_width
+
+    # one made-up user with 50 events in one hour, another with 2
+    rows = [("hot", i * 1000) for i in range(50)] + [("cold", 0), ("cold", 5)]
+    df = spark.createDataFrame(rows, "user string, ts long")
+    assert bucket_width(df, "user", "ts", max_rows=100) == HOUR_MS
+    assert bucket_width(df, "user", "ts", max_rows=10) == HOUR_MS * 10 // 50
