@@ -30,15 +30,27 @@ class Check:
     expected: int = 0
 
 
-def run_checks(spark: SparkSession, checks: list[Check], raise_on_failure: bool = True) -> DataFrame:
+def run_checks(
+    spark: SparkSession, checks: list[Check], raise_on_failure: bool = True, fail_fast: bool = False
+) -> DataFrame:
     """Evaluate every check and return the report ``(check_name, actual, expected, passed)``.
 
     A check whose query yields no row fails with a null result.  An empty list
     of checks is itself a failure.  With ``raise_on_failure`` the report is
     built first and a :class:`DataQualityError` carrying it is raised after.
+    With ``fail_fast`` checks run one at a time and the first failure raises.
     """
     if not checks:
         raise DataQualityError("no data-quality checks were given")
+    if fail_fast:
+        done = []
+        for c in checks:
+            first = c.query.limit(1).collect()
+            actual = None if not first or first[0][0] is None else int(first[0][0])
+            done.append((c.name, actual, c.expected, actual is not None and actual == c.expected))
+            if not done[-1][3]:
+                raise DataQualityError(f"data-quality check failed: {c.name}", done)
+        return spark.createDataFrame(done, "check_name string, actual bigint, expected bigint, passed boolean")
     parts = [
         c.query.limit(1).select(F.lit(c.name).alias("check_name"), F.col(c.query.columns[0]).cast("bigint").alias("actual"))
         for c in checks

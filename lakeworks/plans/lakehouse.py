@@ -68,10 +68,21 @@ def trusted_devices(devices: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(devices: DataFrame, readings: DataFrame) -> DataFrame:
-    """Device readings paired with accelerometer readings of the same millisecond."""
+def training_rows(devices: DataFrame, readings: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """Device readings paired with accelerometer readings of the same millisecond.
+
+    By default time is the only condition, so readings of different people
+    taken at one instant pair up.  Given ``owners`` (customer rows with
+    ``email`` and ``serialNumber``), a pair must also belong to one person:
+    the reading's user owns the device's serial.
+    """
     s, a = devices.alias("s"), readings.alias("a")
-    return s.join(a, F.col("s.sensorReadingTime") == F.col("a.timeStamp"), "inner").select(
+    cond = F.col("s.sensorReadingTime") == F.col("a.timeStamp")
+    if owners is not None:
+        pairs = owners.select(F.col("email").alias("_owner"), F.col("serialNumber").alias("_serial")).distinct().alias("o")
+        s = s.join(pairs, F.col("s.serialNumber") == F.col("o._serial"), "inner")
+        cond = cond & (F.col("o._owner") == F.col("a.user"))
+    return s.join(a, cond, "inner").select(
         *[F.col(f"s.{c}") for c in DEVICE_COLUMNS], *[F.col(f"a.{c}") for c in READING_COLUMNS]
     )
 

@@ -61,3 +61,12 @@ def test_consent_checked_after_pick(spark):
     df = spark.createDataFrame(rows, schema)
     got = [r.email for r in lh.trusted_customers(df).collect()]
     assert got == ["y@"]
+
+
+def test_owner_matched_training_rows(spark):
+    devices = spark.createDataFrame([(10, "s1", 5), (10, "s2", 6)], "sensorReadingTime long, serialNumber string, distanceFromObject int")
+    readings = spark.createDataFrame([("a@", 10, 1.0, 1.0, 1.0), ("b@", 10, 2.0, 2.0, 2.0)], "user string, timeStamp long, x float, y float, z float")
+    owners = spark.createDataFrame([("a@", "s1"), ("b@", "s2"), ("b@", "s2")], "email string, serialNumber string")
+    assert lh.training_rows(devices, readings).count() == 4
+    paired = sorted((r.serialNumber, r.user) for r in lh.training_rows(devices, readings, owners).collect())
+    assert paired == [("s1", "a@"), ("s2", "b@")]

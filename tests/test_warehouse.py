@@ -49,6 +49,10 @@ def test_checks_report_then_fail(spark):
     assert err.value.report[2][1] is None
     with pytest.raises(DataQualityError):
         run_checks(spark, [])
+    with pytest.raises(DataQualityError) as err:
+        run_checks(spark, [Check("bad", bad), Check("ok", ok)], fail_fast=True)
+    assert [r[0] for r in err.value.report] == ["bad"]
+    assert run_checks(spark, [Check("ok", ok)], fail_fast=True).collect()[0].passed
 
 
 def test_partition_rerun_keeps_other_dates(spark, sf001):
