@@ -178,7 +178,7 @@ def stage_events_for_date(spark: SparkSession, root: str, run_date: dt.date = dt
     """Stage one UTC day of the event log into its own partition (for backfills).
 
     The date filter is on the raw ``ts`` range, so the Parquet scan skips row
-    groups outside the day; rerunning a date replaces only that partition.
+    groups outside the day; rerunning a date repoints only that partition.
     """
     start = int(dt.datetime(run_date.year, run_date.month, run_date.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
     log = read_table(spark, root, "play_log").where(

@@ -73,20 +73,39 @@ def publish(
 
 
 def publish_partition(df: DataFrame, database: str, table: str, partition_col: str) -> DataFrame:
-    """Replace only the partitions of ``partition_col`` present in ``df``.
+    """Replace only the partitions of ``partition_col`` present in ``df``; others stay untouched.
 
-    Uses Spark's dynamic partition overwrite: other partitions of the table are
-    left untouched, and the replaced ones are swapped in at job commit.
+    Each partition value is written to a fresh folder, then that partition of
+    the catalog table is pointed at it (added when new).  Readers see either
+    the old or the new slice, never a partial one, and nothing is deleted.
     """
+    from pyspark.sql import functions as F
+
     spark = df.sparkSession
-    path = job_dir(spark, database, table)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+    base = job_dir(spark, database, table)
+    _ensure_database(spark, database)
+    name = f"{_quote(database)}.{_quote(table)}"
+    data_cols = [c for c in df.columns if c != partition_col]
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition_col)
+        ptype = df.schema[partition_col].dataType.simpleString()
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}, {_quote(partition_col)} {ptype}) USING parquet "
+            f"PARTITIONED BY ({_quote(partition_col)}) LOCATION '{base}'"
+        )
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    # the distinct partition values of one slice: a handful of dates for a backfill
+    for (value,) in df.select(partition_col).distinct().collect():
+        spec = f"{partition_col}={value}"
+        path = f"{base}/{spec}/run-{run_id()}"
+        df.where(F.col(partition_col) == F.lit(value)).select(*data_cols).write.mode("errorifexists").parquet(path)
+        clause = f"PARTITION ({_quote(partition_col)}='{value}')"
+        if spec in existing:
+            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION '{path}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {clause} LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
 
 
 def write_csv(df: DataFrame, database: str, table: str) -> DataFrame:

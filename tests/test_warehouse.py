@@ -62,9 +62,7 @@ def test_partition_rerun_keeps_other_dates(spark, sf001):
     b = wh.stage_events_for_date(spark, sf001, dt.date(2021, 1, 2)).count()
     again = wh.stage_events_for_date(spark, sf001, dt.date(2021, 1, 1)).count()
     assert a == again and a > 0 and b > 0
-    from lakeworks.session import job_dir
-
-    table = spark.read.parquet(job_dir(spark, "warehouse", "staging_events_by_date"))
+    table = spark.table("warehouse.staging_events_by_date")
     counts = {r.ds: r["count"] for r in table.groupBy("ds").count().collect()}
     assert counts[dt.date(2021, 1, 1)] == a and counts[dt.date(2021, 1, 2)] == b
 
