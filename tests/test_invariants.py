@@ -1,6 +1,5 @@
 """Plan and partitioning invariants: no row-at-a-time Python, answers independent of partitioning."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

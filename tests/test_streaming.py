@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 from pyspark.sql import functions as F
