@@ -209,3 +209,58 @@ def test_kmeans_validity(spark, root):
 def test_standardized_features_match_sql(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(hs.standardized_features(spark, root), root, hs.STANDARDIZED_FEATURES_SQL)
+
+
+def test_logit_outputs_against_numpy(spark, root):
+    rows = _frame(spark, root, ["IsLuxury", *hs.MODEL_FEATURES], None, 0.4, "1")
+    train = [r for r in rows if r.split == "train" and r.IsLuxury in (0, 1)]
+    X = np.array([[1.0] + [float(r[f]) for f in hs.MODEL_FEATURES] for r in train])
+    y = np.array([float(r.IsLuxury) for r in train])
+    b = np.zeros(X.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-X @ b))
+        step = np.linalg.solve(X.T @ (X * (p * (1 - p))[:, None]), X.T @ (y - p))
+        b += step
+        if np.abs(step).max() < 1e-12:
+            break
+    p = 1 / (1 + np.exp(-X @ b))
+    ll = float((y * np.log(p) + (1 - y) * np.log(1 - p)).sum())
+    rate = y.mean()
+    ll0 = len(y) * (rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
+    stats = hs.luxury_logit_fit_statistics(spark, root).collect()[0]
+    assert math.isclose(stats.null_log_likelihood, ll0, rel_tol=1e-10)
+    assert math.isclose(stats.pseudo_r2, 1 - ll / ll0, rel_tol=1e-7)
+    assert math.isclose(stats.llr, 2 * (ll - ll0), rel_tol=1e-7)
+    assert math.isclose(stats.aic, -2 * ll + 2 * X.shape[1], rel_tol=1e-9)
+    test = {r.house_id: r for r in rows if r.split == "test" and r.IsLuxury in (0, 1)}
+    got = {r.house_id: r for r in hs.luxury_predict_proba(spark, root).collect()}
+    assert set(got) == set(test)
+    for hid, r in got.items():
+        x = np.array([1.0] + [float(test[hid][f]) for f in hs.MODEL_FEATURES])
+        p1 = 1 / (1 + math.exp(-(x @ b)))
+        assert math.isclose(r.p1, p1, rel_tol=1e-6, abs_tol=1e-9) and math.isclose(r.p0 + r.p1, 1.0)
+        if abs(p1 - 0.5) > 1e-6:
+            assert r.predicted == (1 if p1 > 0.5 else 0)
+
+
+def test_pca_regression_against_numpy(spark, root):
+    rows = hs._complete(hs.read_table(spark, root, "houses"), [*hs.PCA_FEATURES, "Price"])
+    rows = rows.withColumn("split", hs.split_column("42", 0.4, F.col("house_id"))).collect()
+    X = np.array([[float(r[f]) for f in hs.PCA_FEATURES] for r in rows])
+    y = np.array([r.Price for r in rows])
+    test = np.array([r.split == "test" for r in rows])
+    mu, sd = X[~test].mean(0), X[~test].std(0)
+    values, vectors = np.linalg.eigh(np.corrcoef(X[~test], rowvar=False))
+    order = np.argsort(-values)
+    vectors = vectors[:, order]
+    for k in range(2):
+        if vectors[np.argmax(np.abs(vectors[:, k])), k] < 0:
+            vectors[:, k] = -vectors[:, k]
+    pcs = ((X - mu) / sd) @ vectors[:, :2]
+    D = np.column_stack([np.ones(len(y)), pcs])
+    beta, *_ = np.linalg.lstsq(D[~test], y[~test], rcond=None)
+    got = {r.name: r.value for r in hs.pca_price_regression(spark, root).collect()}
+    assert np.allclose([got["Intercept"], got["PC1"], got["PC2"]], beta, rtol=1e-7)
+    e = y - D @ beta
+    assert math.isclose(got["mse_train"], float(np.mean(e[~test] ** 2)), rel_tol=1e-7)
+    assert math.isclose(got["mse_test"], float(np.mean(e[test] ** 2)), rel_tol=1e-7)

@@ -100,3 +100,16 @@ def test_filter_rows_and_bivariate_grid(spark):
     assert rel.filter_rows(df, "a < 0 OR b IN (20.0, 30.0)").count() == 3
     grid = {(r.x_bin, r.y_bin): r.n for r in bivariate_grid(df, "a", "b", bins=2).collect()}
     assert sum(grid.values()) == 4 and grid[(2, 2)] == 2
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from lakeworks.__main__ import resolve
+    from lakeworks.plans import churn
+    from lakeworks.streaming import incremental
+
+    assert resolve("churn.churn_crosstab") is churn.churn_crosstab
+    assert resolve("incremental.incremental_accelerometer_trusted") is incremental.incremental_accelerometer_trusted
+    with pytest.raises(SystemExit):
+        resolve("churn._accounts")
