@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.dedupe import keep_one_per_key
+from lakeworks.operators.relational import row_counts
 from lakeworks.sources.sinks import publish
 from lakeworks.sources.tables import read_table
 
@@ -153,9 +154,8 @@ def build_zones(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def lakehouse_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run the lakehouse end to end and report the row count of every zone."""
-    zones = build_zones(spark, root)
-    counts = [(name, df.count()) for name, df in zones.items()]
-    return spark.createDataFrame(counts, "zone string, row_count bigint")
+    counts = row_counts(build_zones(spark, root), "zone").collect()
+    return spark.createDataFrame([tuple(r) for r in counts], "zone string, row_count bigint")
 
 
 def connected_sensor_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import collapse_ws, digits_only, strip_ws, title_case
+from lakeworks.operators.relational import row_counts
 from lakeworks.sources.sinks import write_csv
 from lakeworks.sources.tables import read_table
 
@@ -112,8 +113,9 @@ def transactions_to_csv(spark: SparkSession, root: str) -> DataFrame:
         "customers": clean_customers(customers(docs)),
         "products": products(docs),
     }
-    counts = [(name, write_csv(df, "shop", name).count()) for name, df in tables.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    written = {name: write_csv(df, "shop", name) for name, df in tables.items()}
+    counts = row_counts(written, "table_name").collect()
+    return spark.createDataFrame([tuple(r) for r in counts], "table_name string, row_count bigint")
 
 
 TRANSACTION_HEADERS_SQL = """

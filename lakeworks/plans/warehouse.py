@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lakeworks.functions.keys import surrogate_key
 from lakeworks.functions.time import epoch_ms_date, epoch_ms_text, epoch_ms_to_timestamp
 from lakeworks.operators.quality import Check, constraint_violations, null_count, run_checks
+from lakeworks.operators.relational import row_counts
 from lakeworks.sources.sinks import conform, publish, publish_partition
 from lakeworks.sources.tables import read_table
 
@@ -288,8 +289,8 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     tables["artists"] = load_table(artists_dim(tables["staging_songs"]), "artists", "delete-load")
     tables["time"] = load_table(time_dim(tables["songplays"]), "time", "delete-load")
     run_checks(spark, quality_checks(tables))
-    counts = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = row_counts(tables, "table_name").collect()
+    return spark.createDataFrame([tuple(r) for r in counts], "table_name string, row_count bigint")
 
 
 _STAGING_EVENTS_SELECT = """
