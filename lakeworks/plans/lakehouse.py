@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.dedupe import keep_one_per_key
 from lakeworks.operators.relational import row_counts
-from lakeworks.sources.sinks import publish
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.sinks import publish, read_json_lines
+from lakeworks.sources.tables import CUSTOMER_LANDING, read_table
 
 DATABASE = "lakehouse"
 CUSTOMER_COLUMNS = [
@@ -102,6 +102,18 @@ def customer_trusted(spark: SparkSession, root: str) -> DataFrame:
     return publish(trusted_customers(customers), DATABASE, "customer_trusted")
 
 
+def customer_trusted_from_json(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trusted customers from a JSON-lines landing folder (nested folders included).
+
+    Records are read with the declared nine-column schema; lines that do not
+    parse are published aside as ``lakehouse.customer_landing_malformed``
+    instead of failing the job or silently becoming empty rows.
+    """
+    customers, malformed = read_json_lines(spark, landing_dir, CUSTOMER_LANDING)
+    publish(malformed, DATABASE, "customer_landing_malformed")
+    return publish(trusted_customers(customers), DATABASE, "customer_trusted")
+
+
 def accelerometer_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Publish the trusted accelerometer zone."""
     customers, readings, _ = _landing(spark, root)

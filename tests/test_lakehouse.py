@@ -64,9 +64,28 @@ def test_consent_checked_after_pick(spark):
 
 
 def test_owner_matched_training_rows(spark):
+    # made-up owners and readings
     devices = spark.createDataFrame([(10, "s1", 5), (10, "s2", 6)], "sensorReadingTime long, serialNumber string, distanceFromObject int")
     readings = spark.createDataFrame([("a@", 10, 1.0, 1.0, 1.0), ("b@", 10, 2.0, 2.0, 2.0)], "user string, timeStamp long, x float, y float, z float")
     owners = spark.createDataFrame([("a@", "s1"), ("b@", "s2"), ("b@", "s2")], "email string, serialNumber string")
     assert lh.training_rows(devices, readings).count() == 4
     paired = sorted((r.serialNumber, r.user) for r in lh.training_rows(devices, readings, owners).collect())
     assert paired == [("s1", "a@"), ("s2", "b@")]
+
+
+def test_json_landing_sets_malformed_aside(spark, odd):
+    import json
+    import tempfile
+
+    landing = tempfile.mkdtemp(prefix="customer-landing-")
+    rows = lh.read_table(spark, odd, "customer_landing").collect()
+    os.makedirs(os.path.join(landing, "2022", "06"))
+    with open(os.path.join(landing, "2022", "06", "part.json"), "w") as fh:
+        for r in rows:
+            fh.write(json.dumps(r.asDict()) + "\n")
+        # a made-up, deliberately truncated record
+        fh.write('{"customerName": "Broken", "email": "bro\n')
+    trusted = lh.customer_trusted_from_json(spark, landing)
+    expected = lh.trusted_customers(lh.read_table(spark, odd, "customer_landing"))
+    assert sorted(map(repr, trusted.collect())) == sorted(map(repr, expected.collect()))
+    assert spark.table("lakehouse.customer_landing_malformed").count() == 1
