@@ -264,3 +264,28 @@ def test_pca_regression_against_numpy(spark, root):
     e = y - D @ beta
     assert math.isclose(got["mse_train"], float(np.mean(e[~test] ** 2)), rel_tol=1e-7)
     assert math.isclose(got["mse_test"], float(np.mean(e[test] ** 2)), rel_tol=1e-7)
+
+
+def _kmeans_pp_numpy(X, k, seed):
+    rng = np.random.default_rng(seed)
+    centers = [X[rng.integers(len(X))]]
+    for _ in range(1, k):
+        d2 = np.min(((X[:, None, :] - np.array(centers)[None]) ** 2).sum(2), axis=1)
+        centers.append(X[rng.choice(len(X), p=d2 / d2.sum())])
+    c = np.array(centers)
+    for _ in range(500):
+        labels = ((X[:, None, :] - c[None]) ** 2).sum(2).argmin(1)
+        new = np.array([X[labels == j].mean(0) if np.any(labels == j) else c[j] for j in range(k)])
+        if np.allclose(new, c, rtol=0, atol=1e-12):
+            break
+        c = new
+    return float(((X - c[labels]) ** 2).sum())
+
+
+def test_elbow_within_one_percent_of_ten_seeded_runs(spark, root):
+    scores = hs.pca_scores(spark, root).collect()
+    X = np.array([[r[f"PC{k}"] for k in range(1, 13)] for r in scores])
+    elbow = {r.k: r.wcss for r in hs.kmeans_elbow(spark, root).collect()}
+    for k in (2, 3, 5, 8, 11):
+        best = min(_kmeans_pp_numpy(X, k, seed) for seed in range(10))
+        assert elbow[k] <= best * 1.01, (k, elbow[k], best)
