@@ -23,9 +23,11 @@ BUCKETS = 4096
 COLLECT_LIMIT = 200_000
 
 
-def _rank_values(long_df: DataFrame, groups: list[str], targets: dict, buckets: int, collect_limit: int) -> dict:
+def _rank_values(long_df: DataFrame, groups: list[str], targets: dict, ranges: dict, buckets: int, collect_limit: int) -> dict:
     """Values at 0-based ranks: ``targets`` maps group tuple -> {rank: None}; returns group -> {rank: value}.
 
+    ``ranges`` gives each group's (min, max), the first window of its ranks.
+
     Each entry carries ``(lo, hi, below)``: the closed value window known to
     hold the rank and how many values lie below it.  A refined window is the
     actual [min, max] of the chosen bucket, so bucket rounding can never move
@@ -34,12 +36,10 @@ def _rank_values(long_df: DataFrame, groups: list[str], targets: dict, buckets:
     spark = long_df.sparkSession
     found: dict = defaultdict(dict)
     # window per (group, rank): start with the group's full range
-    stats = long_df.groupBy(*groups).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
     windows = {}
-    for r in stats:
-        g = tuple(r[c] for c in groups)
+    for g, (lo, hi) in ranges.items():
         for rank in targets.get(g, {}):
-            windows[(g, rank)] = (float(r.lo), float(r.hi), 0)
+            windows[(g, rank)] = (float(lo), float(hi), 0)
     for _ in range(64):
         if not windows:
             break
@@ -96,7 +96,9 @@ def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: li
     Null and NaN values are skipped; a group with no values is absent.
     """
     clean = long_df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, F.col(value).cast("double").alias("_v"))
-    counts = {tuple(r[c] for c in groups): r["_n"] for r in clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    summary = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
+    counts = {tuple(r[c] for c in groups): r["_n"] for r in summary}
+    ranges = {tuple(r[c] for c in groups): (r["_lo"], r["_hi"]) for r in summary}
     targets = {}
     for g, n in counts.items():
         ranks = set()
@@ -106,7 +108,7 @@ def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: li
         targets[g] = {r: None for r in ranks}
     if not targets:
         return {}
-    values = _rank_values(clean, groups, targets, buckets, collect_limit)
+    values = _rank_values(clean, groups, targets, ranges, buckets, collect_limit)
     out = {}
     for g, n in counts.items():
         qs = []
