@@ -49,15 +49,18 @@ def order_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, the sorted products whose summed quantity is positive (empty when all net to zero or less)."""
     return _baskets(spark, root)
 
 
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Product sets contained in at least 9% of all baskets (empty baskets count), with size and support."""
     itemsets, _ = mining.frequent_itemsets(_baskets(spark, root), MIN_SUPPORT_PCT)
     return itemsets.select("items", "size", "support")
 
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every antecedent/consequent split of each frequent itemset with support, confidence and lift, keeping lift >= 1."""
     itemsets, n = mining.frequent_itemsets(_baskets(spark, root), MIN_SUPPORT_PCT)
     return mining.association_rules(itemsets, n)
 

@@ -34,26 +34,32 @@ def employee_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per column: SQL type, rows, missing values (null or NaN), and rows with any missing value."""
     return profile.null_profile(_employees(spark, root))
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    """Total rows, distinct rows and rows repeating an earlier identical row."""
     return profile.duplicate_count(_employees(spark, root))
 
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct value of each text column (null included) with its row count."""
     return profile.distinct_values(_employees(spark, root))
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample std, min, exact interpolated quartiles and max of every numeric column."""
     return profile.describe_numeric(_employees(spark, root))
 
 
 def describe_categorical(spark: SparkSession, root: str) -> DataFrame:
+    """Per text column: non-null count, distinct count, most frequent value (ties: first by code point) and its count."""
     return profile.describe_categorical(_employees(spark, root))
 
 
 def negative_values(spark: SparkSession, root: str) -> DataFrame:
+    """Rows below zero and the smallest value of measures that cannot be negative."""
     return profile.negative_values(_employees(spark, root), ["DrivingCommuterDistance", "AnnualSalary", "Age"])
 
 

@@ -84,6 +84,7 @@ def house_price_ols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def house_price_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """R-squared, adjusted R-squared, F test, log-likelihood, AIC, BIC and the selection AIC of the price regression."""
     _, _, fit = _price_fit(spark, root)
     return spark.createDataFrame(
         [regression.fit_statistics(fit)],
@@ -92,6 +93,7 @@ def house_price_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def house_price_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Residual skew, kurtosis, Jarque-Bera, Durbin-Watson (in house_id order) and the design's condition number."""
     _, train, fit = _price_fit(spark, root)
     return spark.createDataFrame(
         [regression.residual_diagnostics(fit, train, "house_id")],
@@ -137,12 +139,14 @@ _STEPS = "step int, action string, variable string, aic double, variables string
 
 
 def price_backward_elimination(spark: SparkSession, root: str) -> DataFrame:
+    """Backward elimination of price features by the selection AIC; one row per accepted step."""
     _, train, _ = _price_fit(spark, root)
     m = moments(train, ["Price", *MODEL_FEATURES])
     return spark.createDataFrame(regression.backward_elimination(m, "Price", MODEL_FEATURES), _STEPS)
 
 
 def price_stepwise_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Stepwise (add or drop) selection of price features from the intercept-only model by the selection AIC."""
     _, train, _ = _price_fit(spark, root)
     m = moments(train, ["Price", *MODEL_FEATURES])
     return spark.createDataFrame(regression.stepwise_selection(m, "Price", MODEL_FEATURES), _STEPS)
@@ -171,6 +175,7 @@ def luxury_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def luxury_logit_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihoods, pseudo R-squared, likelihood-ratio test and AIC of the luxury classifier."""
     _, train, fit = _luxury_fit(spark, root)
     positives = train.agg(F.sum("IsLuxury")).collect()[0][0] or 0
     train.unpersist()
@@ -181,6 +186,7 @@ def luxury_logit_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def luxury_backward_elimination(spark: SparkSession, root: str) -> DataFrame:
+    """Backward elimination of classifier features by -2 logL + 2q, every candidate of a step fitted in shared passes."""
     rows = _luxury_rows(spark, root)
     train = rows.where(F.col("split") == "train").select("IsLuxury", *MODEL_FEATURES).cache()
     steps = logistic.logit_backward_elimination(train, "IsLuxury", MODEL_FEATURES)
@@ -235,6 +241,7 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pca_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Explained and cumulative variance ratio of each principal component of the twelve standardized features."""
     comp = principal_components(_pca_rows(spark, root), PCA_FEATURES)
     return spark.createDataFrame(comp.explained(), "component int, explained_ratio double, cumulative_ratio double")
 

@@ -85,22 +85,27 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def transaction_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One header row per transaction document with its customer id lifted out."""
     return headers(_documents(spark, root))
 
 
 def transaction_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cart element with its 1-based position; empty or null carts give none."""
     return items(_documents(spark, root))
 
 
 def transaction_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer attributes taken together from each customer id's first document (smallest transaction id)."""
     return customers(_documents(spark, root))
 
 
 def transaction_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product attributes from each product id's first cart element, vendor read under either key."""
     return products(_documents(spark, root))
 
 
 def clean_transaction_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table standardized: title-case names, lower-case emails, digit-only phones, single-spaced addresses."""
     return clean_customers(customers(_documents(spark, root)))
 
 

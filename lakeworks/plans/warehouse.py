@@ -191,26 +191,31 @@ def stage_events_for_date(spark: SparkSession, root: str, run_date: dt.date = dt
 
 
 def songplays_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the song-play fact: plays with start time, surrogate key and matched song and artist ids."""
     events, songs = _staged(spark, root)
     return publish(songplays(events, songs), DATABASE, "songplays")
 
 
 def users_dimension(spark: SparkSession, root: str, mode: str = "delete-load") -> DataFrame:
+    """Load the users dimension (distinct user, name, gender and level of plays) in the given mode."""
     events, _ = _staged(spark, root)
     return load_table(users(events), "users", mode)
 
 
 def songs_dimension(spark: SparkSession, root: str, mode: str = "delete-load") -> DataFrame:
+    """Load the songs dimension (distinct staged song rows) in the given mode."""
     _, songs = _staged(spark, root)
     return load_table(songs_dim(songs), "songs", mode)
 
 
 def artists_dimension(spark: SparkSession, root: str, mode: str = "delete-load") -> DataFrame:
+    """Load the artists dimension (distinct staged artist rows) in the given mode."""
     _, songs = _staged(spark, root)
     return load_table(artists_dim(songs), "artists", mode)
 
 
 def time_dimension(spark: SparkSession, root: str, mode: str = "delete-load") -> DataFrame:
+    """Load the time dimension: calendar parts of every distinct play start time."""
     events, songs = _staged(spark, root)
     return load_table(time_dim(songplays(events, songs)), "time", mode)
 
