@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.operators.quantiles import exact_quantiles
+from lakeworks.operators.quantiles import exact_quantiles, exact_quantiles_frame
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -150,9 +150,9 @@ def negative_values(df: DataFrame, names: list[str]) -> DataFrame:
 def grouped_stats(df: DataFrame, key: str, measures: list[str], stats=("mean", "median", "min", "max")) -> DataFrame:
     """Per key: ``<measure>_<stat>`` for every measure; NaN and null are skipped, null keys dropped.
 
-    Means and extremes are one aggregation; medians are exact by histogram
-    refinement, so a key holding most rows never buffers them in one task.
-    The per-key medians (one row per key) are joined back by key.
+    Means and extremes are one aggregation; medians are exact, ranked per key
+    on the cluster (a key holding most rows goes through histogram refinement
+    instead of one task's buffer) and joined back by key.
     """
     makers = {"mean": F.avg, "min": F.min, "max": F.max}
     keyed = df.where(F.col(key).isNotNull())
@@ -163,12 +163,10 @@ def grouped_stats(df: DataFrame, key: str, measures: list[str], stats=("mean", "
     out = keyed.groupBy(key).agg(*aggs)
     if "median" in stats:
         long = long_form_numeric(keyed, measures, keep=[key])
-        medians = exact_quantiles(long, [key, "column_name"], "value", [0.5])
-        rows = {}
-        for (k, name), (q,) in medians.items():
-            rows.setdefault(k, {})[name] = q
-        schema = f"`{key}` {df.schema[key].dataType.simpleString()}, " + ", ".join(f"`{m}_median` double" for m in measures)
-        table = df.sparkSession.createDataFrame([(k, *[v.get(m) for m in measures]) for k, v in rows.items()], schema)
-        out = out.join(table, key, "left")
+        medians = exact_quantiles_frame(long, [key, "column_name"], "value", [0.5], ["median"])
+        wide = medians.groupBy(key).agg(*[
+            F.max(F.when(F.col("column_name") == m, F.col("median"))).alias(f"{m}_median") for m in measures
+        ])
+        out = out.join(wide, key, "left")
     order = [f"{m}_{s}" for m in measures for s in stats]
     return out.select(key, *[F.coalesce(F.col(c), F.lit(None).cast("double")).alias(c) for c in order])

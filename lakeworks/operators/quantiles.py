@@ -1,4 +1,4 @@
-"""Exact quantiles without buffering a group's values in one task.
+"""Exact quantiles without buffering a large group's values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not scale when one group holds a large share
@@ -7,8 +7,10 @@ counts values per (group, bucket) over each group's value range (a bounded
 number of buckets), the buckets holding the wanted ranks are located from
 cumulative counts on that small table, and the next pass narrows to those
 buckets.  Once a target bucket holds few enough values they are collected
-and the exact order statistic is read off.  Interpolation follows the usual
-definition: position (n - 1) * p between the neighbouring order statistics.
+and the exact order statistic is read off.  Groups small enough to sort in
+one task skip all that and are ranked by a window per group on the cluster.
+Interpolation follows the usual definition: position (n - 1) * p between the
+neighbouring order statistics.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 4096
 COLLECT_LIMIT = 200_000
+SMALL_GROUP_ROWS = 1_000_000
 
 
 def _rank_values(long_df: DataFrame, groups: list[str], targets: dict, ranges: dict, buckets: int, collect_limit: int) -> dict:
@@ -89,33 +92,75 @@ def _rank_values(long_df: DataFrame, groups: list[str], targets: dict, ranges: d
     return found
 
 
-def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: list[float],
-                    buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT) -> dict:
-    """Exact interpolated quantiles of ``value`` per group: {group tuple: [q for p in probs]}.
+def exact_quantiles_frame(
+    long_df: DataFrame,
+    groups: list[str],
+    value: str,
+    probs: list[float],
+    names: list[str] | None = None,
+    small_group_rows: int = SMALL_GROUP_ROWS,
+    buckets: int = BUCKETS,
+    collect_limit: int = COLLECT_LIMIT,
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, as a DataFrame ``(*groups, *names)``.
 
-    Null and NaN values are skipped; a group with no values is absent.
+    Groups of at most ``small_group_rows`` values are ranked by a window
+    within each group, so every window task holds one bounded group and
+    nothing reaches the driver.  Larger groups -- at most total rows divided
+    by ``small_group_rows`` of them -- go through histogram refinement, which
+    never buffers a group in one task.  Null and NaN values are skipped; a
+    group without values is absent.
     """
+    from pyspark.sql import Window
+
+    names = names or [f"q{i}" for i in range(len(probs))]
     clean = long_df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, F.col(value).cast("double").alias("_v"))
-    summary = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
-    counts = {tuple(r[c] for c in groups): r["_n"] for r in summary}
-    ranges = {tuple(r[c] for c in groups): (r["_lo"], r["_hi"]) for r in summary}
-    targets = {}
-    for g, n in counts.items():
-        ranks = set()
-        for p in probs:
-            pos = (n - 1) * p
-            ranks.update({math.floor(pos), math.ceil(pos)})
-        targets[g] = {r: None for r in ranks}
-    if not targets:
-        return {}
-    values = _rank_values(clean, groups, targets, ranges, buckets, collect_limit)
-    out = {}
+    sizes = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+
+    # small groups: rank inside each group, keep the neighbouring order statistics, interpolate
+    small = clean.join(sizes.where(F.col("_n") <= small_group_rows).select(*groups, "_n"), groups)
+    ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(*groups).orderBy("_v")) - 1)
+    picks = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks += [
+            F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_a{i}"),
+            F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_b{i}"),
+            F.max(pos - lo).alias(f"_f{i}"),
+        ]
+    small_out = ranked.groupBy(*groups).agg(*picks).select(
+        *groups, *[(F.col(f"_a{i}") + (F.col(f"_b{i}") - F.col(f"_a{i}")) * F.col(f"_f{i}")).alias(names[i]) for i in range(len(probs))]
+    )
+
+    # large groups: few by construction; refine their histograms
+    large = sizes.where(F.col("_n") > small_group_rows).collect()
+    if not large:
+        return small_out
+    counts = {tuple(r[c] for c in groups): r["_n"] for r in large}
+    ranges = {tuple(r[c] for c in groups): (r["_lo"], r["_hi"]) for r in large}
+    targets = {g: {k: None for p in probs for k in (math.floor((n - 1) * p), math.ceil((n - 1) * p))} for g, n in counts.items()}
+    found = _rank_values(clean, groups, targets, ranges, buckets, collect_limit)
+    rows = []
     for g, n in counts.items():
         qs = []
         for p in probs:
             pos = (n - 1) * p
             lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = values[g][lo], values[g][hi]
+            a, b = found[g][lo], found[g][hi]
             qs.append(a + (b - a) * (pos - lo))
-        out[g] = qs
-    return out
+        rows.append((*g, *qs))
+    schema = ", ".join([f"`{c}` {long_df.schema[c].dataType.simpleString()}" for c in groups] + [f"`{n}` double" for n in names])
+    return small_out.unionByName(long_df.sparkSession.createDataFrame(rows, schema))
+
+
+def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: list[float],
+                    buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT,
+                    small_group_rows: int = 0) -> dict:
+    """Exact interpolated quantiles per group for a small number of groups: {group tuple: [q for p in probs]}.
+
+    For many groups use :func:`exact_quantiles_frame`, which keeps the result
+    on the cluster.  By default every group goes through histogram refinement.
+    """
+    frame = exact_quantiles_frame(long_df, groups, value, probs, None, small_group_rows, buckets, collect_limit)
+    return {tuple(r[c] for c in groups): [r[f"q{i}"] for i in range(len(probs))] for r in frame.collect()}

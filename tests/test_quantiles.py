@@ -37,3 +37,17 @@ def test_matches_numpy_default_settings(spark):
     df = spark.createDataFrame([(0, float(x)) for x in data], "g int, v double")
     got = exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9])[(0,)]
     assert np.allclose(got, np.quantile(data, [0.1, 0.5, 0.9]), rtol=1e-12)
+
+
+def test_frame_small_and_large_groups_agree(spark):
+    from lakeworks.operators.quantiles import exact_quantiles_frame
+
+    rng = np.random.default_rng(3)
+    rows = [("big", float(x)) for x in rng.normal(size=3000)] + [("small", float(x)) for x in rng.normal(size=7)] + [("one", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.9]
+    # threshold 10: 'big' is refined, the others are ranked by a window
+    got = {r.g: [r.q0, r.q1, r.q2] for r in exact_quantiles_frame(df, ["g"], "v", probs, small_group_rows=10, buckets=8, collect_limit=50).collect()}
+    for g in ("big", "small", "one"):
+        values = [v for k, v in rows if k == g]
+        assert np.allclose(got[g], np.quantile(values, probs), rtol=1e-12)
