@@ -196,6 +196,23 @@ def songplays_fact(spark: SparkSession, root: str) -> DataFrame:
     return publish(songplays(events, songs), DATABASE, "songplays")
 
 
+def songplays_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How many plays found their song and artist in the catalog: plays, matched, unmatched, match_rate.
+
+    A play with several catalog matches counts once; unmatched plays are those
+    whose title, artist and whole-number length match no staged song.
+    """
+    events, songs = _staged(spark, root)
+    plays = events.where(F.col("page") == "NextSong")
+    keys = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).distinct()
+    matched_flag = plays.join(keys.withColumn("_m", F.lit(True)), ["song", "artist", "length"], "left")
+    return matched_flag.agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(F.col("_m").isNotNull()).alias("matched"),
+        F.count_if(F.col("_m").isNull()).alias("unmatched"),
+    ).select("plays", "matched", "unmatched", F.try_divide(F.col("matched").cast("double"), F.col("plays")).alias("match_rate"))
+
+
 def users_dimension(spark: SparkSession, root: str, mode: str = "delete-load") -> DataFrame:
     """Load the users dimension (distinct user, name, gender and level of plays) in the given mode."""
     events, _ = _staged(spark, root)
@@ -390,3 +407,12 @@ def _constraint_sql() -> str:
 
 
 WAREHOUSE_CONSTRAINT_REPORT_SQL = _constraint_sql()
+
+SONGPLAYS_MATCH_RATE_SQL = f"""
+WITH se AS ({_STAGING_EVENTS_SELECT}), ss AS ({_STAGING_SONGS_SELECT}),
+keys AS (SELECT DISTINCT title, artist_name, duration FROM ss),
+p AS (SELECT se.song, se.artist, se.length, EXISTS (SELECT 1 FROM keys k WHERE k.title = se.song
+        AND k.artist_name = se.artist AND k.duration = se.length) AS m FROM se WHERE se.page = 'NextSong')
+SELECT count(*)::BIGINT AS plays, count(*) FILTER (WHERE m)::BIGINT AS matched,
+  count(*) FILTER (WHERE NOT m)::BIGINT AS unmatched, (count(*) FILTER (WHERE m))::DOUBLE / count(*) AS match_rate FROM p
+"""

@@ -18,6 +18,7 @@ CASES = [
     (wh.warehouse_quality_checks, wh.WAREHOUSE_QUALITY_CHECKS_SQL),
     (wh.warehouse_load, wh.WAREHOUSE_LOAD_SQL),
     (wh.warehouse_constraint_report, wh.WAREHOUSE_CONSTRAINT_REPORT_SQL),
+    (wh.songplays_match_rate, wh.SONGPLAYS_MATCH_RATE_SQL),
 ]
 
 
