@@ -113,3 +113,13 @@ def test_command_line_resolves_jobs():
     assert resolve("incremental.incremental_accelerometer_trusted") is incremental.incremental_accelerometer_trusted
     with pytest.raises(SystemExit):
         resolve("churn._accounts")
+
+
+def test_sort_limit_is_stable(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1), ("d", 3)], "k string, v int")
+    assert [r.k for r in rel.sort_limit(df, [F.desc("v")], 3).collect()] == ["d", "a", "b"]
+    assert [r.k for r in rel.sort_limit(df, [F.col("k").cast("string")], 2).collect()] == ["a", "b"]
+    plan = rel.sort_limit(df, [F.desc("v")], 3)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
