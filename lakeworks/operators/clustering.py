@@ -36,73 +36,71 @@ def _uniform(seed: int, step: int, features: list[str]) -> Column:
     return (F.pmod(h, F.lit(2 ** 52)).cast("double") + 0.5) / F.lit(float(2 ** 52))
 
 
-def _seed_round(df: DataFrame, features: list[str], models: list[tuple[int, int]], centers: dict, step: int) -> dict:
-    """Draw the next k-means++ centre of every model that still needs one (one pass)."""
-    need = [m for m in models if len(centers[m]) < m[0]]
-    if not need:
-        return centers
-    keyed = df.select(*features, *[_uniform(seed, step, features).alias(f"_u{seed}") for seed in sorted({s for _, s in need})])
-    current = {m: np.array(centers[m]) for m in need}
+def _shared_pass(df: DataFrame, features: list[str], seeding: dict, step: int, lloyd: dict) -> tuple[dict, dict]:
+    """One pass over the rows for every model at once.
+
+    ``seeding`` maps a model to the centres drawn so far: each gets its next
+    k-means++ centre (a D^2-weighted draw by exponential-race keys).
+    ``lloyd`` maps a model to its current centres: each gets per-cluster
+    counts, coordinate sums and squared distances.  Tasks emit one row per
+    (model, cluster) -- cluster -1 carries a seeding candidate -- and a
+    single shuffle combines them.  Returns ``(drawn, stats)``.
+    """
     dim = len(features)
+    seed_models = list(seeding)
+    seeds = sorted({m[1] for m in seed_models})
+    drawn_so_far = {m: np.array(c) for m, c in seeding.items()}
+    current = {m: np.array(c) for m, c in lloyd.items()}
+    columns = ["k", "seed", "cluster", "key", "n", "sse", *[f"s{j}" for j in range(dim)]]
 
-    def draw(batches):
+    def work(batches):
         best = {}
+        acc = {m: (np.zeros(len(c)), np.zeros((len(c), dim)), np.zeros(len(c))) for m, c in current.items()}
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
-            for m in need:
+            if not len(x):
+                continue
+            for m in seed_models:
                 u = pdf[f"_u{m[1]}"].to_numpy(dtype=float)
-                if len(current[m]):
-                    d2 = ((x[:, None, :] - current[m][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                if len(drawn_so_far[m]):
+                    d2 = ((x[:, None, :] - drawn_so_far[m][None, :, :]) ** 2).sum(axis=2).min(axis=1)
                 else:
                     d2 = np.ones(len(x))
                 with np.errstate(divide="ignore"):
                     key = np.where(d2 > 0, np.log(u) / d2, -np.inf)
-                if len(key) == 0:
-                    continue
                 i = int(np.argmax(key))
                 if m not in best or key[i] > best[m][0]:
                     best[m] = (key[i], x[i])
-        rows = [(m[0], m[1], float(v[0]), *map(float, v[1])) for m, v in best.items()]
-        yield pd.DataFrame(rows, columns=["k", "seed", "key", *[f"c{j}" for j in range(dim)]])
-
-    schema = "k int, seed int, key double, " + ", ".join(f"c{j} double" for j in range(dim))
-    drawn = keyed.mapInPandas(draw, schema)
-    picked = drawn.groupBy("k", "seed").agg(F.max_by(F.struct(*[f"c{j}" for j in range(dim)]), "key").alias("c")).collect()
-    out = dict(centers)
-    for r in picked:
-        out[(r.k, r.seed)] = list(centers[(r.k, r.seed)]) + [np.array(list(r.c), dtype=float)]
-    return out
-
-
-def _lloyd_pass(df: DataFrame, features: list[str], centers: dict) -> dict:
-    """One assignment pass for every model: per-cluster counts, coordinate sums and squared distances."""
-    dim = len(features)
-    models = list(centers)
-    current = {m: np.array(c) for m, c in centers.items()}
-
-    def partial(batches):
-        acc = {m: (np.zeros(len(current[m])), np.zeros((len(current[m]), dim)), np.zeros(len(current[m]))) for m in models}
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            for m in models:
-                d2 = ((x[:, None, :] - current[m][None, :, :]) ** 2).sum(axis=2)
+            for m, c in current.items():
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
                 near = d2.argmin(axis=1)
                 counts, sums, sse = acc[m]
-                counts += np.bincount(near, minlength=len(current[m]))
+                counts += np.bincount(near, minlength=len(c))
                 for j in range(dim):
-                    sums[:, j] += np.bincount(near, weights=x[:, j], minlength=len(current[m]))
-                sse += np.bincount(near, weights=d2[np.arange(len(x)), near], minlength=len(current[m]))
-        rows = []
+                    sums[:, j] += np.bincount(near, weights=x[:, j], minlength=len(c))
+                sse += np.bincount(near, weights=d2[np.arange(len(x)), near], minlength=len(c))
+        rows = [(m[0], m[1], -1, float(k), 0.0, 0.0, *map(float, v)) for m, (k, v) in best.items()]
         for m, (counts, sums, sse) in acc.items():
             for c in range(len(counts)):
                 if counts[c]:
-                    rows.append((m[0], m[1], c, float(counts[c]), float(sse[c]), *map(float, sums[c])))
-        yield pd.DataFrame(rows, columns=["k", "seed", "cluster", "n", "sse", *[f"s{j}" for j in range(dim)]])
-
-    schema = "k int, seed int, cluster int, n double, sse double, " + ", ".join(f"s{j} double" for j in range(dim))
-    parts = df.select(*features).mapInPandas(partial, schema)
-    totals = parts.groupBy("k", "seed", "cluster").agg(*[F.sum(c).alias(c) for c in ["n", "sse", *[f"s{j}" for j in range(dim)]]])
-    return {(r.k, r.seed, r.cluster): r for r in totals.collect()}
+                    rows.append((m[0], m[1], c, 0.0, float(counts[c]), float(sse[c]), *map(float, sums[c])))
+        yield pd.DataFrame(rows, columns=columns)
+
+    schema = "k int, seed int, cluster int, key double, n double, sse double, " + ", ".join(f"s{j} double" for j in range(dim))
+    data = df.select(*features, *[_uniform(seed, step, features).alias(f"_u{seed}") for seed in seeds])
+    parts = data.mapInPandas(work, schema)
+    coords = [f"s{j}" for j in range(dim)]
+    combined = parts.groupBy("k", "seed", "cluster").agg(
+        F.max_by(F.struct(*coords), "key").alias("_best"),
+        *[F.sum(c).alias(c) for c in ["n", "sse", *coords]],
+    )
+    drawn, stats = {}, {}
+    for r in combined.collect():
+        if r.cluster < 0:
+            drawn[(r.k, r.seed)] = np.array(list(r["_best"]), dtype=float)
+        else:
+            stats[(r.k, r.seed, r.cluster)] = (r.n, r.sse, np.array([r[c] for c in coords], dtype=float))
+    return drawn, stats
 
 
 def fit_many(
@@ -116,40 +114,48 @@ def fit_many(
 ) -> dict:
     """Fit k-means for every k in ``ks`` and every seed; returns {(k, seed): KMeansModel}.
 
+    Seeding and Lloyd steps share passes: a model starts iterating as soon as
+    its k centres are drawn, while models with more centres keep drawing.
     Lloyd steps run until no centre moves more than ``tol`` (relative to the
     data scale), so each final centre is the mean of its cluster.  When only
     the cost matters, ``cost_tol`` also stops a model once a step lowers its
     cost by less than that fraction.
     """
     models = [(k, s) for k in ks for s in seeds]
-    centers = {m: [] for m in models}
-    for step in range(max(ks)):
-        centers = _seed_round(df, features, models, centers, step)
-    centers = {m: np.array(c) for m, c in centers.items()}
-    active = set(models)
+    drawing = {m: [] for m in models}
+    centers: dict = {}
+    active: set = set()
     costs, previous, iters = {}, {}, {m: 0 for m in models}
-    for _ in range(max_iter):
-        if not active:
+    step = 0
+    for _ in range(max_iter + max(ks)):
+        if not drawing and not active:
             break
-        stats = _lloyd_pass(df, features, {m: centers[m] for m in active})
+        drawn, stats = _shared_pass(df, features, drawing, step, {m: centers[m] for m in active})
         for m in list(active):
-            k = m[0]
             new = centers[m].copy()
             cost = 0.0
-            for c in range(k):
-                r = stats.get((m[0], m[1], c))
-                if r is not None:
-                    new[c] = np.array([r[f"s{j}"] for j in range(len(features))]) / r.n
-                    cost += r.sse
+            for c in range(m[0]):
+                got = stats.get((m[0], m[1], c))
+                if got is not None:
+                    n, sse, sums = got
+                    new[c] = sums / n
+                    cost += sse
             costs[m] = cost
             iters[m] += 1
             scale = 1.0 + float(np.abs(centers[m]).max())
             settled = float(np.abs(new - centers[m]).max()) <= tol * scale
             stalled = cost_tol is not None and m in previous and previous[m] - cost <= cost_tol * cost
-            if settled or stalled:
+            if settled or stalled or iters[m] >= max_iter:
                 active.discard(m)
             previous[m] = cost
             centers[m] = new
+        for m in list(drawing):
+            # no candidate at all only happens on empty input; repeat a centre then
+            drawing[m].append(drawn.get(m, drawing[m][-1] if drawing[m] else np.zeros(len(features))))
+            if len(drawing[m]) == m[0]:
+                centers[m] = np.array(drawing.pop(m))
+                active.add(m)
+        step += 1
     return {m: KMeansModel(m[0], m[1], centers[m], costs[m], iters[m]) for m in models}
 
 
