@@ -10,9 +10,9 @@ from lakeworks.plans import houses as hs
 from tests.oracle import assert_same
 
 
-@pytest.fixture(scope="module")
-def root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def _frame(spark, root, cols, split, test_share, seed):
