@@ -16,6 +16,7 @@ from lakeworks.session import build_session
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>``; private or unknown names exit."""
     module_name, _, func = name.rpartition(".")
     package = "lakeworks.streaming" if module_name == "incremental" else "lakeworks.plans"
     module = importlib.import_module(f"{package}.{module_name}")
@@ -26,6 +27,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job on a new session and print its result."""
     parser = argparse.ArgumentParser(prog="lakeworks", description="Run one lakeworks job and print its result.")
     parser.add_argument("job", help="module.function, e.g. lakehouse.customer_trusted")
     parser.add_argument("root", help="folder holding the raw tables as <name>.parquet")

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 @dataclass
 class KMeansModel:
+    """One fitted k-means model: its k, seed, final centres, cost (wcss) and Lloyd steps taken."""
+
     k: int
     seed: int
     centers: np.ndarray

@@ -27,6 +27,8 @@ class SeparationError(ValueError):
 
 @dataclass
 class LogitFit:
+    """A fitted logistic model: features, coefficients (intercept first), their covariance, log-likelihood and n."""
+
     features: list[str]
     coef: np.ndarray  # intercept first
     cov: np.ndarray
@@ -41,6 +43,7 @@ class LogitFit:
 
 
 def linear_predictor(features: list[str], coef) -> Column:
+    """Intercept plus coefficient times feature, as a column expression."""
     out = F.lit(float(coef[0]))
     for name, b in zip(features, coef[1:]):
         out = out + F.lit(float(b)) * F.col(name).cast("double")

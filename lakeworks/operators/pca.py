@@ -17,6 +17,8 @@ from lakeworks.operators.moments import moments
 
 @dataclass
 class Components:
+    """Principal components: feature means and population deviations, eigenvalues and unit eigenvectors."""
+
     features: list[str]
     mean: np.ndarray
     sd: np.ndarray

@@ -33,6 +33,7 @@ def present_value(df: DataFrame, name: str) -> Column:
 
 
 def columns_of_type(df: DataFrame, *types) -> list[str]:
+    """Names of the columns whose type is one of ``types``, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
 
 

@@ -25,6 +25,7 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headers(docs: DataFrame) -> DataFrame:
+    """One header row per document: id, customer id, date, shipping method and total, unchanged."""
     return docs.select(
         "transaction_id", F.col("customer.customer_id").alias("customer_id"), "transaction_date",
         "shipping_method", "total_amount",
@@ -39,6 +40,7 @@ def cart_elements(docs: DataFrame) -> DataFrame:
 
 
 def items(docs: DataFrame) -> DataFrame:
+    """One row per cart element with its position, product id, quantity and price."""
     return cart_elements(docs).select(
         "transaction_id", "position", "item.product_id", "item.quantity", "item.price"
     )

@@ -103,12 +103,14 @@ def users(events: DataFrame) -> DataFrame:
 
 
 def songs_dim(songs: DataFrame) -> DataFrame:
+    """Distinct (song id, title, artist id, year, whole-number duration) of the staged songs."""
     return songs.select(
         F.col("song_id").alias("songid"), "title", F.col("artist_id").alias("artistid"), "year", "duration"
     ).distinct()
 
 
 def artists_dim(songs: DataFrame) -> DataFrame:
+    """Distinct (artist id, name, location, whole-number coordinates) of the staged songs."""
     return songs.select(
         F.col("artist_id").alias("artistid"), F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"), F.col("artist_latitude").alias("lattitude"),
@@ -133,6 +135,7 @@ def time_dim(facts: DataFrame) -> DataFrame:
 
 
 def declared_schema(table: str) -> T.StructType:
+    """The declared schema of one of the seven warehouse tables."""
     return T.StructType.fromDDL(TABLE_DDL[table])
 
 
