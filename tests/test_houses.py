@@ -235,12 +235,18 @@ def test_logit_outputs_against_numpy(spark, root):
     test = {r.house_id: r for r in rows if r.split == "test" and r.IsLuxury in (0, 1)}
     got = {r.house_id: r for r in hs.luxury_predict_proba(spark, root).collect()}
     assert set(got) == set(test)
+    cells = {}
     for hid, r in got.items():
         x = np.array([1.0] + [float(test[hid][f]) for f in hs.MODEL_FEATURES])
         p1 = 1 / (1 + math.exp(-(x @ b)))
         assert math.isclose(r.p1, p1, rel_tol=1e-6, abs_tol=1e-9) and math.isclose(r.p0 + r.p1, 1.0)
         if abs(p1 - 0.5) > 1e-6:
             assert r.predicted == (1 if p1 > 0.5 else 0)
+        cells[(r.actual, r.predicted)] = cells.get((r.actual, r.predicted), 0) + 1
+    matrix = {(r.actual, r.predicted): r for r in hs.luxury_confusion_matrix(spark, root).collect()}
+    for key, r in matrix.items():
+        assert r.n == cells.get(key, 0)
+        assert math.isclose(r.accuracy, (cells.get((0, 0), 0) + cells.get((1, 1), 0)) / len(got))
 
 
 def test_pca_regression_against_numpy(spark, root):
