@@ -1,6 +1,32 @@
 """Readers with declared schemas, file sinks and table publishing."""
 
-from lakeworks.sources.tables import read_table, TABLE_SCHEMAS
-from lakeworks.sources.sinks import publish, publish_partition, write_csv
+from lakeworks.sources.sinks import (
+    conform,
+    external_table,
+    publish,
+    publish_partition,
+    read_csv,
+    read_evolving,
+    read_json_documents,
+    read_json_lines,
+    read_raw_csv,
+    stage_json,
+    write_csv,
+)
+from lakeworks.sources.tables import TABLE_SCHEMAS, read_table
 
-__all__ = ["read_table", "TABLE_SCHEMAS", "publish", "publish_partition", "write_csv"]
+__all__ = [
+    "TABLE_SCHEMAS",
+    "conform",
+    "external_table",
+    "publish",
+    "publish_partition",
+    "read_csv",
+    "read_evolving",
+    "read_json_documents",
+    "read_json_lines",
+    "read_raw_csv",
+    "read_table",
+    "stage_json",
+    "write_csv",
+]
