@@ -295,3 +295,17 @@ def test_elbow_within_one_percent_of_ten_seeded_runs(spark, root):
     for k in (2, 3, 5, 8, 11):
         best = min(_kmeans_pp_numpy(X, k, seed) for seed in range(10))
         assert elbow[k] <= best * 1.01, (k, elbow[k], best)
+
+
+def test_ordered_difference_sum_across_buckets(spark):
+    from lakeworks.operators.regression import ordered_square_diff_sum
+
+    rng = np.random.default_rng(4)
+    keys = rng.permutation(np.arange(0, 3000, 3))[:500]
+    values = rng.normal(size=len(keys))
+    df = spark.createDataFrame([(int(k), float(v)) for k, v in zip(keys, values)], "k long, v double")
+    ordered = values[np.argsort(keys)]
+    brute = float((np.diff(ordered) ** 2).sum())
+    for per_bucket in (7, 50, 1_000_000):
+        got = ordered_square_diff_sum(df, "k", F.col("v"), rows_per_bucket=per_bucket)
+        assert math.isclose(got, brute, rel_tol=1e-12)
