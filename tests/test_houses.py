@@ -309,3 +309,18 @@ def test_ordered_difference_sum_across_buckets(spark):
     for per_bucket in (7, 50, 1_000_000):
         got = ordered_square_diff_sum(df, "k", F.col("v"), rows_per_bucket=per_bucket)
         assert math.isclose(got, brute, rel_tol=1e-12)
+
+
+def test_kmeans_same_under_repartitioning(spark):
+    from lakeworks.operators.clustering import fit_many
+
+    rng = np.random.default_rng(8)
+    pts = np.vstack([rng.normal(0, 1, size=(150, 3)), rng.normal(6, 1, size=(150, 3))])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double, c double")
+    one = fit_many(df.coalesce(1), ["a", "b", "c"], [2, 3], seeds=(1, 2))
+    many = fit_many(df.repartition(5), ["a", "b", "c"], [2, 3], seeds=(1, 2))
+    for m in one:
+        assert np.allclose(one[m].centers, many[m].centers, rtol=1e-9, atol=1e-9)
+        assert math.isclose(one[m].cost, many[m].cost, rel_tol=1e-9)
+    # two well separated blobs: k = 2 finds them
+    assert one[(2, 1)].cost < 0.2 * float(((pts - pts.mean(0)) ** 2).sum())
