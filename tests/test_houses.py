@@ -324,3 +324,19 @@ def test_kmeans_same_under_repartitioning(spark):
         assert math.isclose(one[m].cost, many[m].cost, rel_tol=1e-9)
     # two well separated blobs: k = 2 finds them
     assert one[(2, 1)].cost < 0.2 * float(((pts - pts.mean(0)) ** 2).sum())
+
+
+def test_moments_and_newton_same_under_repartitioning(spark):
+    from lakeworks.operators.logistic import fit_logit_many
+    from lakeworks.operators.moments import moments
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 2))
+    y = (x @ np.array([1.5, -1.0]) + rng.normal(size=400) > 0).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(x, y)], "a double, b double, y double")
+    m1, m5 = moments(df.coalesce(1), ["a", "b", "y"]), moments(df.repartition(5), ["a", "b", "y"])
+    assert m1.n == m5.n == 400 and np.allclose(m1.cov, m5.cov, rtol=1e-12) and np.allclose(m1.cov, np.cov(np.column_stack([x, y]), rowvar=False, bias=True))
+    f1 = fit_logit_many(df.coalesce(1), "y", [["a", "b"], ["a"]])
+    f5 = fit_logit_many(df.repartition(5), "y", [["a", "b"], ["a"]])
+    for a, b in zip(f1, f5):
+        assert np.allclose(a.coef, b.coef, rtol=1e-9) and math.isclose(a.log_likelihood, b.log_likelihood, rel_tol=1e-12)
