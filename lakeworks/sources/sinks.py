@@ -17,6 +17,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _sql_text(value: str) -> str:
+    """Escape a value for a single-quoted SQL string literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _ensure_database(spark: SparkSession, database: str) -> None:
     location = job_dir(spark, database, "_catalog")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
@@ -55,7 +60,7 @@ def publish(
     name = f"{_quote(database)}.{_quote(table)}"
     option_sql = ""
     if opts:
-        option_sql = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
+        option_sql = " OPTIONS (" + ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in opts.items()) + ")"
     schema_sql = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     if not partition_by and spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(name)
@@ -109,9 +114,14 @@ def publish_partition(df: DataFrame, database: str, table: str, partition_col: s
 
 
 def write_csv(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Publish ``df`` as CSV with a header; fields with commas, quotes or newlines are quoted."""
+    """Publish ``df`` as CSV with a header; fields with commas, quotes or newlines are quoted.
+
+    Nulls are written as ``\\N`` so that they stay distinct from empty strings
+    (written as ``""``) when the table is read back.
+    """
     options = {
         "header": "true",
+        "nullValue": "\\N",
         "escape": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",

@@ -123,3 +123,20 @@ def test_sort_limit_is_stable(spark):
     assert [r.k for r in rel.sort_limit(df, [F.col("k").cast("string")], 2).collect()] == ["a", "b"]
     plan = rel.sort_limit(df, [F.desc("v")], 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_csv_round_trip_of_awkward_text(spark):
+    # made-up values chosen to need quoting
+    rows = [("a,b", 'say "hi"', "line1\nline2"), ("  padded  ", "", None), ("plain", "x", "y")]
+    df = spark.createDataFrame(rows, "p string, q string, r string")
+    back = sinks.write_csv(df, "csv_test", "awkward")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_publish_replaces_and_handles_layout_change(spark):
+    first = sinks.publish(spark.createDataFrame([(1,), (2,)], "a int"), "pub_test", "t")
+    assert first.count() == 2
+    again = sinks.publish(spark.createDataFrame([(3,)], "a int"), "pub_test", "t")
+    assert [r.a for r in again.collect()] == [3]
+    changed = sinks.publish(spark.createDataFrame([(4, "x")], "a int, b string"), "pub_test", "t")
+    assert changed.columns == ["a", "b"] and [tuple(r) for r in spark.table("pub_test.t").collect()] == [(4, "x")]
