@@ -66,12 +66,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Cut rows into runs of about ``most`` bytes, one row at least, to bound working arrays."""
+def slices(offsets: np.ndarray, most: int = 1 << 20, rows_at_once: int = 1 << 15) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs of about ``most`` bytes (one row at least) to bound working arrays."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1
-        last = min(max(last, first + 1), rows)
+        last = min(max(last, first + 1), first + rows_at_once, rows)
         yield first, last
         first = last
 
