@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.arrays import KEYS_AT_ONCE, count_keys, load, packed, parts_of, range_of, range_starts, save, shuffled, unpacked
 from lakeworks.llm.components import connected_components
-from lakeworks.llm.words import Words, mix, ngrams, slices, text_bytes
+from lakeworks.llm.words import STEP, Words, mix, ngrams, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndar
             at = words.rows[short]
             value = hashes[at]
             for k in range(1, size):
-                value = mix(value * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
+                value = mix(value * STEP + hashes[at + k])
             values, owners = np.concatenate((values, value)), np.concatenate((owners, short))
     order = np.argsort(values)
     order = order[np.argsort(owners[order].astype(np.uint16), kind="stable")]

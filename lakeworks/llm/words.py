@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(33)
 
 SPACE = np.zeros(256, dtype=bool)
@@ -36,7 +36,7 @@ def unmix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _SHIFT)
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * STEP)
 
 
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -46,13 +46,26 @@ def _powers(size: int) -> list[np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 ** 64, from 0 to ``size`` at least."""
     if len(_POWERS[0]) < size:
         size = 1 << (size - 1).bit_length()
-        for k, base in enumerate((int(_STEP), pow(int(_STEP), -1, 1 << 64))):
+        for k, base in enumerate((int(STEP), pow(int(STEP), -1, 1 << 64))):
             _POWERS[k] = np.ones(size, dtype=np.uint64)
             _POWERS[k][1:] = np.uint64(base)
             np.multiply.accumulate(_POWERS[k], out=_POWERS[k])
     return _POWERS
 
 
+def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each byte range.
+
+    Running sums of byte codes times powers of an odd number give the value of
+    any range by one difference; the inverse power removes its place.
+    """
+    codes = _BYTE_CODES[LOWER] if lower else _BYTE_CODES
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -96,16 +109,8 @@ class Words:
         self.lower = lower
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every process.
-
-        Running sums of byte codes times powers of an odd number give the value
-        of any byte range by one difference; the inverse power removes the place.
-        """
-        codes = _BYTE_CODES[LOWER] if self.lower else _BYTE_CODES
-        up, down = _powers(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(codes[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        """A 64-bit hash of each word, the same in every process."""
+        return byte_range_hashes(self.data, self.starts, self.ends, self.lower)
 
 
 def ngrams(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +120,7 @@ def ngrams(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.
     count = len(words) - n + 1
     value = words[:count].copy()
     for k in range(1, n):
-        value = mix(value * _STEP + words[k : count + k])
+        value = mix(value * STEP + words[k : count + k])
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     whole = row[:count] == row[n - 1 :]
     return value[whole], row[:count][whole]
