@@ -9,8 +9,11 @@ from lakeworks.functions.text import canonicalize
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any (or any chosen) column."""
-    return df.na.drop(how="any", subset=subset)
+    """Drop rows with a null in any (or any chosen) column; NaN is a value and stays."""
+    complete = F.lit(True)
+    for name in subset or df.columns:
+        complete = complete & F.col(f"`{name}`").isNotNull()
+    return df.where(complete)
 
 
 def repair_negatives(df: DataFrame, names: list[str]) -> DataFrame:

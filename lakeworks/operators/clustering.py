@@ -38,6 +38,14 @@ def _uniform(seed: int, step: int, features: list[str]) -> Column:
     return (F.pmod(h, F.lit(2 ** 52)).cast("double") + 0.5) / F.lit(float(2 ** 52))
 
 
+def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distance of every row to every centre, by one matrix product."""
+    out = x @ (-2.0 * centers.T)
+    out += (x * x).sum(axis=1)[:, None]
+    out += (centers * centers).sum(axis=1)
+    return np.maximum(out, 0.0, out=out)
+
+
 def _shared_pass(df: DataFrame, features: list[str], seeding: dict, step: int, lloyd: dict) -> tuple[dict, dict]:
     """One pass over the rows for every model at once.
 
@@ -65,7 +73,7 @@ def _shared_pass(df: DataFrame, features: list[str], seeding: dict, step: int, l
             for m in seed_models:
                 u = pdf[f"_u{m[1]}"].to_numpy(dtype=float)
                 if len(drawn_so_far[m]):
-                    d2 = ((x[:, None, :] - drawn_so_far[m][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                    d2 = _distances(x, drawn_so_far[m]).min(axis=1)
                 else:
                     d2 = np.ones(len(x))
                 with np.errstate(divide="ignore"):
@@ -74,7 +82,7 @@ def _shared_pass(df: DataFrame, features: list[str], seeding: dict, step: int, l
                 if m not in best or key[i] > best[m][0]:
                     best[m] = (key[i], x[i])
             for m, c in current.items():
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                d2 = _distances(x, c)
                 near = d2.argmin(axis=1)
                 counts, sums, sse = acc[m]
                 counts += np.bincount(near, minlength=len(c))
@@ -112,22 +120,19 @@ def fit_many(
     seeds=(42, 7, 2024),
     max_iter: int = 300,
     tol: float = 1e-9,
-    cost_tol: float | None = None,
 ) -> dict:
     """Fit k-means for every k in ``ks`` and every seed; returns {(k, seed): KMeansModel}.
 
     Seeding and Lloyd steps share passes: a model starts iterating as soon as
     its k centres are drawn, while models with more centres keep drawing.
     Lloyd steps run until no centre moves more than ``tol`` (relative to the
-    data scale), so each final centre is the mean of its cluster.  When only
-    the cost matters, ``cost_tol`` also stops a model once a step lowers its
-    cost by less than that fraction.
+    data scale), so each final centre is the mean of its cluster.
     """
     models = [(k, s) for k in ks for s in seeds]
     drawing = {m: [] for m in models}
     centers: dict = {}
     active: set = set()
-    costs, previous, iters = {}, {}, {m: 0 for m in models}
+    costs, iters = {}, {m: 0 for m in models}
     step = 0
     for _ in range(max_iter + max(ks)):
         if not drawing and not active:
@@ -146,10 +151,8 @@ def fit_many(
             iters[m] += 1
             scale = 1.0 + float(np.abs(centers[m]).max())
             settled = float(np.abs(new - centers[m]).max()) <= tol * scale
-            stalled = cost_tol is not None and m in previous and previous[m] - cost <= cost_tol * cost
-            if settled or stalled or iters[m] >= max_iter:
+            if settled or iters[m] >= max_iter:
                 active.discard(m)
-            previous[m] = cost
             centers[m] = new
         for m in list(drawing):
             # no candidate at all only happens on empty input; repeat a centre then
@@ -181,16 +184,16 @@ def total_sum_of_squares(df: DataFrame, features: list[str]) -> float:
     return float(sum(row[c] or 0.0 for c in features))
 
 
-def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=tuple(range(1, 7)), cost_tol: float = 1e-4) -> list[tuple[int, float]]:
+def elbow(df: DataFrame, features: list[str], ks=range(1, 12), seeds=tuple(range(1, 11))) -> list[tuple[int, float]]:
     """(k, within-cluster sum of squares) for each k; all k > 1 and seeds are fitted together.
 
-    Each model stops when its cost settles to ``cost_tol``; the reported value
-    is the lowest cost over the seeds.
+    Every run continues until its centres settle; the reported value is the
+    lowest cost over the seeds.
     """
     out = [(1, total_sum_of_squares(df, features))] if 1 in ks else []
     multi = [k for k in ks if k > 1]
     if multi:
-        fits = fit_many(df, features, multi, seeds, cost_tol=cost_tol)
+        fits = fit_many(df, features, multi, seeds)
         for k in multi:
             out.append((k, min(fits[(k, s)].cost for s in seeds)))
     return out

@@ -140,9 +140,12 @@ def fit_logit_many(
                 step = np.linalg.solve(h, g)
             except np.linalg.LinAlgError as exc:
                 raise SeparationError(f"singular information matrix for {models[k]}: classes may be separated") from exc
-            converged = np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(betas[k]))) or (
-                base[k] is not None and abs(ll - base_ll[k]) < 1e-13 * (1 + abs(ll)) and halvings[k] == 0
-            )
+            size = np.max(np.abs(step)) / (1.0 + np.max(np.abs(betas[k])))
+            stalled = base[k] is not None and abs(ll - base_ll[k]) < 1e-13 * (1 + abs(ll)) and halvings[k] == 0
+            if stalled and size > 1e-4:
+                # the likelihood is at its limit while the coefficients still run away
+                raise SeparationError(f"coefficients diverge for {models[k]}: classes are separated")
+            converged = size < tol or stalled
             if converged:
                 results[k] = LogitFit(models[k], betas[k].copy(), np.linalg.inv(h), ll, n)
                 done[k] = True

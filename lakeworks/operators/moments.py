@@ -35,7 +35,10 @@ class Moments:
 def moments(df: DataFrame, names: list[str]) -> Moments:
     """Compute :class:`Moments` of ``names`` over the rows of ``df`` (rows must be complete)."""
     p = len(names)
-    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(names)]).collect()[0]
+    # the mean of a constant column is its value exactly, so that its deviations are zero and not rounding errors
+    columns = [F.col(c).cast("double") for c in names]
+    means = [F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(f"m{i}") for i, c in enumerate(columns)]
+    first = df.agg(F.count(F.lit(1)).alias("n"), *means).collect()[0]
     n = int(first["n"])
     mean = np.array([first[f"m{i}"] if first[f"m{i}"] is not None else np.nan for i in range(p)], dtype=float)
     if n == 0:

@@ -27,7 +27,7 @@ class Components:
 
     def explained(self) -> list[tuple[int, float, float]]:
         total = float(self.eigenvalues.sum())
-        ratios = self.eigenvalues / total
+        ratios = self.eigenvalues / (total or 1.0)
         cumulative = np.cumsum(ratios)
         cumulative[-1] = 1.0
         return [(k + 1, float(r), float(c)) for k, (r, c) in enumerate(zip(ratios, cumulative))]

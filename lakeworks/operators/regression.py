@@ -119,25 +119,22 @@ def fit_statistics(fit: LinearFit) -> tuple:
 def ordered_square_diff_sum(df: DataFrame, order_col: str, value: Column, rows_per_bucket: int = 100_000) -> float:
     """Sum of squared differences of consecutive values in ``order_col`` order.
 
-    The order key range is cut into buckets of about ``rows_per_bucket`` rows;
-    each bucket is ordered on its own, and only the first and last value of
-    every bucket meet in a small table to add the differences across edges.
+    The rows are dealt into ranges of about ``rows_per_bucket`` rows by sampled
+    quantiles of the order key; each range is ordered on its own, and only its
+    first and last value meet in a small table to add the differences across edges.
     """
     v = df.select(F.col(order_col).alias("_k"), value.alias("_v"))
-    stats = v.agg(F.min("_k"), F.max("_k"), F.count(F.lit(1))).collect()[0]
-    lo, hi, n = stats[0], stats[1], stats[2]
+    n = v.count()
     if n < 2:
         return 0.0
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max((hi - lo) / buckets, 1e-300)
-    b = v.withColumn("_b", F.least(F.floor((F.col("_k") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)))
+    ranges = v.repartitionByRange(max(1, math.ceil(n / rows_per_bucket)), "_k").withColumn("_b", F.spark_partition_id())
     w = Window.partitionBy("_b").orderBy("_k")
-    inner = b.withColumn("_d", F.col("_v") - F.lag("_v").over(w)).agg(F.sum(F.col("_d") * F.col("_d"))).collect()[0][0] or 0.0
-    edges = b.groupBy("_b").agg(F.min_by("_v", "_k").alias("_first"), F.max_by("_v", "_k").alias("_last"))
-    # one row per bucket: a window over this small table pairs each bucket with the one before it
-    ew = Window.orderBy("_b")
-    across = edges.withColumn("_d", F.col("_first") - F.lag("_last").over(ew)).agg(F.sum(F.col("_d") * F.col("_d"))).collect()[0][0] or 0.0
-    return float(inner + across)
+    inside = ranges.withColumn("_d", F.col("_v") - F.lag("_v").over(w)).groupBy("_b").agg(
+        F.sum(F.col("_d") * F.col("_d")).alias("_inner"), F.min_by("_v", "_k").alias("_first"), F.max_by("_v", "_k").alias("_last"))
+    # one row per range: a window over this small table pairs each range with the one before it
+    edge = F.col("_first") - F.lag("_last").over(Window.orderBy("_b"))
+    total = inside.select("_inner", edge.alias("_edge")).agg(F.sum("_inner"), F.sum(F.col("_edge") * F.col("_edge"))).first()
+    return float((total[0] or 0.0) + (total[1] or 0.0))
 
 
 def residual_diagnostics(fit: LinearFit, train: DataFrame, order_col: str) -> tuple:
@@ -226,10 +223,17 @@ def stepwise_selection(m: Moments, target: str, features: list[str]) -> list[tup
 
 
 def variance_inflation(m: Moments, features: list[str]) -> list[tuple[str, float | None]]:
-    """VIF of each feature: 1 / (1 - R2) of its regression on the others (null when R2 = 1)."""
+    """VIF of each feature: 1 / (1 - R2) of its regression on the others (null when R2 = 1).
+
+    A constant feature gets null and is left out of the other regressions.
+    """
     out = []
+    varying = [f for f, i in zip(features, m.index(features)) if m.cov[i, i] > 0]
     for f in features:
-        others = [c for c in features if c != f]
+        if f not in varying:
+            out.append((f, None))
+            continue
+        others = [c for c in varying if c != f]
         fit = fit_ols(m, f, others)
         if fit.sst <= 0:
             out.append((f, None))

@@ -92,7 +92,7 @@ def market_basket_job(spark: SparkSession, root: str) -> DataFrame:
     itemsets, n = mining.frequent_itemsets(baskets, MIN_SUPPORT_PCT)
     itemsets = publish(itemsets, "store", "frequent_itemsets")
     rules = mining.association_rules(itemsets, n).orderBy(F.desc("lift"), "antecedent", "consequent")
-    rules = publish(rules.coalesce(1), "store", "association_rules")
+    rules = publish(rules, "store", "association_rules")
     summary = rules.agg(F.count(F.lit(1)).alias("rules"), F.max("lift").alias("best_lift")).collect()[0]
     empty = baskets.where(F.size("items") == 0).count()
     row = (n, empty, itemsets.count(), summary.rules, summary.best_lift)

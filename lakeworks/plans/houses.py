@@ -272,8 +272,10 @@ def pca_price_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Two clusters of the houses' principal-component scores."""
-    scores = _scores(spark, root)
-    return cluster_assignments(scores, [f"PC{k}" for k in range(1, len(PCA_FEATURES) + 1)], "house_id", 2)
+    scores = _scores(spark, root).cache()
+    out = cluster_assignments(scores, [f"PC{k}" for k in range(1, len(PCA_FEATURES) + 1)], "house_id", 2)
+    scores.unpersist()
+    return out
 
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:

@@ -88,17 +88,17 @@ def training_rows(devices: DataFrame, readings: DataFrame, owners: DataFrame | N
     )
 
 
-def _landing(spark: SparkSession, root: str):
-    return (
-        read_table(spark, root, "customer_landing"),
-        read_table(spark, root, "accelerometer_landing"),
-        read_table(spark, root, "step_trainer_landing"),
-    )
+LANDING = ("customer_landing", "accelerometer_landing", "step_trainer_landing")
+
+
+def _landing(spark: SparkSession, root: str, tables: int = 3) -> list[DataFrame]:
+    """The first ``tables`` of the landing tables; the others are not opened."""
+    return [read_table(spark, root, name) for name in LANDING[:tables]]
 
 
 def customer_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Publish the trusted customer zone."""
-    customers, _, _ = _landing(spark, root)
+    (customers,) = _landing(spark, root, 1)
     return publish(trusted_customers(customers), DATABASE, "customer_trusted")
 
 
@@ -116,13 +116,13 @@ def customer_trusted_from_json(spark: SparkSession, landing_dir: str) -> DataFra
 
 def accelerometer_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Publish the trusted accelerometer zone."""
-    customers, readings, _ = _landing(spark, root)
+    customers, readings = _landing(spark, root, 2)
     return publish(trusted_readings(readings, trusted_customers(customers)), DATABASE, "accelerometer_trusted")
 
 
 def customer_curated(spark: SparkSession, root: str) -> DataFrame:
     """Publish the curated customer zone."""
-    customers, readings, _ = _landing(spark, root)
+    customers, readings = _landing(spark, root, 2)
     return publish(curated_customers(trusted_customers(customers), readings), DATABASE, "customer_curated")
 
 

@@ -140,8 +140,12 @@ def declared_schema(table: str) -> T.StructType:
 
 
 def create_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """Create (or recreate empty) the seven warehouse tables with their declared schemas."""
-    return {name: publish(spark.createDataFrame([], declared_schema(name)), DATABASE, name) for name in TABLE_DDL}
+    """Create those of the seven warehouse tables that are absent, empty; leave the others as they are."""
+    return {
+        name: spark.table(f"{DATABASE}.{name}") if spark.catalog.tableExists(f"{DATABASE}.{name}")
+        else publish(spark.createDataFrame([], declared_schema(name)), DATABASE, name)
+        for name in TABLE_DDL
+    }
 
 
 def load_table(df: DataFrame, table: str, mode: str) -> DataFrame:
@@ -189,7 +193,7 @@ def stage_events_for_date(spark: SparkSession, root: str, run_date: dt.date = dt
         (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + 86_400_000))
     )
     day = stage_events(log).withColumn("ds", F.lit(run_date))
-    table = publish_partition(day, DATABASE, "staging_events_by_date", "ds")
+    table = publish_partition(day, DATABASE, "staging_events_by_date", "ds", [run_date])
     return table.where(F.col("ds") == F.lit(run_date)).select(*day.columns)
 
 
@@ -301,9 +305,10 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Stage both inputs, load the fact and four dimensions, check, report table sizes.
 
     Each step reads the published output of the one before it; the checks run
-    before the counts are reported, and a failed check stops the load.
+    before the counts are reported, and a failed check stops the load.  A table
+    keeps its former version until the new one is complete, so a load that fails
+    at any step leaves no table empty or cut short.
     """
-    create_tables(spark)
     tables = {
         "staging_events": load_table(stage_events(read_table(spark, root, "play_log")), "staging_events", "delete-load"),
         "staging_songs": load_table(stage_songs(read_table(spark, root, "song_catalog")), "staging_songs", "delete-load"),

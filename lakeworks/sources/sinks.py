@@ -77,8 +77,11 @@ def publish(
     return spark.table(name)
 
 
-def publish_partition(df: DataFrame, database: str, table: str, partition_col: str) -> DataFrame:
-    """Replace only the partitions of ``partition_col`` present in ``df``; others stay untouched.
+def publish_partition(df: DataFrame, database: str, table: str, partition_col: str, values: list | None = None) -> DataFrame:
+    """Replace only the partitions ``values`` of ``partition_col``; others stay untouched.
+
+    Without ``values``, those present in ``df`` are replaced.  A named partition
+    for which ``df`` has no rows becomes empty.
 
     Each partition value is written to a fresh folder, then that partition of
     the catalog table is pointed at it (added when new).  Readers see either
@@ -99,8 +102,10 @@ def publish_partition(df: DataFrame, database: str, table: str, partition_col: s
             f"PARTITIONED BY ({_quote(partition_col)}) LOCATION '{base}'"
         )
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    # the distinct partition values of one slice: a handful of dates for a backfill
-    for (value,) in df.select(partition_col).distinct().collect():
+    if values is None:
+        # the distinct partition values of one slice: a handful of dates for a backfill
+        values = [value for (value,) in df.select(partition_col).distinct().collect()]
+    for value in values:
         spec = f"{partition_col}={value}"
         path = f"{base}/{spec}/run-{run_id()}"
         df.where(F.col(partition_col) == F.lit(value)).select(*data_cols).write.mode("errorifexists").parquet(path)

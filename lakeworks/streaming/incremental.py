@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeworks.plans.lakehouse import READING_COLUMNS, trusted_customers
 from lakeworks.session import job_dir
 from lakeworks.sources.sinks import publish
-from lakeworks.sources.tables import ACCELEROMETER_LANDING, read_table
+from lakeworks.sources.tables import ACCELEROMETER_LANDING, read_table, table_path
 
 
 def stream_trusted_readings(
@@ -27,17 +27,16 @@ def stream_trusted_readings(
     landing_dir: str,
     trusted: DataFrame,
     output_dir: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every landing file not yet processed, then return the whole trusted output.
 
+    ``landing_dir`` may be a folder, a single file or a pattern.  A file counts as
+    new by its path, however old its date is.
     ``output_dir`` holds the data (``data``) and the stream's checkpoint
     (``checkpoint``); keep it for the next run so progress carries over.
     """
-    reader = spark.readStream.schema(ACCELEROMETER_LANDING).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(ACCELEROMETER_LANDING).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     readings = reader.parquet(landing_dir)
@@ -63,6 +62,6 @@ def incremental_accelerometer_trusted(spark: SparkSession, root: str) -> DataFra
     trusted = publish(trusted_customers(read_table(spark, root, "customer_landing")), "lakehouse", "customer_trusted")
     source_key = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:16]
     output = job_dir(spark, "lakehouse", "accelerometer_trusted_stream", source_key)
-    return stream_trusted_readings(
-        spark, root, trusted, output, file_glob="accelerometer_landing.parquet", max_files_per_trigger=1
-    )
+    # a pattern may match one file or a folder of files; a plain path must be a folder
+    landing = table_path(root, "accelerometer_landing")
+    return stream_trusted_readings(spark, f"{landing[:-1]}[{landing[-1]}]", trusted, output)
