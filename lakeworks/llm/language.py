@@ -67,8 +67,12 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     chosen by a hash of doc_id, so its cost does not grow with the corpus.
     """
     labelled = labelled.filter("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(
+    ids = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("draw"))
+    # about twice as many as wanted are drawn first, so that a frequent language does not pile up in one task
+    drawn = ids.join(ids.groupBy("lang").agg(F.count("*").alias("texts")), "lang").filter(
+        F.col("draw") * F.col("texts").cast("double") <= 2.0 * texts_per_language * (1 << 40))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    chosen = drawn.withColumn("n", F.row_number().over(order)).filter(
         F.col("n") <= texts_per_language).select("doc_id").distinct()
     sample = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
 
