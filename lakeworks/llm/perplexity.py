@@ -160,6 +160,9 @@ def judge(docs: DataFrame) -> DataFrame:
     rows = spark.read.parquet(f"{folder}/measured").withColumn("lang", F.coalesce("lang", F.lit("")))
     bands = rows.filter("not base_failed").groupBy("lang").agg(
         F.percentile_approx("perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    # written first, so that the join is planned by their true size
+    bands.write.parquet(f"{folder}/bands")
+    bands = spark.read.parquet(f"{folder}/bands")
     own = F.col("n_characters") / (F.col("n_characters") + STEADY_CHARACTERS)
     steady = F.col("q")[1] + own * (F.col("perplexity") - F.col("q")[1])
     reach = BAND_WIDTH * (F.col("q")[2] - F.col("q")[0])
