@@ -69,7 +69,8 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     labelled = labelled.filter("lang is not null and text is not null")
     ids = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("draw"))
     # about twice as many as wanted are drawn first, so that a frequent language does not pile up in one task
-    drawn = ids.join(ids.groupBy("lang").agg(F.count("*").alias("texts")), "lang").filter(
+    # (one row per language, of which the driver holds a whole row of the model later on)
+    drawn = ids.join(F.broadcast(ids.groupBy("lang").agg(F.count("*").alias("texts"))), "lang").filter(
         F.col("draw") * F.col("texts").cast("double") <= 2.0 * texts_per_language * (1 << 40))
     order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = drawn.withColumn("n", F.row_number().over(order)).filter(
