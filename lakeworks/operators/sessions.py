@@ -124,3 +124,34 @@ def events_between_markers(
         F.count(F.lit(1)).alias("segments"),
         (F.sum("_n") / F.count(F.lit(1))).cast("double").alias("avg_events"),
     )
+
+
+def number_runs(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the 1-based number of each row's run of equal ``value`` within ``keys``, in ``order``."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    changed = ~F.col(value).eqNullSafe(F.lag(value).over(window)) | (F.row_number().over(window) == 1)
+    flagged = df.withColumn("_changed", changed.cast("int"))
+    return flagged.withColumn(name, F.sum("_changed").over(window).cast("int")).drop("_changed")
+
+
+def value_periods(df: DataFrame, user_col: str, ts_col: str, tie_break: list[str], value: str) -> DataFrame:
+    """Longest runs of consecutive events at one ``value`` per user.
+
+    Returns ``(user, period, value, first_ts, next_ts, events)``; ``next_ts`` is the
+    start of the user's next period.  Runs are found within each (user, bucket)
+    first, so that only one row per run, not per event, is ordered by user.
+    """
+    width = bucket_width(df, user_col, ts_col)
+    cut = df.withColumn("_bucket", F.floor(F.col(ts_col) / F.lit(width)))
+    parts = (
+        number_runs(cut, [user_col, "_bucket"], [ts_col, *tie_break, value], value, "_run")
+        .groupBy(user_col, "_bucket", "_run", value)
+        .agg(F.min(ts_col).alias("first_ts"), F.count(F.lit(1)).alias("events"))
+    )
+    periods = (
+        number_runs(parts, [user_col], ["_bucket", "_run"], value, "period")
+        .groupBy(user_col, "period", value)
+        .agg(F.min("first_ts").alias("first_ts"), F.sum("events").alias("events"))
+    )
+    following = F.lead("first_ts").over(Window.partitionBy(user_col).orderBy("period"))
+    return periods.select(user_col, "period", value, "first_ts", following.alias("next_ts"), "events")

@@ -23,10 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.time import epoch_ms_date
 from lakeworks.operators.dedupe import keep_one_per_key
 from lakeworks.operators.relational import row_counts
-from lakeworks.sources.sinks import publish, read_json_lines
-from lakeworks.sources.tables import CUSTOMER_LANDING, read_table
+from lakeworks.sources.landing import parse_records
+from lakeworks.sources.sinks import grow_table, new_table, publish, read_json_lines
+from lakeworks.sources.tables import CUSTOMER_LANDING, TABLE_SCHEMAS, read_table
 
 DATABASE = "lakehouse"
 CUSTOMER_COLUMNS = [
@@ -226,6 +228,98 @@ def reduced_sensor_rows(spark: SparkSession, root: str) -> DataFrame:
     return joined.agg(F.count(F.lit(1)).alias("reduced_rows"))
 
 
+def consent_changes(customers: DataFrame, readings: DataFrame) -> DataFrame:
+    """Emails whose first and latest registration disagree on consent, with the number of their readings.
+
+    Readings are counted per user before the join, so a user with very many of
+    them adds one row to it.
+    """
+    shown = ["registrationDate", "serialNumber", "shareWithResearchAsOfDate"]
+
+    def registration(suffix: str, ascending: bool) -> DataFrame:
+        picked = keep_one_per_key(customers.select(*CUSTOMER_COLUMNS), ["email"], ["registrationDate"], ascending=ascending)
+        return picked.select("email", consents().alias(f"_consents{suffix}"), *[F.col(c).alias(c + suffix) for c in shown])
+
+    both = registration("_first", True).join(registration("_latest", False), "email")
+    changed = both.where(F.col("_consents_first") != F.col("_consents_latest"))
+    per_user = readings.groupBy(F.col("user").alias("email")).agg(F.count(F.lit(1)).alias("readings"))
+    return changed.join(per_user, "email", "left").select(
+        "email", F.when(F.col("_consents_first"), "withdrawn").otherwise("given").alias("change"),
+        *[c + suffix for c in shown for suffix in ("_first", "_latest")],
+        F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
+    )
+
+
+def consent_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Privacy audit of customers who gave or withdrew research consent after their first registration."""
+    customers, readings = _landing(spark, root, 2)
+    return consent_changes(customers, readings)
+
+
+CONSENT_CHANGE_AUDIT_SQL = """
+WITH r AS (
+  SELECT *, coalesce(shareWithResearchAsOfDate, 0) <> 0 AS ok,
+    row_number() OVER (PARTITION BY email ORDER BY registrationDate NULLS LAST, customerName NULLS LAST,
+      phone NULLS LAST, birthDay NULLS LAST, serialNumber NULLS LAST, lastUpdateDate NULLS LAST,
+      shareWithResearchAsOfDate NULLS LAST, shareWithPublicAsOfDate NULLS LAST) AS up,
+    row_number() OVER (PARTITION BY email ORDER BY registrationDate DESC NULLS LAST, customerName NULLS LAST,
+      phone NULLS LAST, birthDay NULLS LAST, serialNumber NULLS LAST, lastUpdateDate NULLS LAST,
+      shareWithResearchAsOfDate NULLS LAST, shareWithPublicAsOfDate NULLS LAST) AS down
+  FROM customer_landing)
+SELECT a.email, CASE WHEN a.ok THEN 'withdrawn' ELSE 'given' END AS change,
+  a.registrationDate AS registrationDate_first, b.registrationDate AS registrationDate_latest,
+  a.serialNumber AS serialNumber_first, b.serialNumber AS serialNumber_latest,
+  a.shareWithResearchAsOfDate AS shareWithResearchAsOfDate_first,
+  b.shareWithResearchAsOfDate AS shareWithResearchAsOfDate_latest,
+  (SELECT count(*) FROM accelerometer_landing x WHERE x.user = a.email)::BIGINT AS readings
+FROM r a JOIN r b ON a.email = b.email AND a.up = 1 AND b.down = 1 WHERE a.ok <> b.ok
+"""
+
+# The raw feeds: landing table of each, and the fields that no record may lack.
+FEEDS = {
+    "customer": ("customer_landing", ["customerName", "email", "serialNumber"]),
+    "accelerometer": ("accelerometer_landing", ["user", "timeStamp"]),
+    "step_trainer": ("step_trainer_landing", ["sensorReadingTime", "serialNumber"]),
+}
+
+
+def lakehouse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw lines of all three feeds into typed landing tables; return the rejected lines.
+
+    Each feed's accepted records become ``lakehouse.<feed>_landing``; lines that
+    are no JSON object, hold a value of the wrong type or lack a needed field go
+    to ``lakehouse.landing_rejected`` unchanged, with the first reason that applies.
+    """
+    rejected = []
+    for feed, (table, needed) in FEEDS.items():
+        schema = TABLE_SCHEMAS[table]
+        # the lines are parsed once, into a table that both outcomes are taken from
+        parsed = publish(parse_records(read_table(spark, root, f"{table}_lines"), schema, needed), DATABASE, f"{table}_parsed")
+        publish(parsed.where(F.col("reason").isNull()).select(*schema.names), DATABASE, table)
+        bad = parsed.where(F.col("reason").isNotNull())
+        rejected.append(bad.select(F.lit(feed).alias("feed"), "file_name", "line", "reason"))
+    return publish(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), DATABASE, "landing_rejected")
+
+
+GROWTH_START_MS = 1_656_633_600_000  # 2022-07-01 UTC: the device also reports z from here on
+
+
+def growing_readings_table(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted readings in one catalogued table by day, grown by a second run that brings a new column.
+
+    The first run adds the readings before July 2022, without ``z``; the second
+    adds the later ones with ``z`` and new day partitions.  The first run's files
+    are left as they are and read as null in the new column.
+    """
+    customers, readings = _landing(spark, root, 2)
+    trusted = trusted_readings(readings, trusted_customers(customers)).withColumn("day", epoch_ms_date(F.col("timeStamp")))
+    early = F.col("timeStamp") < F.lit(GROWTH_START_MS)
+    first = trusted.where(early).drop("z")
+    new_table(spark, first.schema, DATABASE, "readings_by_day", ["day"])
+    grow_table(first, DATABASE, "readings_by_day")
+    return grow_table(trusted.where(~early), DATABASE, "readings_by_day").select(*READING_COLUMNS, "day")
+
+
 def step_trainer_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """(sensorReadingTime, serialNumber) pairs occurring on more than one landing row."""
     devices = read_table(spark, root, "step_trainer_landing")
@@ -299,3 +393,8 @@ WITH ranked AS (
 )
 SELECT count(*)::BIGINT AS reduced_rows FROM j
 """
+
+GROWING_READINGS_TABLE_SQL = _TRUSTED_CTE + """
+SELECT "user", "timeStamp", x, y, CASE WHEN "timeStamp" >= 1656633600000 THEN z END AS z,
+  CAST(make_timestamp("timeStamp" * 1000) AS DATE) AS day FROM acc_trusted
+"""

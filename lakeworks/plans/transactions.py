@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import collapse_ws, digits_only, strip_ws, title_case
 from lakeworks.operators.relational import row_counts
-from lakeworks.sources.sinks import write_csv
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.sinks import read_json_documents, write_csv
+from lakeworks.sources.tables import SHOP_TRANSACTIONS, read_table
 
 CUSTOMER_FIELDS = ["name", "email", "phone", "address"]
 
@@ -113,16 +113,38 @@ def clean_transaction_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def transactions_to_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the four tables as CSV folders (header, quoted where needed) and report row counts."""
-    docs = _documents(spark, root)
+    counts = row_counts(csv_tables(_documents(spark, root)), "table_name").collect()
+    return spark.createDataFrame([tuple(r) for r in counts], "table_name string, row_count bigint")
+
+
+def csv_tables(docs: DataFrame) -> dict[str, DataFrame]:
+    """Write the four flat tables of the documents as CSV; the frames returned read those files back, typed."""
     tables = {
         "transactions": headers(docs),
         "transaction_items": items(docs),
         "customers": clean_customers(customers(docs)),
         "products": products(docs),
     }
-    written = {name: write_csv(df, "shop", name) for name, df in tables.items()}
-    counts = row_counts(written, "table_name").collect()
-    return spark.createDataFrame([tuple(r) for r in counts], "table_name string, row_count bigint")
+    return {name: write_csv(df, "shop", name) for name, df in tables.items()}
+
+
+def sales_lines(spark: SparkSession, documents_dir: str) -> DataFrame:
+    """One sales line per purchased item, from files that each hold one JSON array of shop documents.
+
+    The documents are flattened into the four CSV tables first and joined from
+    there.  An item without customer or product keeps its row with nulls; customer
+    ids that differ only in outer white space share the name that sorts first.
+    """
+    tables = csv_tables(read_json_documents(spark, documents_dir, SHOP_TRANSACTIONS))
+    names = tables["customers"].groupBy(F.col("customer_id").alias("_id")).agg(F.min("name").alias("customer_name"))
+    sold = tables["transaction_items"].join(
+        tables["transactions"].select("transaction_id", "transaction_date", "customer_id"), "transaction_id", "left"
+    )
+    named = sold.join(names, strip_ws(F.col("customer_id")) == F.col("_id"), "left")
+    return named.join(tables["products"], "product_id", "left").select(
+        "transaction_id", "position", "transaction_date", "customer_id", "customer_name", "product_id", "vendor",
+        "product_category", "product_name", "quantity", "price", (F.col("quantity") * F.col("price")).alias("amount"),
+    )
 
 
 TRANSACTION_HEADERS_SQL = """
@@ -162,3 +184,14 @@ UNION ALL SELECT 'transaction_items', count(*) FROM ({_ELEMENTS}) e
 UNION ALL SELECT 'customers', count(DISTINCT customer.customer_id) FROM shop_transactions
 UNION ALL SELECT 'products', count(DISTINCT item.product_id) FROM ({_ELEMENTS}) e
 """
+SHOP_SALES_LINES_SQL = f"""
+WITH names AS (
+  SELECT regexp_replace(customer_id, '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g') AS id,
+    min(regexp_replace(name, '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g')) AS name
+  FROM ({TRANSACTION_CUSTOMERS_SQL}) c GROUP BY 1)
+SELECT i.transaction_id, i.position, h.transaction_date, h.customer_id, lower(n.name) AS customer_name, i.product_id,
+  p.vendor, p.product_category, p.product_name, i.quantity, i.price, i.quantity * i.price AS amount
+FROM ({TRANSACTION_ITEMS_SQL}) i JOIN ({TRANSACTION_HEADERS_SQL}) h USING (transaction_id)
+LEFT JOIN names n ON regexp_replace(h.customer_id, '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g') = n.id
+LEFT JOIN ({TRANSACTION_PRODUCTS_SQL}) p ON i.product_id = p.product_id
+"""

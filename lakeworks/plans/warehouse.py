@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from lakeworks.functions.keys import surrogate_key
 from lakeworks.functions.time import epoch_ms_date, epoch_ms_text, epoch_ms_to_timestamp
 from lakeworks.operators.quality import Check, constraint_violations, null_count, run_checks
-from lakeworks.operators.relational import row_counts
-from lakeworks.sources.sinks import conform, publish, publish_partition
-from lakeworks.sources.tables import read_table
+from lakeworks.operators.relational import register_sql_function, row_counts
+from lakeworks.operators.sessions import value_periods
+from lakeworks.sources.sinks import conform, publish, publish_partition, stage_json
+from lakeworks.sources.tables import PLAY_LOG, read_table
 
 DATABASE = "warehouse"
 WHOLE = "decimal(18,0)"
@@ -148,7 +149,7 @@ def create_tables(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
-def load_table(df: DataFrame, table: str, mode: str) -> DataFrame:
+def load_table(df: DataFrame, table: str, mode: str, database: str = DATABASE) -> DataFrame:
     """Load a warehouse table in mode ``append``, ``delete-load`` or ``truncate``.
 
     Rows are cast to the table's declared schema.  Both clearing modes replace
@@ -160,12 +161,12 @@ def load_table(df: DataFrame, table: str, mode: str) -> DataFrame:
     if table in TABLE_DDL:
         df = conform(df, declared_schema(table))
     spark = df.sparkSession
-    name = f"{DATABASE}.{table}"
+    name = f"{database}.{table}"
     if mode == "append" and spark.catalog.tableExists(name):
         df.write.insertInto(name, overwrite=False)
         spark.sql(f"REFRESH TABLE {name}")
         return spark.table(name)
-    return publish(df, DATABASE, table)
+    return publish(df, database, table)
 
 
 def _staged(spark: SparkSession, root: str):
@@ -323,6 +324,96 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in counts], "table_name string, row_count bigint")
 
 
+def warehouse_append_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per id after loading the users, songs and artists dimensions twice in append mode.
+
+    Append adds every row again, so a rerun doubles each id; the tables live in a
+    database of their own, apart from the warehouse that reports read.
+    """
+    database = "warehouse_append"
+    events, songs = _staged(spark, root)
+    loads = {"users": (users(events), "userid"), "songs": (songs_dim(songs), "songid"), "artists": (artists_dim(songs), "artistid")}
+    counts = []
+    for table, (rows, key) in loads.items():
+        publish(spark.createDataFrame([], declared_schema(table)), database, table)
+        for _ in range(2):
+            loaded = load_table(rows, table, "append", database)
+        counts.append(
+            loaded.groupBy(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("id"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per period that a user spent at one subscription level, with the plays in it."""
+    events, _ = _staged(spark, root)
+    known = events.where((F.col("page") == "NextSong") & F.col("userid").isNotNull())
+    periods = value_periods(
+        known.select("userid", "ts", "sessionid", "iteminsession", "level"), "userid", "ts", ["sessionid", "iteminsession"], "level"
+    )
+    return periods.select(
+        "userid", "period", "level", epoch_ms_to_timestamp(F.col("first_ts")).alias("valid_from"),
+        epoch_ms_to_timestamp(F.col("next_ts")).alias("valid_to"), F.col("events").alias("plays"),
+    )
+
+
+LISTENING_REPORT = f"""
+SELECT plays.artistid, plays.weekday, names.name, plays.plays, plays.listeners
+FROM (
+  SELECT fact.artistid, day.weekday, count(*) AS plays, count(DISTINCT fact.userid) AS listeners
+  FROM {DATABASE}.songplays AS fact JOIN {DATABASE}.time AS day ON fact.start_time = day.start_time
+  WHERE in_catalog(fact.artistid)
+  GROUP BY fact.artistid, day.weekday) AS plays
+LEFT JOIN (SELECT artistid, min(name) AS name FROM {DATABASE}.artists GROUP BY artistid) AS names
+  ON plays.artistid = names.artistid
+"""
+
+
+def warehouse_listening_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per artist and weekday, asked in SQL over the loaded warehouse tables.
+
+    The query calls ``in_catalog``, a scalar function registered for it: whether a
+    play was matched to a catalog artist.
+    """
+    events, songs = _staged(spark, root)
+    facts = load_table(songplays(events, songs), "songplays", "delete-load")
+    load_table(time_dim(facts), "time", "delete-load")
+    load_table(artists_dim(songs), "artists", "delete-load")
+    register_sql_function(spark, "in_catalog", "artist STRING", "BOOLEAN", "artist IS NOT NULL")
+    return spark.sql(LISTENING_REPORT)
+
+
+def backfill(spark: SparkSession, log_dir: str, songs: DataFrame) -> DataFrame:
+    """Load an event log kept as one folder of JSON lines per date (``ds=yyyy-MM-dd``), date by date.
+
+    Each run replaces the staging table with its own date's events and appends
+    their plays to the fact table, which starts empty.  Returns per date the staged
+    events, the plays appended and the fact table's size after it.  Only the list of
+    dates and two counts a date reach the driver.
+    """
+    database = "warehouse_backfill"
+    catalog = publish(songs, database, "staging_songs")
+    publish(spark.createDataFrame([], declared_schema("songplays")), database, "songplays")
+    paths = [f"$.{name}" for name in PLAY_LOG.names]
+    days = [r.ds for r in spark.read.text(log_dir).select(F.col("ds").cast("date").alias("ds")).distinct().orderBy("ds").collect()]
+    staged = []
+    for day in days:
+        log = stage_json(spark, f"{log_dir}/ds={day}", PLAY_LOG, paths)
+        events = load_table(stage_events(log), "staging_events", "truncate", database)
+        facts = load_table(songplays(events, catalog), "songplays", "append", database)
+        staged.append((day, events.count()))
+    if not staged:
+        return spark.createDataFrame([], "ds date, staged_events bigint, songplays bigint, fact_rows bigint")
+    # a play carries its own date, so one pass over the finished table tells what each run appended
+    appended = dict(facts.groupBy(epoch_ms_date(F.unix_seconds("start_time") * 1000)).count().collect())
+    report, total = [], 0
+    for day, events_of_day in staged:
+        total += appended.get(day, 0)
+        report.append((day, events_of_day, appended.get(day, 0), total))
+    return spark.createDataFrame(report, "ds date, staged_events bigint, songplays bigint, fact_rows bigint")
+
+
 _STAGING_EVENTS_SELECT = """
 SELECT artist, auth, firstName AS firstname, gender, itemInSession::BIGINT AS iteminsession,
   lastName AS lastname, CAST(round(length) AS DECIMAL(18,0)) AS length, level, location, method, page,
@@ -424,3 +515,31 @@ p AS (SELECT se.song, se.artist, se.length, EXISTS (SELECT 1 FROM keys k WHERE k
 SELECT count(*)::BIGINT AS plays, count(*) FILTER (WHERE m)::BIGINT AS matched,
   count(*) FILTER (WHERE NOT m)::BIGINT AS unmatched, (count(*) FILTER (WHERE m))::DOUBLE / count(*) AS match_rate FROM p
 """
+
+WAREHOUSE_APPEND_RERUN_SQL = f"""
+SELECT 'users' AS table_name, userid::VARCHAR AS id, 2 * count(*) AS rows FROM ({USERS_DIMENSION_SQL}) u GROUP BY userid
+UNION ALL SELECT 'songs', songid, 2 * count(*) FROM ({SONGS_DIMENSION_SQL}) s GROUP BY songid
+UNION ALL SELECT 'artists', artistid, 2 * count(*) FROM ({ARTISTS_DIMENSION_SQL}) a GROUP BY artistid
+"""
+USER_LEVEL_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT userid, level, ts, row_number() OVER (PARTITION BY userid ORDER BY ts, sessionid, iteminsession, level) AS n
+  FROM ({_STAGING_EVENTS_SELECT}) s WHERE page = 'NextSong' AND userid IS NOT NULL),
+i AS (SELECT *, n - row_number() OVER (PARTITION BY userid, level ORDER BY n) AS island FROM e),
+p AS (SELECT userid, level, min(n) AS n, min(ts) AS ts, count(*) AS plays FROM i GROUP BY userid, level, island)
+SELECT userid, (row_number() OVER w)::INTEGER AS period, level, make_timestamp(ts // 1000 * 1000000) AS valid_from,
+  make_timestamp(lead(ts) OVER w // 1000 * 1000000) AS valid_to, plays
+FROM p WINDOW w AS (PARTITION BY userid ORDER BY n)
+"""
+WAREHOUSE_LISTENING_REPORT_SQL = f"""
+SELECT artistid, dayofweek(start_time)::VARCHAR AS weekday,
+  (SELECT min(name) FROM ({ARTISTS_DIMENSION_SQL}) a WHERE a.artistid = f.artistid) AS name,
+  count(*) AS plays, count(DISTINCT userid) AS listeners
+FROM ({SONGPLAYS_FACT_SQL}) f WHERE artistid IS NOT NULL GROUP BY artistid, dayofweek(start_time)
+"""
+WAREHOUSE_BACKFILL_SQL = f"""
+WITH e AS (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS ds, count(*) AS n FROM play_log GROUP BY 1),
+f AS (SELECT CAST(start_time AS DATE) AS ds, count(*) AS n FROM ({SONGPLAYS_FACT_SQL}) s GROUP BY 1)
+SELECT ds, e.n AS staged_events, coalesce(f.n, 0) AS songplays,
+  (sum(coalesce(f.n, 0)) OVER (ORDER BY ds))::BIGINT AS fact_rows FROM e LEFT JOIN f USING (ds)
+"""

@@ -118,6 +118,38 @@ def publish_partition(df: DataFrame, database: str, table: str, partition_col: s
     return spark.table(name)
 
 
+def new_table(spark: SparkSession, schema, database: str, table: str, partition_by: list[str]) -> None:
+    """Start ``database.table`` anew: an empty table over a fresh folder, partitioned by ``partition_by``.
+
+    Only the catalog entry is replaced; files of an earlier version stay where they are.
+    """
+    _ensure_database(spark, database)
+    name = f"{_quote(database)}.{_quote(table)}"
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(map(_quote, partition_by))}) "
+        f"LOCATION '{job_dir(spark, database, table)}/run-{run_id()}'"
+    )
+
+
+def grow_table(df: DataFrame, database: str, table: str) -> DataFrame:
+    """Append ``df`` to a catalogued table, first declaring the columns that the table lacks.
+
+    Rows written before a column was added read as null in it; their files are not rewritten.
+    """
+    spark = df.sparkSession
+    name = f"{_quote(database)}.{_quote(table)}"
+    known = set(spark.table(name).columns)
+    added = [f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    target = spark.table(name)
+    conform(df, target.schema).write.insertInto(f"{database}.{table}", overwrite=False)
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
+
+
 def write_csv(df: DataFrame, database: str, table: str) -> DataFrame:
     """Publish ``df`` as CSV with a header; fields with commas, quotes or newlines are quoted.
 

@@ -24,6 +24,8 @@ CUSTOMER_LANDING = _schema(
 )
 ACCELEROMETER_LANDING = _schema(("user", _S), ("timeStamp", _L), ("x", _F), ("y", _F), ("z", _F))
 STEP_TRAINER_LANDING = _schema(("sensorReadingTime", _L), ("serialNumber", _S), ("distanceFromObject", _I))
+# Raw text of the landing feeds: one record per line, with the file that it came in.
+LANDING_LINES = _schema(("file_name", _S), ("line", _S))
 
 PLAY_LOG = _schema(
     ("ts", _L), ("userId", _S), ("sessionId", _L), ("artist", _S), ("auth", _S), ("firstName", _S),
@@ -97,6 +99,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "customer_landing": CUSTOMER_LANDING,
     "accelerometer_landing": ACCELEROMETER_LANDING,
     "step_trainer_landing": STEP_TRAINER_LANDING,
+    "customer_landing_lines": LANDING_LINES,
+    "accelerometer_landing_lines": LANDING_LINES,
+    "step_trainer_landing_lines": LANDING_LINES,
     "play_log": PLAY_LOG,
     "song_catalog": SONG_CATALOG,
     "shop_transactions": SHOP_TRANSACTIONS,

@@ -15,11 +15,43 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeworks.plans.lakehouse import READING_COLUMNS, trusted_customers
+from lakeworks.plans.lakehouse import FEEDS, READING_COLUMNS, trusted_customers
 from lakeworks.session import job_dir
+from lakeworks.sources.landing import parse_records
 from lakeworks.sources.sinks import publish
-from lakeworks.sources.tables import ACCELEROMETER_LANDING, read_table, table_path
+from lakeworks.sources.tables import ACCELEROMETER_LANDING, LANDING_LINES, read_table, table_path
+
+
+def _new_files(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing_dir)
+
+
+def _append_all(stream: DataFrame, output_dir: str, partition_by: list[str] = ()) -> None:
+    """Run the stream until all present files are processed; the sink's log makes each batch count once."""
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .outputMode("append")
+        .partitionBy(*partition_by)
+        .trigger(availableNow=True)
+        .start(f"{output_dir}/data")
+    )
+    query.awaitTermination()
+
+
+def _matching(path: str) -> str:
+    """A pattern for exactly ``path``: it may match one file or a folder, where a plain path must be a folder."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _progress_dir(spark: SparkSession, root: str, job: str) -> str:
+    """Where ``job`` keeps its output and progress for the landing location ``root``."""
+    return job_dir(spark, "lakehouse", job, hashlib.md5(root.rstrip("/").encode()).hexdigest()[:16])
 
 
 def stream_trusted_readings(
@@ -36,20 +68,10 @@ def stream_trusted_readings(
     ``output_dir`` holds the data (``data``) and the stream's checkpoint
     (``checkpoint``); keep it for the next run so progress carries over.
     """
-    reader = spark.readStream.schema(ACCELEROMETER_LANDING).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    readings = reader.parquet(landing_dir)
+    readings = _new_files(spark, landing_dir, ACCELEROMETER_LANDING, max_files_per_trigger)
     emails = trusted.select(F.col("email").alias("user"))
     filtered = readings.join(emails, on="user", how="left_semi").select(*READING_COLUMNS)
-    query = (
-        filtered.writeStream.format("parquet")
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{output_dir}/data")
-    )
-    query.awaitTermination()
+    _append_all(filtered, output_dir)
     return spark.read.schema(ACCELEROMETER_LANDING).parquet(f"{output_dir}/data")
 
 
@@ -60,8 +82,31 @@ def incremental_accelerometer_trusted(spark: SparkSession, root: str) -> DataFra
     source keeps its own progress and reruns continue where they stopped.
     """
     trusted = publish(trusted_customers(read_table(spark, root, "customer_landing")), "lakehouse", "customer_trusted")
-    source_key = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:16]
-    output = job_dir(spark, "lakehouse", "accelerometer_trusted_stream", source_key)
-    # a pattern may match one file or a folder of files; a plain path must be a folder
-    landing = table_path(root, "accelerometer_landing")
-    return stream_trusted_readings(spark, f"{landing[:-1]}[{landing[-1]}]", trusted, output)
+    output = _progress_dir(spark, root, "accelerometer_trusted_stream")
+    return stream_trusted_readings(spark, _matching(table_path(root, "accelerometer_landing")), trusted, output)
+
+
+def ingest_reading_lines(
+    spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse every landing file of raw reading lines not yet processed; return all ``(readings, rejected)``.
+
+    Good and rejected lines of a batch are committed together, in folders of
+    their own, so a restart neither loses nor repeats either kind.
+    """
+    lines = _new_files(spark, landing_dir, LANDING_LINES, max_files_per_trigger)
+    parsed = parse_records(lines, ACCELEROMETER_LANDING, FEEDS["accelerometer"][1])
+    _append_all(parsed.withColumn("rejected", F.col("reason").isNotNull()), output_dir, ["rejected"])
+    schema = T.StructType([*parsed.schema.fields, T.StructField("rejected", T.BooleanType())])
+    loaded = spark.read.schema(schema).parquet(f"{output_dir}/data")
+    return (
+        loaded.where(~F.col("rejected")).select(*READING_COLUMNS, "file_name"),
+        loaded.where(F.col("rejected")).select("file_name", "line", "reason"),
+    )
+
+
+def accelerometer_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw accelerometer lines of ``root`` into the typed landing zone, each file exactly once."""
+    landing = _matching(table_path(root, "accelerometer_landing_lines"))
+    readings, _ = ingest_reading_lines(spark, landing, _progress_dir(spark, root, "accelerometer_landing_stream"))
+    return readings
