@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.sources.sinks import written
+
 
 def build_baskets(lines: DataFrame, basket: str, item: str, quantity: str) -> DataFrame:
     """One row per basket id: the sorted distinct items whose summed quantity is above 0.
@@ -40,7 +42,8 @@ def frequent_itemsets(baskets: DataFrame, min_support_pct: int, items: str = "it
     min_count = (min_support_pct * n + 99) // 100
     fraction = max(min_count - 0.5, 0.5) / n
     model = FPGrowth(itemsCol=items, minSupport=fraction, minConfidence=1.0).fit(baskets.select(items))
-    found = model.freqItemsets.where(F.col("freq") * 100 >= F.lit(min_support_pct * n))
+    # mining is repeated for every use of the model's own frame; rules use the itemsets three times
+    found = written(model.freqItemsets, "frequent_itemsets").where(F.col("freq") * 100 >= F.lit(min_support_pct * n))
     return (
         found.select(
             F.sort_array("items").alias("items"),

@@ -16,23 +16,21 @@ def ordinal_encode(col: Column, mapping: dict[str, int]) -> Column:
     return F.try_element_at(literal, col)
 
 
-def levels(df: DataFrame, column: str, max_levels: int = 1_000) -> list:
-    """Sorted distinct non-null values of ``column``; more than ``max_levels`` is an error."""
-    found = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_levels + 1).collect()]
-    if len(found) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; refusing to one-hot encode it")
-    return sorted(found)
+def levels(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of ``column``."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
-def one_hot(df: DataFrame, columns: list[str], drop_first: bool = False, max_levels: int = 1_000) -> DataFrame:
+def one_hot(df: DataFrame, columns: list[str], drop_first: bool = False) -> DataFrame:
     """Replace each column by ``<col>_<value>`` indicators in sorted level order.
 
     A null value gives all indicators false.  With ``drop_first`` the first
-    sorted level is the reference level and gets no column.
+    sorted level is the reference level and gets no column.  Every level becomes
+    a column, so the levels read here are the result's column names.
     """
     out = df
     for c in columns:
-        values = levels(df, c, max_levels)
+        values = levels(df, c)
         if drop_first:
             values = values[1:]
         out = out.withColumns({f"{c}_{v}": F.coalesce(F.col(c) == F.lit(v), F.lit(False)) for v in values}).drop(c)

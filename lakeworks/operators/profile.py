@@ -82,8 +82,8 @@ def distinct_values(df: DataFrame, names: list[str] | None = None) -> DataFrame:
 def describe_numeric(df: DataFrame, names: list[str] | None = None, approximate: bool = False) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
-    Moments come from one aggregation.  Quartiles are exact, found by
-    histogram refinement over all columns at once (bounded memory per task);
+    Moments come from one aggregation.  Quartiles are exact, found
+    for all columns at once in parts of bounded size;
     ``approximate=True`` uses mergeable sketches instead.
     """
     names = names or columns_of_type(df, *NUMERIC_TYPES)
@@ -151,9 +151,8 @@ def negative_values(df: DataFrame, names: list[str]) -> DataFrame:
 def grouped_stats(df: DataFrame, key: str, measures: list[str], stats=("mean", "median", "min", "max")) -> DataFrame:
     """Per key: ``<measure>_<stat>`` for every measure; NaN and null are skipped, null keys dropped.
 
-    Means and extremes are one aggregation; medians are exact, ranked per key
-    on the cluster (a key holding most rows goes through histogram refinement
-    instead of one task's buffer) and joined back by key.
+    Means and extremes are one aggregation; medians are exact, found in
+    parts so that no key's values meet in one task, and joined back by key.
     """
     makers = {"mean": F.avg, "min": F.min, "max": F.max}
     keyed = df.where(F.col(key).isNotNull())

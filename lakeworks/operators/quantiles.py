@@ -1,166 +1,76 @@
-"""Exact quantiles without buffering a large group's values in one task.
+"""Exact quantiles without holding a large group's values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not scale when one group holds a large share
-of the rows.  Here quantiles are found by histogram refinement: one pass
-counts values per (group, bucket) over each group's value range (a bounded
-number of buckets), the buckets holding the wanted ranks are located from
-cumulative counts on that small table, and the next pass narrows to those
-buckets.  Once a target bucket holds few enough values they are collected
-and the exact order statistic is read off.  Groups small enough to sort in
-one task skip all that and are ranked by a window per group on the cluster.
+of the rows.  Here repeated values are counted first, each group's value range
+is cut into parts of about equal size, and only the parts that hold a wanted
+rank are ordered, each on its own.  The cuts come from a sketch, but any cuts
+give the exact answer: they only decide how evenly the work is spread.
 Interpolation follows the usual definition: position (n - 1) * p between the
 neighbouring order statistics.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
-COLLECT_LIMIT = 200_000
-SMALL_GROUP_ROWS = 1_000_000
-
+PARTS = 256
 
-def _rank_values(long_df: DataFrame, groups: list[str], targets: dict, ranges: dict, buckets: int, collect_limit: int) -> dict:
-    """Values at 0-based ranks: ``targets`` maps group tuple -> {rank: None}; returns group -> {rank: value}.
 
-    ``ranges`` gives each group's (min, max), the first window of its ranks.
-
-    Each entry carries ``(lo, hi, below)``: the closed value window known to
-    hold the rank and how many values lie below it.  A refined window is the
-    actual [min, max] of the chosen bucket, so bucket rounding can never move
-    a value across a window edge.
-    """
-    spark = long_df.sparkSession
-    found: dict = defaultdict(dict)
-    # window per (group, rank): start with the group's full range
-    windows = {}
-    for g, (lo, hi) in ranges.items():
-        for rank in targets.get(g, {}):
-            windows[(g, rank)] = (float(lo), float(hi), 0)
-    for _ in range(64):
-        if not windows:
-            break
-        # distinct windows (several ranks of a group often share one)
-        keys = sorted({(g, lo, hi) for (g, _), (lo, hi, _) in windows.items()}, key=repr)
-        index = {k: i for i, k in enumerate(keys)}
-        rows = [(*g, i, lo, hi) for i, (g, lo, hi) in enumerate(keys)]
-        win_schema = ", ".join([f"`{c}` {long_df.schema[c].dataType.simpleString()}" for c in groups] + ["_w int", "_lo double", "_hi double"])
-        win_df = spark.createDataFrame(rows, win_schema)
-        # a few windows per group: broadcast only while that table is small
-        side = F.broadcast(win_df) if len(rows) <= 100_000 else win_df
-        inside = long_df.join(side, groups).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-        bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
-        hist = inside.groupBy("_w", bucket.cast("int").alias("_b")).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
-        ).collect()
-        per_window = defaultdict(list)
-        for h in hist:
-            per_window[h._w].append((h._b, h._n, h._min, h._max))
-        collect_plan = {}
-        next_windows = {}
-        for (g, rank), (lo, hi, below) in windows.items():
-            w = index[(g, lo, hi)]
-            running = below
-            for b, n, vmin, vmax in sorted(per_window[w]):
-                if running + n > rank:
-                    if vmin == vmax:
-                        found[g][rank] = float(vmin)
-                    elif n <= collect_limit:
-                        collect_plan[(g, rank)] = (w, b, running)
-                    else:
-                        next_windows[(g, rank)] = (float(vmin), float(vmax), running)
-                    break
-                running += n
-        if collect_plan:
-            wanted = sorted({(w, b) for w, b, _ in collect_plan.values()})
-            pick = spark.createDataFrame(wanted, "_w int, _b int")
-            values = inside.withColumn("_b", bucket.cast("int")).join(F.broadcast(pick), ["_w", "_b"]).select("_w", "_b", "_v").collect()
-            by_bucket = defaultdict(list)
-            for v in values:
-                by_bucket[(v._w, v._b)].append(v._v)
-            for (g, rank), (w, b, running) in collect_plan.items():
-                ordered = sorted(by_bucket[(w, b)])
-                found[g][rank] = float(ordered[rank - running])
-        windows = next_windows
-    return found
+def _part_of(value: Column, cuts: Column, parts: int) -> Column:
+    """How many of the ``parts - 1`` sorted cuts lie below ``value``, by halving (``parts`` is a power of two)."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(parts.bit_length() - 1))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.element_at(cuts, at + step) < value, at + step).otherwise(at))
 
 
 def exact_quantiles_frame(
-    long_df: DataFrame,
-    groups: list[str],
-    value: str,
-    probs: list[float],
-    names: list[str] | None = None,
-    small_group_rows: int = SMALL_GROUP_ROWS,
-    buckets: int = BUCKETS,
-    collect_limit: int = COLLECT_LIMIT,
+    long_df: DataFrame, groups: list[str], value: str, probs: list[float], names: list[str] | None = None, parts: int = PARTS
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group, as a DataFrame ``(*groups, *names)``.
 
-    Groups of at most ``small_group_rows`` values are ranked by a window
-    within each group, so every window task holds one bounded group and
-    nothing reaches the driver.  Larger groups -- at most total rows divided
-    by ``small_group_rows`` of them -- go through histogram refinement, which
-    never buffers a group in one task.  Null and NaN values are skipped; a
-    group without values is absent.
+    Null and NaN values are skipped, infinite ones count; a group without
+    values, or with a null key, is absent.
     """
-    from pyspark.sql import Window
-
     names = names or [f"q{i}" for i in range(len(probs))]
     clean = long_df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, F.col(value).cast("double").alias("_v"))
-    sizes = clean.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    counts = clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    shares = [i / parts for i in range(1, parts)]
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.percentile_approx("_v", shares, 10 * parts).alias("_cuts"))
+    placed = counts.join(sizes, groups).withColumn("_part", _part_of(F.col("_v"), F.col("_cuts"), parts)).drop("_cuts")
+
+    # rows before each part: a window over at most `parts` rows a group
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*groups, "_part").agg(F.sum("_c").alias("_t"), F.first("_n").alias("_m"))
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
+
+    def neighbours(n: Column, p: float) -> tuple[Column, Column, Column]:
+        position = (n - 1) * F.lit(float(p))
+        return F.floor(position), F.ceil(position), position - F.floor(position)
+
+    ranks = F.array(*[rank for p in probs for rank in neighbours(F.col("_m"), p)[:2]])
+    wanted = F.exists(ranks, lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_t")))
+    chosen = placed.join(totals.where(wanted).select(*groups, "_part", "_before"), [*groups, "_part"])
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*groups, "_part").orderBy("_v"))
+    ordered = chosen.withColumn("_upto", upto)
 
-    # small groups: rank inside each group, keep the neighbouring order statistics, interpolate
-    small = clean.join(sizes.where(F.col("_n") <= small_group_rows).select(*groups, "_n"), groups)
-    ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(*groups).orderBy("_v")) - 1)
     picks = []
     for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [
-            F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_a{i}"),
-            F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_b{i}"),
-            F.max(pos - lo).alias(f"_f{i}"),
-        ]
-    small_out = ranked.groupBy(*groups).agg(*picks).select(
-        *groups, *[(F.col(f"_a{i}") + (F.col(f"_b{i}") - F.col(f"_a{i}")) * F.col(f"_f{i}")).alias(names[i]) for i in range(len(probs))]
-    )
-
-    # large groups: few by construction; refine their histograms
-    large = sizes.where(F.col("_n") > small_group_rows).collect()
-    if not large:
-        return small_out
-    counts = {tuple(r[c] for c in groups): r["_n"] for r in large}
-    ranges = {tuple(r[c] for c in groups): (r["_lo"], r["_hi"]) for r in large}
-    targets = {g: {k: None for p in probs for k in (math.floor((n - 1) * p), math.ceil((n - 1) * p))} for g, n in counts.items()}
-    found = _rank_values(clean, groups, targets, ranges, buckets, collect_limit)
-    rows = []
-    for g, n in counts.items():
-        qs = []
-        for p in probs:
-            pos = (n - 1) * p
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = found[g][lo], found[g][hi]
-            qs.append(a + (b - a) * (pos - lo))
-        rows.append((*g, *qs))
-    schema = ", ".join([f"`{c}` {long_df.schema[c].dataType.simpleString()}" for c in groups] + [f"`{n}` double" for n in names])
-    return small_out.unionByName(long_df.sparkSession.createDataFrame(rows, schema))
-
-
-def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: list[float],
-                    buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT,
-                    small_group_rows: int = 0) -> dict:
-    """Exact interpolated quantiles per group for a small number of groups: {group tuple: [q for p in probs]}.
-
-    For many groups use :func:`exact_quantiles_frame`, which keeps the result
-    on the cluster.  By default every group goes through histogram refinement.
-    """
-    frame = exact_quantiles_frame(long_df, groups, value, probs, None, small_group_rows, buckets, collect_limit)
+        low, high, share = neighbours(F.col("_n"), p)
+        for name, rank in (("_a", low), ("_b", high)):
+            holds = (rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c"))
+            picks.append(F.max(F.when(holds, F.col("_v"))).alias(f"{name}{i}"))
+        picks.append(F.max(share).alias(f"_f{i}"))
+    found = ordered.groupBy(*groups).agg(*picks)
+    between = [
+        F.when(F.col(f"_a{i}") == F.col(f"_b{i}"), F.col(f"_a{i}"))
+        .otherwise(F.col(f"_a{i}") + (F.col(f"_b{i}") - F.col(f"_a{i}")) * F.col(f"_f{i}"))
+        for i in range(len(probs))
+    ]
+    return found.select(*groups, *[q.alias(name) for q, name in zip(between, names)])
+
+
+def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: list[float], parts: int = PARTS) -> dict:
+    """The same for a small number of groups, collected: {group tuple: [q for p in probs]}."""
+    frame = exact_quantiles_frame(long_df, groups, value, probs, None, parts)
     return {tuple(r[c] for c in groups): [r[f"q{i}"] for i in range(len(probs))] for r in frame.collect()}

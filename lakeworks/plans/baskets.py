@@ -7,17 +7,17 @@ purchases).  Frequent itemsets use a 9% support floor; rules keep lift >= 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import strip_ws
 from lakeworks.operators import baskets as mining
 from lakeworks.operators.features import one_hot, ordinal_encode
+from lakeworks.operators.relational import number_sorted
 from lakeworks.sources.sinks import publish, write_csv
 from lakeworks.sources.tables import read_table
 
 MIN_SUPPORT_PCT = 9
-MAX_LOOKUP_LABELS = 1_000_000
 # Ordinal codes of order priority and of the satisfaction survey answer.
 PRIORITY_CODES = {"Low": 0, "Medium": 1, "High": 2}
 SATISFACTION_CODES = {
@@ -74,11 +74,7 @@ def region_dimension(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "order_lines")
     region = strip_ws(F.col("Region"))
     labels = lines.select(region.alias("region")).where(F.col("region").isNotNull()).distinct()
-    # The numbering window runs over the distinct labels only; refuse label sets too big for a lookup.
-    if labels.limit(MAX_LOOKUP_LABELS + 1).count() > MAX_LOOKUP_LABELS:
-        raise ValueError(f"more than {MAX_LOOKUP_LABELS} distinct regions; not a lookup table")
-    lookup = labels.select(F.row_number().over(Window.orderBy("region")).cast("int").alias("region_id"), "region")
-    lookup = publish(lookup, "store", "region")
+    lookup = publish(number_sorted(labels, "region", "region_id"), "store", "region")
     rewritten = lines.withColumn("region", region).join(lookup, "region", "left")
     publish(rewritten.select(*[F.col("region_id") if c == "Region" else F.col(c) for c in lines.columns]), "store", "order_lines_by_region")
     return lookup

@@ -118,6 +118,14 @@ def publish_partition(df: DataFrame, database: str, table: str, partition_col: s
     return spark.table(name)
 
 
+def written(df: DataFrame, step: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back, so that it is computed once."""
+    spark = df.sparkSession
+    path = f"{job_dir(spark, 'steps', step)}/run-{run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_table(spark: SparkSession, schema, database: str, table: str, partition_by: list[str]) -> None:
     """Start ``database.table`` anew: an empty table over a fresh folder, partitioned by ``partition_by``.
 

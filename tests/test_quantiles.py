@@ -23,8 +23,8 @@ def test_refinement_matches_sorting(spark):
     rows += [("c", float("nan")), ("c", None), ("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    # tiny buckets and collect limit force several refinement rounds
-    got = exact_quantiles(df, ["g"], "v", probs, buckets=4, collect_limit=3)
+    # few parts, so that each holds many values and some hold several wanted ranks
+    got = exact_quantiles(df, ["g"], "v", probs, parts=4)
     assert set(got) == {("a",), ("b",), ("c",)}
     for g in ("a", "b", "c"):
         values = [v for k, v in rows if k == g and v is not None and v == v]
@@ -46,8 +46,14 @@ def test_frame_small_and_large_groups_agree(spark):
     rows = [("big", float(x)) for x in rng.normal(size=3000)] + [("small", float(x)) for x in rng.normal(size=7)] + [("one", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.9]
-    # threshold 10: 'big' is refined, the others are ranked by a window
-    got = {r.g: [r.q0, r.q1, r.q2] for r in exact_quantiles_frame(df, ["g"], "v", probs, small_group_rows=10, buckets=8, collect_limit=50).collect()}
+    got = {r.g: [r.q0, r.q1, r.q2] for r in exact_quantiles_frame(df, ["g"], "v", probs, parts=8).collect()}
     for g in ("big", "small", "one"):
         values = [v for k, v in rows if k == g]
         assert np.allclose(got[g], np.quantile(values, probs), rtol=1e-12)
+
+
+def test_infinite_and_repeated_values(spark):
+    inf = float("inf")
+    values = [-inf, -inf, 0.0, 1.0, 1.0, 1.0, inf, inf, inf]
+    df = spark.createDataFrame([(0, v) for v in values], "g int, v double")
+    assert exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 1.0])[(0,)] == [-inf, 0.0, 1.0, inf]
