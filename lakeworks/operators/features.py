@@ -45,7 +45,7 @@ def standardize(df: DataFrame, columns: list[str], keep: list[str] = ()) -> Data
     """
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+        aggs += [F.avg(c).alias(f"m{i}"), F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"s{i}")]
     moments = df.agg(*aggs).collect()[0]
     exprs = []
     for i, c in enumerate(columns):

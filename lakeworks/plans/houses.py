@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators import logistic, regression
 from lakeworks.operators.clustering import cluster_assignments, elbow
 from lakeworks.operators.features import split_column
-from lakeworks.operators.moments import moments
+from lakeworks.operators.moments import Moments, moments
 from lakeworks.operators.pca import principal_components
 from lakeworks.sources.tables import read_table
 
@@ -63,10 +63,13 @@ def _price_rows(spark: SparkSession, root: str, features=MODEL_FEATURES) -> Data
     return _split(_complete(_houses(spark, root), ["Price", *features]), PRICE_SPLIT)
 
 
+def _price_moments(rows: DataFrame) -> Moments:
+    return moments(rows.where(F.col("split") == "train"), ["Price", *MODEL_FEATURES])
+
+
 def _price_fit(spark: SparkSession, root: str):
     rows = _price_rows(spark, root)
-    train = rows.where(F.col("split") == "train")
-    return rows, train, regression.fit_ols(moments(train, ["Price", *MODEL_FEATURES]), "Price", MODEL_FEATURES)
+    return rows, rows.where(F.col("split") == "train"), regression.fit_ols(_price_moments(rows), "Price", MODEL_FEATURES)
 
 
 def house_train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -140,15 +143,13 @@ _STEPS = "step int, action string, variable string, aic double, variables string
 
 def price_backward_elimination(spark: SparkSession, root: str) -> DataFrame:
     """Backward elimination of price features by the selection AIC; one row per accepted step."""
-    _, train, _ = _price_fit(spark, root)
-    m = moments(train, ["Price", *MODEL_FEATURES])
+    m = _price_moments(_price_rows(spark, root))
     return spark.createDataFrame(regression.backward_elimination(m, "Price", MODEL_FEATURES), _STEPS)
 
 
 def price_stepwise_selection(spark: SparkSession, root: str) -> DataFrame:
     """Stepwise (add or drop) selection of price features from the intercept-only model by the selection AIC."""
-    _, train, _ = _price_fit(spark, root)
-    m = moments(train, ["Price", *MODEL_FEATURES])
+    m = _price_moments(_price_rows(spark, root))
     return spark.createDataFrame(regression.stepwise_selection(m, "Price", MODEL_FEATURES), _STEPS)
 
 

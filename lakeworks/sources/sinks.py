@@ -193,19 +193,21 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> tuple[DataFrame,
     """JSON-lines files under ``path`` (nested folders included) with a declared schema.
 
     Returns ``(records, malformed)``: records that parsed, and the raw text of
-    those that did not, set aside instead of failing the job.
+    those that did not, set aside instead of failing the job.  The parsed lines are
+    written to the shared folder once, so both come from one pass over the files.
     """
     from pyspark.sql import functions as F, types as T
 
     corrupt = "_corrupt_record"
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType(), True)])
-    raw = (
+    raw = written(
         spark.read.schema(full)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
         .option("recursiveFileLookup", "true")
-        .json(path)
-    ).cache()
+        .json(path),
+        "json_lines",
+    )
     good = raw.where(F.col(corrupt).isNull()).drop(corrupt)
     bad = raw.where(F.col(corrupt).isNotNull()).select(corrupt)
     return good, bad

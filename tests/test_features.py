@@ -19,9 +19,9 @@ def test_ordinal_encoding_leaves_unmapped_null(spark):
 
 
 def test_standardize_population_sd_and_constant_column(spark):
-    df = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, 5.0)], "id int, x double, c double")
+    df = spark.createDataFrame([(k, 2.0 * (k % 2), 0.1) for k in range(10)], "id int, x double, c double")
     rows = {r.id: (r.x, r.c) for r in standardize(df, ["x", "c"], keep=["id"]).collect()}
-    assert rows == {1: (-1.0, 0.0), 2: (1.0, 0.0)}
+    assert rows == {k: (2.0 * (k % 2) - 1, 0.0) for k in range(10)}
 
 
 def test_split_depends_only_on_key(spark):
