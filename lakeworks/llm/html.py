@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from lakeworks.sources.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=>"'][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?|["'=]""")
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,6 +34,19 @@ IMPLIED = {
 IMPLIED["tbody"] = IMPLIED["tfoot"] = IMPLIED["thead"]
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element is hidden by an attribute named hidden or by its own style."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden":
+            return True
+        if name == "style":
+            style = {k.lower(): v.lower() for k, v in _DECLARATION.findall(unescape("".join(values)))}
+            if style.get("display") == "none" or style.get("visibility") == "hidden":
+                return True
+    return False
+
+
 class _Text:
     """Text under way: white space is collapsed and breaks are kept until more text follows."""
 
@@ -155,7 +169,7 @@ def render(html: str) -> str:
         if tag in ("td", "th") and not hidden and tables and not tables[-1][1]:
             tables[-1][1].append([])
         path.append(tag)
-        if tag in UNSEEN or _HIDDEN.search(found[3]):
+        if tag in UNSEEN or _hides(found[3]):
             hidden.append(len(path) - 1)
         if not hidden:
             if tag in BLOCKS:
