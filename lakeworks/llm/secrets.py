@@ -22,11 +22,13 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-
 WINDOW = 20
 #: Character classes, narrowest first, with the entropy in bits per character from which a window counts as random.
 CLASSES = [("[0-9a-fA-F]+", 3.0), ("[A-Za-z0-9]+", 3.7), (".+", 3.9)]
+#: A part of a path: words, in capitals at the end at most, and a short number.
+PATH_PART = r"(?:[A-Z]?[a-z]++)*+[A-Z]*+[0-9]{0,8}"
 #: Strings that look random but are no secrets: UUIDs, dates and versions, paths, placeholders, alphabets, words joined by marks.
 ALLOWED = [
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"^[^/]*/[^/]*/[^/]*/",
+    rf"^(?=[^/]*/[^/]*/[^/]*/)[/_=+-]*+(?:{PATH_PART}(?:[/_=+-]++|$))++$",
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|x{6}|(.)\1{7}",
     r"(?i)0123456789|abcdefghij|1234567890",
     r"^([A-Za-z]{2,}|[0-9]{1,4})([_=+-]+([A-Za-z]{2,}|[0-9]{1,4}))+$",
