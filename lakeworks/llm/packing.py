@@ -62,7 +62,9 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordTokenizer:
     """Token ids of whole texts from the ranks of a byte-level BPE vocabulary.
 
-    Each different word is tokenized once and then found by its hash.
+    Each different word is tokenized once and then found by its hash.  Texts that
+    hold an added token, such as an end mark, are tokenized whole by the
+    vocabulary's JSON file, which lies beside the ranks and names these tokens.
     """
 
     def __init__(self, path: str):
@@ -71,6 +73,13 @@ class WordTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole, self.added = None, []
+        described = os.path.splitext(path)[0] + ".json"
+        if os.path.exists(described):
+            from tokenizers import Tokenizer
+
+            self.whole = Tokenizer.from_file(described)
+            self.added = [token.content.encode() for token in self.whole.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -115,8 +124,25 @@ class WordTokenizer:
             text = data[offsets[row] : offsets[row + 1]].tobytes().decode("utf-8", "replace")
             if _OTHER_SPACE.search(text):  # such characters join the white space around them
                 rows[row] = np.array(self.encoding.encode_ordinary(text), dtype=np.uint32)
+        for row in self._with_added(data, offsets):
+            text = data[offsets[row] : offsets[row + 1]].tobytes().decode("utf-8", "replace")
+            rows[row] = np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return rows
 
+    def _with_added(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """Rows that hold an added token."""
+        raw, found = data.tobytes(), set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                row = int(np.searchsorted(offsets, at, side="right")) - 1
+                if at + len(token) <= offsets[row + 1]:
+                    found.add(row)
+                    at = raw.find(token, int(offsets[row + 1]))
+                else:
+                    at = raw.find(token, at + 1)
+        return sorted(found)
+
 
 @cache
 def tokenizer_at(path: str) -> WordTokenizer:
@@ -161,7 +187,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end:
     Returns doc_id, start, length, ids (little-endian 32-bit numbers), doc_tokens,
     sequence_id and offset.  Each text is followed by the id ``end``; a null text
     counts as empty.  ``tokenizer`` is a file of token ranks and defaults to
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names; a JSON file
+    of the same name beside it names the vocabulary's added tokens.
     Every partition packs its own rows, so nothing is shuffled.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -85,7 +85,8 @@ def test_packing_places_every_token_once(spark):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(4)
-    texts = [None, "", "  a\n\n b ", "x\x1f y  z", "日本語 été", "tie tie", "tie tie"] + ["word " * rng.randrange(900) for _ in range(60)]
+    texts = [None, "", "  a\n\n b ", "x\x1f y  z", "日本語 été", "tie tie", "tie tie",
+             "one<|endoftext|>two <|endoftext|> three", "<|endoftext|>", "cut <|endof", "text|> here"] + ["word " * rng.randrange(900) for _ in range(60)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     pieces = packing.pack(frame, length=256).collect()
     sequences = {}
