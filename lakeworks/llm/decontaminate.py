@@ -36,11 +36,17 @@ def seed_hashes(words: str, start: str) -> str:
 
 
 def _windows(items: DataFrame) -> DataFrame:
-    """Rows (item_id, item_words, item_start, anchor, key) of all windows; the anchor is the longest word that every seed sees."""
+    """Rows (item_id, item_words, item_start, anchor, key, before) of all windows.
+
+    The anchor is the longest word that every seed sees; ``before`` is the same
+    seed's key one word earlier in the item, null at its start.
+    """
     rows = items.select("item_id", "item_words", F.expr(f"explode(sequence(0, size(item_words) - {SPAN})) as item_start"))
     seen = ", ".join(f"struct(length(get(item_words, item_start + {k})), get(item_words, item_start + {k}) as word)" for k in SEEN)
-    return rows.selectExpr("*", f"array_max(array({seen})).word as anchor",
-                           f"explode(array({seed_hashes('item_words', 'item_start')})) as key")
+    rows = rows.selectExpr("*", f"array_max(array({seen})).word as anchor", f"array({seed_hashes('item_words', 'item_start')}) as keys",
+                           f"array({seed_hashes('item_words', 'item_start - 1')}) as earlier")
+    return rows.selectExpr("item_id", "item_words", "item_start", "anchor", "posexplode(keys) as (seed, key)", "earlier").selectExpr(
+        "item_id", "item_words", "item_start", "anchor", "key", "if(item_start > 0, earlier[seed], null) as before")
 
 
 def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,21 +55,27 @@ def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
     # thousands of literals are quicker as text; words hold letters and digits only
     anchors, keys = ", ".join(f"'{word}'" for word in found[0]) or "null", ", ".join(f"{key}L" for key in found[1]) or "null"
     longest = found[2] or 0
+    # keys that follow one other key wherever they occur: after that key, a hit adds no item and no alignment
+    follows = windows.groupBy("key").agg(F.min("before").alias("before"), F.max("before").alias("last"), F.count_if(F.col("before").isNull()).alias("first"))
+    follows = follows.filter("first = 0 and before = last").agg(F.collect_set(F.xxhash64("before", "key"))).first()[0]
+    follows = ", ".join(f"{key}L" for key in follows) or "null"
+    new = f"""array_compact(zip_with(array({seed_hashes('own', 'at')}), array({seed_hashes('own', 'at - 1')}),
+        (key, before) -> if(key in ({keys}) and not coalesce(xxhash64(before, key) in ({follows}), false), key, null)))"""
     # one expression that names each step, so that none is computed again for each use:
-    # rare words, windows around them, their hashes, hits, and the first of neighbouring hits with the words around it
+    # rare words, windows around them, their hashes, hits, and those that may tell something new with the words around them
     hits = f"""
         transform(array({WORDS}), own ->
         transform(array(array_compact(transform(own, (w, at) -> if(w in ({anchors}), at, null)))), near ->
         transform(array(filter(array_distinct(flatten(transform(near, at -> array({", ".join(f"at - {k}" for k in SEEN)})))),
                                at -> at >= 0 and at + {SPAN} <= size(own))), starts ->
         transform(array(filter(starts, at -> exists(array({seed_hashes('own', 'at')}), key -> key in ({keys})))), hits ->
-        transform(filter(hits, at -> not array_contains(hits, at - 1)), at -> struct(
-            at as start, array({seed_hashes('own', 'at')}) as keys, greatest(at - {longest}, 0) as first,
-            slice(own, greatest(at - {longest}, 0) + 1, {2 * longest + 1}) as around))
+        filter(transform(hits, at -> struct(
+            at as start, {new} as keys, greatest(at - {longest}, 0) as first,
+            slice(own, greatest(at - {longest}, 0) + 1, {2 * longest + 1}) as around)), hit -> size(hit.keys) > 0)
         )[0])[0])[0])[0]"""
     rows = docs.select("doc_id", F.expr(f"explode_outer({hits}) as hit")).filter("hit is not null")
     rows = rows.select("doc_id", "hit.start", "hit.first", "hit.around", F.explode("hit.keys").alias("key"))
-    pairs = rows.join(windows.drop("anchor"), "key")
+    pairs = rows.join(windows.drop("anchor", "before"), "key")
     # the best stretch of the item at this alignment: agreeing words add one, others take off
     surplus = f"""
         aggregate(transform(item_words, (w, at) -> w <=> get(around, start - item_start - first + at)),

@@ -80,6 +80,15 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontaminate.contaminated(frame.where("false"), items).count() == 0
 
 
+def test_passages_that_share_words_are_all_found(spark):
+    desert = "which of these animals lives in the desert and drinks almost no water at all"
+    text = "ships left the old harbour before dawn while gulls circled over nets that nobody had mended since autumn ended".split()
+    docs = [(1, f"question {desert}"), (2, " ".join(text))]
+    items = [(1, "question which of these animals lives in the sea today"), (2, desert), (3, " ".join(text[:12])), (4, " ".join(text[3:15])), (5, " ".join(text[6:]))]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(1, 2, 1), (2, 3, 0), (2, 4, 3), (2, 5, 6)}
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
