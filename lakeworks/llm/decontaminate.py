@@ -4,6 +4,7 @@ A seed looks at fixed places of a window of words and ignores the others, so a
 replaced word in an ignored place leaves the hash as it was.  Only windows around
 rare benchmark words are hashed.  Hashes of documents and benchmark are joined,
 and each hit is verified by comparing the passage word by word in both directions.
+Items too short for that are found where all their words follow each other.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ ITEMS_AT_ONCE = 5_000
 
 #: Places that every seed sees.
 SEEN = [k for k in range(SPAN) if all(seed[k] == "1" for seed in SEEDS)]
-#: Runs of letters and digits in lower case; none for a null text.
-WORDS = r"filter(split(lower(coalesce(text, '')), r'[^\p{L}\p{N}]+'), w -> w != '')"
+#: Scripts written without blanks between words: Thai and Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+#: Runs of letters and digits in lower case, and single characters of unspaced scripts; none for a null text.
+WORDS = rf"""filter(split(regexp_replace(lower(coalesce(text, '')), r'{UNSPACED}', ' $0 '), r'[^\p{{L}}\p{{N}}]+'), w -> w != '')"""
 
 
 def seed_hashes(words: str, start: str) -> str:
@@ -86,21 +89,41 @@ def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.selectExpr("doc_id", "item_id", "start - item_start as first_word", f"{surplus} as surplus").filter(f"surplus >= {NEEDED}")
 
 
+def _search_short(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Places where all words of an item follow each other."""
+    found = items.agg(F.collect_set(F.col("item_words")[0]), F.collect_set(F.xxhash64("item_words")), F.collect_set(F.size("item_words"))).first()
+    firsts, keys = ", ".join(f"'{word}'" for word in found[0]) or "null", ", ".join(f"{key}L" for key in found[1]) or "null"
+    sizes = ", ".join(map(str, found[2])) or "0"
+    hits = f"""
+        transform(array({WORDS}), own ->
+        filter(flatten(transform(array_compact(transform(own, (w, at) -> if(w in ({firsts}), at, null))), at ->
+                                 transform(array({sizes}), size -> struct(at as start, slice(own, at + 1, size) as item_words)))),
+               hit -> xxhash64(hit.item_words) in ({keys})))[0]"""
+    rows = docs.select("doc_id", F.expr(f"explode({hits}) as hit")).select("doc_id", "hit.start", "hit.item_words")
+    return rows.join(items, "item_words").selectExpr("doc_id", "item_id", "start as first_word", "size(item_words) as surplus")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text): doc_id, item_id, first_word, surplus.
 
     One row per document and item, for the best passage; documents without one
     have no row.  A passage has at least ten more agreeing words than three times
-    its differing ones.  Items of fewer words than a seed's window, and null texts,
-    are never found.  A large benchmark is searched for in blocks of items.
+    its differing ones.  Shorter items are found only whole, with all words as they
+    are, so an item of one word is found wherever that word stands.  Items without
+    a word are never found.  A large benchmark is searched for in blocks of items.
     """
-    items = benchmark.select("item_id", F.expr(WORDS).alias("item_words")).filter(F.size("item_words") >= SPAN)
-    blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
+    items = benchmark.select("item_id", F.expr(WORDS).alias("item_words")).filter(F.size("item_words") > 0)
+    short = F.size("item_words") < NEEDED
     found = None
-    for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item_words"), F.lit(blocks)) == block) if blocks > 1 else items
-        part = _search(docs, own)
-        found = part if found is None else found.union(part)
+    for search, wanted in ((_search, items.filter(~short)), (_search_short, items.filter(short))):
+        count = wanted.count()
+        if not count and found is not None:
+            continue
+        blocks = -(-count // ITEMS_AT_ONCE) or 1
+        for block in range(blocks):
+            own = wanted.filter(F.pmod(F.xxhash64("item_words"), F.lit(blocks)) == block) if blocks > 1 else wanted
+            part = search(docs, own)
+            found = part if found is None else found.union(part)
     best = F.max(F.struct("surplus", (-F.col("first_word")).alias("before")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.surplus").alias("surplus"))

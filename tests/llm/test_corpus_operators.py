@@ -89,6 +89,14 @@ def test_passages_that_share_words_are_all_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(1, 2, 1), (2, 3, 0), (2, 4, 3), (2, 5, 6)}
 
 
+def test_short_items_are_found_whole(spark):
+    docs = ["So, who wrote the Odyssey? Homer.", "who wrote the other odyssey", "He asked: how many moons does the planet Mars have?", "how many moons does the planet have",
+            "问题：中国的首都是哪个城市？北京", "中国的城市", "日本で一番高い山は何という山ですか。富士山", None]
+    items = [(1, "Who wrote the Odyssey?"), (2, "How many moons does the planet Mars have"), (3, "中国的首都是哪个城市"), (4, "一番高い山"), (5, "日本で一番高い山は何という山ですか"), (6, "?"), (7, None)]
+    found = decontaminate.contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word, r.surplus) for r in found.collect()} == {(0, 1, 1, 4), (2, 2, 2, 8), (4, 3, 2, 10), (6, 4, 3, 5), (6, 5, 0, 17)}
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
