@@ -15,18 +15,16 @@ from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Posterior probability below which no language stands out.
-SURE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in a known language.
 
-    Texts without a letter go, and texts in which no language stands out.
+    Texts without a letter go, and texts that read like none of the corpus's labelled languages.
     """
     model = language.fit_languages(docs)
     found = language.identify_languages(docs, model, [*COLUMNS])
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= SURE)).select(*COLUMNS)
+    return found.filter("familiar").select(*COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

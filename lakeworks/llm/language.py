@@ -19,6 +19,10 @@ LONGEST = 4
 BUCKET_BITS = 15
 #: Labelled texts per language that a model learns from.
 TEXTS_PER_LANGUAGE = 2_000
+#: How far a text may fall below its language's median log probability, in distances from there to the lowest twentieth.
+REACH = 2.5
+#: The same at least, in standard deviations of single n-grams, as labelled texts may all be of one style.
+LEAST_REACH = 1.5
 
 
 def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -37,27 +41,66 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
         yield buckets, np.stack((starts, np.maximum(offsets[1:] - size + 1, starts)))
 
 
+#: Letters, bytes of characters beyond ASCII, and white space.
+_WRITTEN = SPACE | (np.arange(256) >= 128) | ((LOWER >= 97) & (LOWER <= 122))
+
+
+def of_letters(data: np.ndarray, size: int) -> np.ndarray:
+    """Flags of n-grams of letters and blanks; numbers, marks and codes look alike in all languages."""
+    others = np.concatenate(([0], np.cumsum(~_WRITTEN[data])))
+    return others[size:] == others[:-size]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in order and the log probability of each bucket in each language."""
+    """Languages in order and the log probability of each bucket in each language.
+
+    ``floors`` has the least mean log probability of long texts in each language,
+    ``spreads`` the standard deviation of single n-grams.
+    """
 
     languages: list[str]
     logs: np.ndarray
     priors: np.ndarray
+    floors: np.ndarray
+    spreads: np.ndarray
 
-    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each row and its posterior probability.
+    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each row, its posterior probability, and whether the row reads like that language.
 
         N-grams that overlap repeat each other's evidence, so their log
-        probabilities are divided by the n-gram length.
+        probabilities are divided by the n-gram length.  The posterior only
+        compares the languages; a text in none of them has a low mean log
+        probability in all, taken over n-grams of letters.  That of a short text
+        varies more by chance.
         """
-        total = np.tile(self.priors, (len(offsets) - 1, 1))
+        total, weight = np.tile(self.priors, (len(offsets) - 1, 1)), np.zeros(len(offsets) - 1)
+        written = np.zeros_like(total)
         for size, (buckets, (starts, ends)) in enumerate(ngram_buckets(data, offsets), 2):
+            plain = of_letters(data, size)
             for k, logs in enumerate(self.logs):
-                sums = np.concatenate(([0], np.cumsum(logs[buckets], dtype=np.float64)))
+                found = logs[buckets]
+                sums = np.concatenate(([0], np.cumsum(found, dtype=np.float64)))
                 total[:, k] += (sums[ends] - sums[starts]) / size
-        best = total.argmax(axis=1)
-        return best, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+                sums = np.concatenate(([0], np.cumsum(found * plain, dtype=np.float64)))
+                written[:, k] += (sums[ends] - sums[starts]) / size
+            sums = np.concatenate(([0], np.cumsum(plain)))
+            weight += (sums[ends] - sums[starts]) / size
+        best, most = total.argmax(axis=1), total.max(axis=1)
+        weight = np.maximum(weight, 0.5)
+        familiar = written[np.arange(len(best)), best] / weight >= self.floors[best] - 2 * self.spreads[best] / np.sqrt(weight)
+        return best, 1 / np.exp(total - most[:, None]).sum(axis=1), familiar
+
+
+def mean_without_own(counts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> float | None:
+    """Mean log probability of one text's n-grams of letters by ``counts`` less those of the text; None if it has none."""
+    grams = [(size, buckets[starts[0] : ends[0]][of_letters(data, size)]) for size, (buckets, (starts, ends)) in enumerate(ngram_buckets(data, offsets), 2)]
+    weights = np.concatenate([np.zeros(0), *(np.full(len(own), 1 / size) for size, own in grams)])
+    if not len(weights):
+        return None
+    keys, back, own = np.unique(np.concatenate([own for _, own in grams]), return_inverse=True, return_counts=True)
+    logs = np.log((counts[keys] - own) / (counts.sum() - len(weights)))
+    return float((logs[back] * weights).sum() / weights.sum())
 
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, smoothing: float = 0.5) -> LanguageModel:
@@ -97,14 +140,33 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
         total[row["lang"]] = total.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
     languages = sorted(total)
     if not languages:
-        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), *np.zeros((3, 0)))
     counts = np.array([total[lang] for lang in languages]) + smoothing
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), np.zeros(len(languages)))
+    shared = labelled.sparkSession.sparkContext.broadcast(dict(zip(languages, counts)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch["text"])
+            means = [mean_without_own(shared.value[lang], data[a:b], np.array([0, b - a]))
+                     for lang, a, b in zip(batch["lang"].to_pylist(), offsets[:-1], offsets[1:])]
+            yield pa.record_batch({"lang": batch["lang"], "mean": pa.array(means, pa.float64())})
+
+    # one number for each text of the sample
+    means: dict[str, list[float]] = {lang: [] for lang in languages}
+    for row in sample.repartition(8).mapInArrow(measure, "lang string, mean double").filter("mean is not null").toLocalIterator():
+        means[row["lang"]].append(row["mean"])
+    low, middle = np.array([np.percentile(means[lang] or [-np.inf], [5, 50], method="lower") for lang in languages]).T
+    chances = counts / counts.sum(axis=1, keepdims=True)
+    logs = np.log(chances)
+    spreads = np.sqrt((chances * logs**2).sum(axis=1) - (chances * logs).sum(axis=1) ** 2)
+    floors = np.where(np.isfinite(middle), middle - np.maximum(REACH * (np.nan_to_num(middle) - np.nan_to_num(low)), LEAST_REACH * spreads), -np.inf)
+    return LanguageModel(languages, logs.astype(np.float32), np.zeros(len(languages)), floors, spreads)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of all rows with lang_pred and score, from the whole ``text``.
+    """The columns ``keep`` of all rows with lang_pred, score and familiar, from the whole ``text``.
 
+    ``familiar`` is false where the text doesn't read like any learned language.
     ``und`` with score 0 where the text is null or has no letter, or no language was learned.
     """
     spark = docs.sparkSession
@@ -120,20 +182,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
             for first, last in slices(offsets):
                 known = letters[first:last] & bool(model.languages)
                 best, score = np.full(last - first, len(names) - 1), np.zeros(last - first)
+                familiar = np.zeros(last - first, dtype=bool)
                 if known.any():
                     found = model.predict(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                     best, score = np.where(known, found[0], best), np.where(known, found[1], score)
+                    familiar = known & found[2]
                 own = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*(own[name] for name in keep), pa.array(names[best], pa.string()), pa.array(score)],
-                                                 names=[*keep, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*(own[name] for name in keep), pa.array(names[best], pa.string()), pa.array(score), pa.array(familiar)],
+                                                 names=[*keep, "lang_pred", "score", "familiar"])
 
     text = F.col("text")
     return docs.select(*keep, text.alias("text_to_score"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter")).mapInArrow(
-        run, f"{fields}, lang_pred string, score double")
+        run, f"{fields}, lang_pred string, score double, familiar boolean")
 
 
 def document_language(spark, root: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, root, "documents")
     model = fit_languages(docs.filter(fold("doc_id", 5) != 0))
-    return identify_languages(docs.withColumn("held_out", fold("doc_id", 5) == 0), model, ["doc_id", "held_out"])
+    return identify_languages(docs.withColumn("held_out", fold("doc_id", 5) == 0), model, ["doc_id", "held_out"]).drop("familiar")

@@ -123,6 +123,21 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(frame.where("false")).count() == 0
 
 
+def test_pipeline_drops_unknown_languages(spark, sf001):
+    import corpus_pipeline
+
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select(*corpus_pipeline.COLUMNS)
+    # strings of random letters are made up for the test
+    rng = random.Random(8)
+    texts = ["Tämä on suomenkielinen lause, jossa kerrotaan säästä ja ihmisistä kaupungissa.", "To jest polskie zdanie o pogodzie i ludziach, którzy mieszkają w mieście.",
+             "Это русское предложение о погоде и людях, которые живут в городе.", "これは天気と町に住む人々についての日本語の文章です。"]
+    texts += ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(200)) for _ in range(100)]
+    strange = spark.createDataFrame([(-1 - k, text, None, "s", len(text)) for k, text in enumerate(texts)], DOCS)
+    kept = corpus_pipeline.known_language(spark, known.unionByName(strange), sf001).select("doc_id").collect()
+    assert not [r.doc_id for r in kept if r.doc_id < 0]
+    assert len(kept) > 0.98 * known.filter(r"text rlike '\\p{L}'").count()
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     import corpus_pipeline
 
