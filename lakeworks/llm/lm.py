@@ -13,7 +13,7 @@ The end mark of the text before is the context of a first word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,6 +80,7 @@ class BigramModel:
     pair_discounts: Discounts
     word_discounts: Discounts
     left_to_unseen: float
+    tokens: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] = tokens
 
     @property
     def vocabulary(self) -> int:
@@ -148,9 +149,11 @@ def pair_keys(places: np.ndarray, rows: np.ndarray, end: int) -> np.ndarray:
     return mix(before.astype(np.uint64) << PLACE | places.astype(np.uint64))
 
 
-def fit_bigrams(texts: DataFrame) -> BigramModel:
+def fit_bigrams(texts: DataFrame, tokens: Callable = tokens) -> BigramModel:
     """Count the column ``text`` of all rows; null counts as an empty text.
 
+    ``tokens`` cuts texts into tokens, end marks included; words by default.
+
     Returns at once for an empty table: such a model gives every token the
     probability of an unseen one.
     """
@@ -209,7 +212,7 @@ def fit_bigrams(texts: DataFrame) -> BigramModel:
     seen = _total(found)
     own = Discounts.of(seen)
     left = own.one * seen[0] + own.two * seen[1] + own.more * sum(row["thrice"] for row in found)
-    return BigramModel(folder, sizes, pair_sizes, total, pair_discounts, own, left)
+    return BigramModel(folder, sizes, pair_sizes, total, pair_discounts, own, left, tokens)
 
 
 class BigramScorer:
@@ -224,7 +227,7 @@ class BigramScorer:
     def score(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         """Per row: tokens, known tokens, log10 probability by add-one word counts and by the model."""
         model = self.model
-        own, rows = tokens(data, offsets)
+        own, rows = model.tokens(data, offsets)
         distinct, back = np.unique(own, return_inverse=True)
         places = self.words.find(distinct)
         order = np.argsort(places, kind="stable")

@@ -1,10 +1,9 @@
 """Rule-based quality filter: surface counts and per-language perplexity bands.
 
-The perplexity comes from a character 4-gram model with interpolated modified
-Kneser-Ney smoothing.  Characters fall into 32 classes (blank, a to z, digits,
-three kinds of marks, letters beyond ASCII), so there are at most 32 ** 4 different
-n-grams however large the corpus is.  Spark counts them over all texts, and the
-model is kept as sorted hash arrays that workers memory-map.
+The perplexity comes from a Kneser-Ney model of real characters of any script, each
+after the four before it.  Its counts grow with the corpus and are kept as sorted hash
+arrays that workers memory-map.  Each half of the texts is judged by the counts of the
+other half, as a text's own n-grams would make it look familiar.
 """
 
 from __future__ import annotations
@@ -16,125 +15,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import load, save
 from lakeworks.llm.figures import HEAD, count_figures
-from lakeworks.llm.lm import Discounts
-from lakeworks.llm.words import LOWER, SPACE, slices, text_bytes
+from lakeworks.llm.lm import END, BigramModel, BigramScorer, fit_bigrams
+from lakeworks.llm.words import SPACE, byte_range_hashes, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
-CLASSES = 32
-ORDER = 4
+#: Characters in a token; neighbouring tokens overlap in all but one, so that a pair of them holds one more.
+WINDOW = 4
 #: How far a text may leave the middle half of its language's log perplexities, in widths of that half.
 BAND_WIDTH = 4.0
+#: The same at least, in log10 perplexity a character, as texts of one style hardly differ.
+LEAST_REACH = 0.4
 #: A text of this many characters counts half by its own perplexity, half by its language's median.
 STEADY_CHARACTERS = 100
 
 
-def _classes() -> np.ndarray:
-    table = np.full(256, 30, dtype=np.uint32)
-    table[SPACE] = 0
-    table[97:123] = np.arange(1, 27)
-    table[48:58] = 27
-    table[list(b".,;:'\"-()")] = 28
-    table[list(b"!?")] = 29
-    table[128:] = 31
-    return table[LOWER]
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A token for each character with those before it in its row, then an end mark; and where each row starts.
 
-
-CLASS_OF = _classes()
-
-
-def ngram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes below 32 ** 4 of all runs of four characters, and where each row's runs start.
-
-    Each row begins after three blanks, so it has one run per character.
+    A to Z count in lower case, and all white space as blanks.
     """
-    heads = np.concatenate(([0], np.cumsum(HEAD[data])))[offsets]
-    classes = CLASS_OF[data[HEAD[data]]]
-    padded = np.insert(classes, np.repeat(heads[:-1], ORDER - 1), 0)
-    codes = padded[ORDER - 1 :].copy() if len(padded) else padded
-    for k in range(1, ORDER):
-        codes |= padded[ORDER - 1 - k : len(padded) - k] << np.uint32(5 * k)
-    # runs that end in the blanks before the next row don't count
-    starts = heads[:-1] + (ORDER - 1) * np.arange(len(heads) - 1)
-    inside = np.ones(len(codes), dtype=bool)
-    for k in range(ORDER - 1):
-        inside[starts[1:] - (ORDER - 1) + k] = False
-    return codes[inside], heads
-
-
-def smooth(counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of every run's last character after the others, from the counts of all runs.
-
-    ``counts`` has one axis per character of a run.  Shorter runs count once for
-    each character seen before them.
-    """
-    shorter = (counts > 0).sum(axis=0) if counts.ndim > 1 else None
-    below = 10 ** smooth(shorter) if shorter is not None else np.full(CLASSES, 1 / CLASSES)
-    discounts = Discounts.of([int((counts == k).sum()) for k in range(1, 5)]).at(counts)
-    total = counts.sum(axis=-1, keepdims=True)
-    mixed = (np.maximum(counts - discounts, 0) + discounts.sum(axis=-1, keepdims=True) * below) / np.maximum(total, 1)
-    return np.log10(np.where(total > 0, mixed, below))
-
-
-def fit_characters(texts: DataFrame) -> str:
-    """Count the column ``text`` of all rows and write the model; return its folder."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES**ORDER, dtype=np.int64)
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
-            for first, last in slices(offsets):
-                codes = ngram_codes(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])[0]
-                counts += np.bincount(codes, minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"gram": pa.array(seen, pa.int32()), "times": pa.array(counts[seen], pa.int64())})
-
-    spark = texts.sparkSession
-    rows = texts.select("text").mapInArrow(count, "gram int, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    found = rows.toArrow()  # at most 32 ** 4 rows
-    counts = np.zeros(CLASSES**ORDER, dtype=np.int64)
-    counts[found["gram"].to_numpy()] = found["times"].to_numpy()
-    logs = smooth(counts.reshape((CLASSES,) * ORDER)).reshape(CLASSES ** (ORDER - 1), CLASSES)
-    seen = np.flatnonzero(counts)
-    folder = job_dir(spark, "characters", run_id())
-    save(folder, "grams", seen.astype(np.uint32))
-    save(folder, "logs", logs.reshape(-1)[seen].astype(np.float32))
-    shorter = smooth((counts.reshape((CLASSES,) * ORDER) > 0).sum(axis=0)).reshape(-1)
-    contexts = np.unique(seen // CLASSES)
-    unseen = np.setdiff1d((contexts[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), seen)
-    save(folder, "unseen", unseen.astype(np.uint32))
-    save(folder, "unseen-logs", logs.reshape(-1)[unseen].astype(np.float32))
-    save(folder, "shorter-logs", shorter.astype(np.float32))
-    return folder
-
-
-def _table(folder: str) -> np.ndarray:
-    """The mapped arrays laid out for direct access: one value for each possible run."""
-    table = np.tile(load(folder, "shorter-logs"), CLASSES)
-    for keys, values in (("grams", "logs"), ("unseen", "unseen-logs")):
-        table[load(folder, keys)] = load(folder, values)
-    return table
+    starts = np.flatnonzero(HEAD[data])
+    rows = np.searchsorted(starts, offsets)
+    first = np.maximum(np.arange(len(starts)) - WINDOW + 1, np.repeat(rows[:-1], np.diff(rows)))
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    hashes = byte_range_hashes(np.where(SPACE[data], np.uint8(32), data), starts[first], ends, lower=True)
+    return np.insert(hashes, rows[1:], END), rows + np.arange(len(rows))
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def measure(docs: DataFrame, folder: str) -> DataFrame:
+def measure(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, lang, text): surface counts and log10 perplexity per character."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(folder)
+        scorer = BigramScorer(model)
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in slices(offsets):
                 part, own = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
                 figures = count_figures(part, own)
-                codes, rows = ngram_codes(part, own)
-                total = np.concatenate(([0], np.cumsum(table[codes], dtype=np.float64)))[rows]
-                size = np.diff(rows)
+                scores = scorer.score(part, own)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"][first:last], batch["lang"][first:last], *(pa.array(figures[k], pa.int64()) for k in COUNTS),
-                    pa.array(size, pa.int64()), pa.array(-np.diff(total) / np.maximum(size, 1)),
+                    pa.array(figures["n_chars"], pa.int64()), pa.array(-scores["score"] / scores["n_tokens"]),
                 ], names=["doc_id", "lang", *COUNTS, "n_characters", "perplexity"])
 
     kinds = dict(docs.select("doc_id", "lang").dtypes)
@@ -148,14 +73,18 @@ def judge(docs: DataFrame) -> DataFrame:
     base_failed: fewer than ten words, or more than a fifth of the words in
     repeated five-word windows.  A text that passes is kept while its perplexity
     lies in the band of its language.  The band reaches ``BAND_WIDTH`` interquartile
-    ranges below the lower and above the upper quartile of all texts of the
-    language that pass; short texts are drawn towards the median, as their
+    ranges, and ``LEAST_REACH`` at least, below the lower and above the upper quartile
+    of all texts of the language that pass; short texts are drawn towards the median, as their
     perplexity varies by chance.  Rows without a language share one band.
     A null text counts as empty and fails.
     """
     spark = docs.sparkSession
-    folder = fit_characters(docs)
-    measure(docs, folder).withColumn(
+    folder = job_dir(spark, "rules", run_id())
+    # copies of a text fall in the same half
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    halves = [docs.filter(half == k) for k in range(2)]
+    models = [fit_bigrams(part, characters) for part in halves]
+    measure(halves[0], models[1]).union(measure(halves[1], models[0])).withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured").withColumn("lang", F.coalesce("lang", F.lit("")))
     bands = rows.filter("not base_failed").groupBy("lang").agg(
@@ -165,7 +94,7 @@ def judge(docs: DataFrame) -> DataFrame:
     bands = spark.read.parquet(f"{folder}/bands")
     own = F.col("n_characters") / (F.col("n_characters") + STEADY_CHARACTERS)
     steady = F.col("q")[1] + own * (F.col("perplexity") - F.col("q")[1])
-    reach = BAND_WIDTH * (F.col("q")[2] - F.col("q")[0])
+    reach = F.greatest(BAND_WIDTH * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_REACH))
     inside = steady.between(F.col("q")[0] - reach, F.col("q")[2] + reach)
     return rows.join(bands, "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "perplexity")
