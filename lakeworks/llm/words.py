@@ -53,19 +53,23 @@ def _powers(size: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte range.
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of well-mixed 64-bit codes.
 
-    Running sums of byte codes times powers of an odd number give the value of
-    any range by one difference; the inverse power removes its place.
+    Running sums of codes times powers of an odd number give the value of any
+    range by one difference; the inverse power removes its place.
     """
-    codes = _BYTE_CODES[LOWER] if lower else _BYTE_CODES
-    up, down = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
+    up, down = _powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each byte range, with A to Z in lower case if ``lower``."""
+    return range_hashes((_BYTE_CODES[LOWER] if lower else _BYTE_CODES)[data], starts, ends)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
