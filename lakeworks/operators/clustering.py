@@ -1,14 +1,13 @@
-"""k-means for many models at once: k-means++ seeding and Lloyd steps in shared passes.
+"""k-means for many models at once: runs on a weighted summary, then shared passes over all rows.
 
 Choosing k by the elbow rule needs a clustering for every k, ideally from
 several seeds.  Fitting each model separately costs one scan per Lloyd
-iteration per model.  Here every model advances in the same pass: each task
-assigns its rows to the nearest centre of every model with numpy and emits
-only per-cluster partial sums, which Spark combines in a shuffle of (models x
-clusters) rows.  k-means++ seeding is batched the same way: each seeding
-round draws one D^2-weighted row per model with exponential-race keys
-(the maximum of log(u) / D^2), a mergeable aggregate.  The uniform draws are
-hashes of the row and the seed, so a rerun gives the same clustering.
+iteration per model.  Here every run is seeded by k-means++ and settled on a
+weighted summary of bounded size, the runs side by side on the cluster.  Then all
+models take their last steps over all rows in shared passes: each task assigns
+its rows to the nearest centre of every model with numpy and emits only
+per-cluster partial sums, which Spark combines in a shuffle of (models x
+clusters) rows.
 """
 
 from __future__ import annotations
@@ -21,9 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Points in the weighted summary of a table; it is sent to every task.
+SUMMARY_ROWS = 20_000
+
+
 @dataclass
 class KMeansModel:
-    """One fitted k-means model: its k, seed, final centres, cost (wcss) and Lloyd steps taken."""
+    """One fitted k-means model: its k, seed, final centres, cost (wcss) and Lloyd steps taken over all rows."""
 
     k: int
     seed: int
@@ -32,12 +35,6 @@ class KMeansModel:
     iterations: int
 
 
-def _uniform(seed: int, step: int, features: list[str]) -> Column:
-    """A reproducible uniform (0, 1) value per row, from a hash of the row, the seed and the round."""
-    h = F.xxhash64(F.lit(seed), F.lit(step), *[F.col(c) for c in features])
-    return (F.pmod(h, F.lit(2 ** 52)).cast("double") + 0.5) / F.lit(float(2 ** 52))
-
-
 def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distance of every row to every centre, by one matrix product."""
     out = x @ (-2.0 * centers.T)
@@ -46,42 +43,79 @@ def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.maximum(out, 0.0, out=out)
 
 
-def _shared_pass(df: DataFrame, features: list[str], seeding: dict, step: int, lloyd: dict) -> tuple[dict, dict]:
-    """One pass over the rows for every model at once.
+def weighted_summary(df: DataFrame, features: list[str], rows: int = SUMMARY_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """About ``rows`` points with weights that stand for all rows of ``df`` in any clustering.
 
-    ``seeding`` maps a model to the centres drawn so far: each gets its next
-    k-means++ centre (a D^2-weighted draw by exponential-race keys).
-    ``lloyd`` maps a model to its current centres: each gets per-cluster
-    counts, coordinate sums and squared distances.  Tasks emit one row per
-    (model, cluster) -- cluster -1 carries a seeding candidate -- and a
-    single shuffle combines them.  Returns ``(drawn, stats)``.
+    Half the chance of a row to be drawn is the same for all, half grows with its squared
+    distance from the mean, so far groups are met as well; the weight is one over the
+    chance.  A table of up to half as many rows is its own summary, each row with weight one.
+    """
+    total = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{j}") for j, c in enumerate(features)],
+                   *[F.var_pop(c).alias(f"v{j}") for j, c in enumerate(features)]).first()
+    if not total.n:
+        return np.zeros((0, len(features))), np.zeros(0)
+    spread = sum(total[f"v{j}"] for j in range(len(features)))
+    away = sum(((F.col(c) - F.lit(total[f"m{j}"])) ** 2 for j, c in enumerate(features)), F.lit(0.0))
+    share = F.lit(0.5 * rows / total.n) * (F.lit(1.0) + (away / F.lit(spread) if spread else F.lit(1.0)))
+    drawn = df.select(*features, F.least(share, F.lit(1.0)).alias("_share")).where(F.rand(1) < F.col("_share"))
+    drawn = drawn.toPandas().sort_values([*features, "_share"])
+    return drawn[features].to_numpy(dtype=float), 1.0 / drawn["_share"].to_numpy(dtype=float)
+
+
+def _settled(x: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+    """Centres of one k-means++-seeded run on weighted points."""
+    rng = np.random.default_rng([seed, k])
+    centers = x[[rng.choice(len(x), p=weights / weights.sum())]]
+    nearest = _distances(x, centers)[:, 0]
+    for _ in range(1, k):
+        chance = weights * nearest
+        chance = chance if chance.sum() > 0 else weights
+        centers = np.vstack((centers, x[rng.choice(len(x), p=chance / chance.sum())]))
+        nearest = np.minimum(nearest, _distances(x, centers[-1:])[:, 0])
+    weighted = x * weights[:, None]
+    before = None
+    for _ in range(max_iter):
+        near = _distances(x, centers).argmin(axis=1)
+        if before is not None and (near == before).all():
+            break
+        before = near
+        mass = np.bincount(near, weights, minlength=k)
+        sums = np.stack([np.bincount(near, column, minlength=k) for column in weighted.T], axis=1)
+        centers = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], centers)
+    return centers
+
+
+def _starts(df: DataFrame, features: list[str], models: list[tuple[int, int]], max_iter: int) -> dict:
+    """For each model (k, seed), the centres that its run on the summary settles at; the runs are dealt over the cluster."""
+    x, weights = weighted_summary(df, features)
+    if not len(x):
+        return {(k, seed): np.zeros((k, len(features))) for k, seed in models}
+
+    def work(batches):
+        for pdf in batches:
+            for at in pdf["id"]:
+                centers = _settled(x, weights, *models[at], max_iter)
+                yield pd.DataFrame({"id": [at], "centers": [centers.ravel()]})
+
+    runs = df.sparkSession.range(0, len(models), 1, len(models)).mapInPandas(work, "id long, centers array<double>")
+    return {models[r.id]: np.array(r.centers).reshape(-1, len(features)) for r in runs.collect()}
+
+
+def _lloyd_pass(df: DataFrame, features: list[str], centers: dict) -> dict:
+    """One Lloyd step of every model in one pass over the rows.
+
+    ``centers`` maps a model to its current centres.  Tasks emit counts, coordinate sums
+    and squared distances per (model, cluster), and a single shuffle adds them up.
+    Returns (rows, squared distances, coordinate sums) by (k, seed, cluster).
     """
     dim = len(features)
-    seed_models = list(seeding)
-    seeds = sorted({m[1] for m in seed_models})
-    drawn_so_far = {m: np.array(c) for m, c in seeding.items()}
-    current = {m: np.array(c) for m, c in lloyd.items()}
-    columns = ["k", "seed", "cluster", "key", "n", "sse", *[f"s{j}" for j in range(dim)]]
+    coords = [f"s{j}" for j in range(dim)]
 
     def work(batches):
-        best = {}
-        acc = {m: (np.zeros(len(c)), np.zeros((len(c), dim)), np.zeros(len(c))) for m, c in current.items()}
+        acc = {m: (np.zeros(len(c)), np.zeros((len(c), dim)), np.zeros(len(c))) for m, c in centers.items()}
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            if not len(x):
-                continue
-            for m in seed_models:
-                u = pdf[f"_u{m[1]}"].to_numpy(dtype=float)
-                if len(drawn_so_far[m]):
-                    d2 = _distances(x, drawn_so_far[m]).min(axis=1)
-                else:
-                    d2 = np.ones(len(x))
-                with np.errstate(divide="ignore"):
-                    key = np.where(d2 > 0, np.log(u) / d2, -np.inf)
-                i = int(np.argmax(key))
-                if m not in best or key[i] > best[m][0]:
-                    best[m] = (key[i], x[i])
-            for m, c in current.items():
+            x = pdf.to_numpy(dtype=float)
+            for m, c in centers.items():
                 d2 = _distances(x, c)
                 near = d2.argmin(axis=1)
                 counts, sums, sse = acc[m]
@@ -89,28 +123,14 @@ def _shared_pass(df: DataFrame, features: list[str], seeding: dict, step: int, l
                 for j in range(dim):
                     sums[:, j] += np.bincount(near, weights=x[:, j], minlength=len(c))
                 sse += np.bincount(near, weights=d2[np.arange(len(x)), near], minlength=len(c))
-        rows = [(m[0], m[1], -1, float(k), 0.0, 0.0, *map(float, v)) for m, (k, v) in best.items()]
-        for m, (counts, sums, sse) in acc.items():
-            for c in range(len(counts)):
-                if counts[c]:
-                    rows.append((m[0], m[1], c, 0.0, float(counts[c]), float(sse[c]), *map(float, sums[c])))
-        yield pd.DataFrame(rows, columns=columns)
-
-    schema = "k int, seed int, cluster int, key double, n double, sse double, " + ", ".join(f"s{j} double" for j in range(dim))
-    data = df.select(*features, *[_uniform(seed, step, features).alias(f"_u{seed}") for seed in seeds])
-    parts = data.mapInPandas(work, schema)
-    coords = [f"s{j}" for j in range(dim)]
-    combined = parts.groupBy("k", "seed", "cluster").agg(
-        F.max_by(F.struct(*coords), "key").alias("_best"),
-        *[F.sum(c).alias(c) for c in ["n", "sse", *coords]],
-    )
-    drawn, stats = {}, {}
-    for r in combined.collect():
-        if r.cluster < 0:
-            drawn[(r.k, r.seed)] = np.array(list(r["_best"]), dtype=float)
-        else:
-            stats[(r.k, r.seed, r.cluster)] = (r.n, r.sse, np.array([r[c] for c in coords], dtype=float))
-    return drawn, stats
+        rows = [(*m, c, counts[c], sse[c], *sums[c])
+                for m, (counts, sums, sse) in acc.items() for c in range(len(counts)) if counts[c]]
+        yield pd.DataFrame(rows, columns=["k", "seed", "cluster", "n", "sse", *coords])
+
+    schema = "k int, seed int, cluster int, n double, sse double, " + ", ".join(f"{c} double" for c in coords)
+    combined = df.select(*features).mapInPandas(work, schema).groupBy("k", "seed", "cluster").agg(
+        *[F.sum(c).alias(c) for c in ["n", "sse", *coords]])
+    return {(r.k, r.seed, r.cluster): (r.n, r.sse, np.array([r[c] for c in coords])) for r in combined.collect()}
 
 
 def fit_many(
@@ -123,45 +143,28 @@ def fit_many(
 ) -> dict:
     """Fit k-means for every k in ``ks`` and every seed; returns {(k, seed): KMeansModel}.
 
-    Seeding and Lloyd steps share passes: a model starts iterating as soon as
-    its k centres are drawn, while models with more centres keep drawing.
-    Lloyd steps run until no centre moves more than ``tol`` (relative to the
+    Each run is seeded and settled on a weighted summary first.  From there all runs go on
+    over all rows, in shared passes, until no centre moves more than ``tol`` (relative to the
     data scale), so each final centre is the mean of its cluster.
     """
     models = [(k, s) for k in ks for s in seeds]
-    drawing = {m: [] for m in models}
-    centers: dict = {}
-    active: set = set()
-    costs, iters = {}, {m: 0 for m in models}
-    step = 0
-    for _ in range(max_iter + max(ks)):
-        if not drawing and not active:
-            break
-        drawn, stats = _shared_pass(df, features, drawing, step, {m: centers[m] for m in active})
+    centers = _starts(df, features, models, max_iter)
+    costs, steps, active = {}, dict.fromkeys(models, 0), set(models)
+    while active:
+        stats = _lloyd_pass(df, features, {m: centers[m] for m in active})
         for m in list(active):
-            new = centers[m].copy()
-            cost = 0.0
+            new, costs[m] = centers[m].copy(), 0.0
             for c in range(m[0]):
-                got = stats.get((m[0], m[1], c))
-                if got is not None:
-                    n, sse, sums = got
+                if (*m, c) in stats:
+                    n, sse, sums = stats[(*m, c)]
                     new[c] = sums / n
-                    cost += sse
-            costs[m] = cost
-            iters[m] += 1
-            scale = 1.0 + float(np.abs(centers[m]).max())
-            settled = float(np.abs(new - centers[m]).max()) <= tol * scale
-            if settled or iters[m] >= max_iter:
+                    costs[m] += sse
+            steps[m] += 1
+            moved = float(np.abs(new - centers[m]).max())
+            if moved <= tol * (1.0 + float(np.abs(centers[m]).max())) or steps[m] >= max_iter:
                 active.discard(m)
             centers[m] = new
-        for m in list(drawing):
-            # no candidate at all only happens on empty input; repeat a centre then
-            drawing[m].append(drawn.get(m, drawing[m][-1] if drawing[m] else np.zeros(len(features))))
-            if len(drawing[m]) == m[0]:
-                centers[m] = np.array(drawing.pop(m))
-                active.add(m)
-        step += 1
-    return {m: KMeansModel(m[0], m[1], centers[m], costs[m], iters[m]) for m in models}
+    return {m: KMeansModel(m[0], m[1], centers[m], costs[m], steps[m]) for m in models}
 
 
 def nearest_center(centers: np.ndarray, features: list[str]) -> Column:

@@ -151,6 +151,44 @@ def residual_diagnostics(fit: LinearFit, train: DataFrame, order_col: str) -> tu
     return (skew, kurt, jb, math.exp(-jb / 2.0), dw, cond)
 
 
+def omnibus_normality(n: int, skew: float | None, kurtosis: float | None) -> tuple:
+    """(skew_z, kurtosis_z, omnibus, p_value): is a sample of ``n`` values normally distributed?
+
+    ``skew`` is m3 / m2^1.5 and ``kurtosis`` m4 / m2^2 (3 for a normal), with central
+    moments of divisor n.  Each is brought to a standard normal score (D'Agostino for the
+    skewness, Anscombe and Glynn for the kurtosis); the sum of their squares is chi-squared
+    with two degrees of freedom.  All four are None for fewer than eight values and for
+    values that don't vary, whose skewness is None or NaN.
+    """
+    if n < 8 or skew is None or math.isnan(skew):
+        return (None,) * 4
+    spread = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2.0 * (spread - 1.0)) - 1.0
+    scaled = skew * math.sqrt((n + 1.0) * (n + 3) / (6.0 * (n - 2))) / math.sqrt(2.0 / (w2 - 1.0))
+    skew_z = math.asinh(scaled) / math.sqrt(math.log(w2) / 2.0)
+
+    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1.0) ** 2 * (n + 3) * (n + 5))
+    x = (kurtosis - 3.0 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    third = 6.0 * (n * n - 5 * n + 2) / ((n + 7.0) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2.0) * (n - 3)))
+    freedom = 6.0 + 8.0 / third * (2.0 / third + math.sqrt(1.0 + 4.0 / third ** 2))
+    part = 2.0 / (9.0 * freedom)
+    kurtosis_z = (1.0 - part - math.cbrt((1.0 - 2.0 / freedom) / (1.0 + x * math.sqrt(2.0 / (freedom - 4.0))))) / math.sqrt(part)
+    omnibus = skew_z ** 2 + kurtosis_z ** 2
+    return skew_z, kurtosis_z, omnibus, math.exp(-omnibus / 2.0)
+
+
+def residual_normality(fit: LinearFit, train: DataFrame) -> tuple:
+    """(n, skew_z, kurtosis_z, omnibus, p_value) of the residuals of a fit on its training rows.
+
+    With no more rows than coefficients every residual is zero, so there is nothing to test.
+    """
+    if fit.n <= fit.p:
+        return (fit.n, *omnibus_normality(0, None, None))
+    e = F.col(fit.target).cast("double") - fit.prediction()
+    shape = train.agg(F.skewness(e), F.kurtosis(e)).first()
+    return (fit.n, *omnibus_normality(fit.n, shape[0], None if shape[1] is None else shape[1] + 3.0))
+
+
 def error_metrics(df: DataFrame, actual: Column, predicted: Column, group: str) -> DataFrame:
     """ME, RMSE, MSE, MAE, MPE and MAPE per value of ``group`` in one aggregation."""
     e = actual - predicted

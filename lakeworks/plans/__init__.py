@@ -8,9 +8,10 @@ from lakeworks.plans import (
     finance,
     houses,
     lakehouse,
+    normality,
     transactions,
     warehouse,
     weather,
 )
 
-ALL_MODULES = [baskets, churn, clickstream, employees, finance, houses, lakehouse, transactions, warehouse, weather]
+ALL_MODULES = [baskets, churn, clickstream, employees, finance, houses, lakehouse, normality, transactions, warehouse, weather]

@@ -19,6 +19,7 @@ from lakeworks.operators.clustering import cluster_assignments, elbow
 from lakeworks.operators.features import split_column
 from lakeworks.operators.moments import Moments, moments
 from lakeworks.operators.pca import principal_components
+from lakeworks.operators.regression import LinearFit
 from lakeworks.sources.tables import read_table
 
 MODEL_FEATURES = [
@@ -67,7 +68,8 @@ def _price_moments(rows: DataFrame) -> Moments:
     return moments(rows.where(F.col("split") == "train"), ["Price", *MODEL_FEATURES])
 
 
-def _price_fit(spark: SparkSession, root: str):
+def price_fit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, LinearFit]:
+    """Houses with ``split``, the training rows among them, and price fitted on the model features for those."""
     rows = _price_rows(spark, root)
     return rows, rows.where(F.col("split") == "train"), regression.fit_ols(_price_moments(rows), "Price", MODEL_FEATURES)
 
@@ -79,7 +81,7 @@ def house_train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def house_price_ols(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient table of the price regression on the training rows."""
-    _, _, fit = _price_fit(spark, root)
+    _, _, fit = price_fit(spark, root)
     return spark.createDataFrame(
         regression.coefficient_table(fit),
         "term string, coefficient double, std_error double, t double, p_value double, ci_lower double, ci_upper double",
@@ -88,7 +90,7 @@ def house_price_ols(spark: SparkSession, root: str) -> DataFrame:
 
 def house_price_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
     """R-squared, adjusted R-squared, F test, log-likelihood, AIC, BIC and the selection AIC of the price regression."""
-    _, _, fit = _price_fit(spark, root)
+    _, _, fit = price_fit(spark, root)
     return spark.createDataFrame(
         [regression.fit_statistics(fit)],
         "n bigint, r2 double, adj_r2 double, f_stat double, f_p_value double, log_likelihood double, aic double, bic double, selection_aic double",
@@ -97,7 +99,7 @@ def house_price_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 def house_price_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Residual skew, kurtosis, Jarque-Bera, Durbin-Watson (in house_id order) and the design's condition number."""
-    _, train, fit = _price_fit(spark, root)
+    _, train, fit = price_fit(spark, root)
     return spark.createDataFrame(
         [regression.residual_diagnostics(fit, train, "house_id")],
         "skew double, kurtosis double, jarque_bera double, jb_p_value double, durbin_watson double, condition_number double",
@@ -122,7 +124,7 @@ def price_formula_fit(spark: SparkSession, root: str, formula: str = FORMULA) ->
 
 def price_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted and actual price with the residual for every test house."""
-    rows, _, fit = _price_fit(spark, root)
+    rows, _, fit = price_fit(spark, root)
     test = rows.where(F.col("split") == "test")
     pred = fit.prediction()
     return test.select("house_id", F.col("Price").alias("actual"), pred.alias("predicted"), (F.col("Price") - pred).alias("residual"))
@@ -130,7 +132,7 @@ def price_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def price_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Error metrics per split, both splits always reported."""
-    rows, _, fit = _price_fit(spark, root)
+    rows, _, fit = price_fit(spark, root)
     metrics = regression.error_metrics(rows, F.col("Price"), fit.prediction(), "split")
     splits = spark.createDataFrame([("train",), ("test",)], "split string")
     return splits.join(metrics, "split", "left").select(
@@ -258,13 +260,19 @@ def pca_scores(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root)
 
 
-def pca_price_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Price on the first two components (fitted on training rows), with train and test MSE."""
+def pca_price_fit(spark: SparkSession, root: str) -> tuple[DataFrame, LinearFit]:
+    """Houses with ``split``, price and their first two components, and price fitted on these for the training rows."""
     rows = _split(_pca_rows(spark, root).where(F.col("Price").isNotNull() & ~F.isnan("Price")), PCA_SPLIT)
     train = rows.where(F.col("split") == "train")
     comp = principal_components(train, PCA_FEATURES)
     scored = rows.select("split", "Price", comp.score(1).alias("PC1"), comp.score(2).alias("PC2"))
     fit = regression.fit_ols(moments(scored.where(F.col("split") == "train"), ["Price", "PC1", "PC2"]), "Price", ["PC1", "PC2"])
+    return scored, fit
+
+
+def pca_price_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Price on the first two components (fitted on training rows), with train and test MSE."""
+    scored, fit = pca_price_fit(spark, root)
     errors = regression.error_metrics(scored, F.col("Price"), fit.prediction(), "split")
     mse = {r.split: r.mse for r in errors.collect()}
     out = fit.coefficients() + [("mse_train", mse.get("train")), ("mse_test", mse.get("test"))]

@@ -340,3 +340,20 @@ def test_moments_and_newton_same_under_repartitioning(spark):
     f5 = fit_logit_many(df.repartition(5), "y", [["a", "b"], ["a"]])
     for a, b in zip(f1, f5):
         assert np.allclose(a.coef, b.coef, rtol=1e-9) and math.isclose(a.log_likelihood, b.log_likelihood, rel_tol=1e-12)
+
+
+def test_summary_stands_for_all_rows(spark):
+    from lakeworks.operators.clustering import fit_many, weighted_summary
+
+    draw = np.random.default_rng(2)
+    far = draw.normal(50, 1, (40, 2))  # a small group far from the rest, and one value on a third of the rows
+    x = np.vstack((draw.normal(0, 1, (12_000, 2)), far, np.full((6_000, 2), 7.0)))
+    df = spark.createDataFrame([tuple(map(float, row)) for row in x], "a double, b double").repartition(6)
+    points, weights = weighted_summary(df, ["a", "b"], 2_000)
+    assert len(points) < 2_500 and math.isclose(weights.sum(), len(x), rel_tol=0.1)
+    assert (points[:, 0] > 30).sum() >= 20
+    whole, ones = weighted_summary(df, ["a", "b"], 40_000)
+    assert len(whole) == len(x) and (ones == 1).all()
+    best = min(fit_many(df, ["a", "b"], [3], (1, 2, 3)).values(), key=lambda m: m.cost)
+    assert sorted(best.centers[:, 0].round().tolist()) == [0, 7, 50]
+    assert not weighted_summary(df.where("false"), ["a", "b"])[1].size
