@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.keys import hash_split
+from lakeworks.operators.relational import number_sorted
 
 
 def ordinal_encode(col: Column, mapping: dict[str, int]) -> Column:
@@ -55,6 +56,46 @@ def standardize(df: DataFrame, columns: list[str], keep: list[str] = ()) -> Data
     return df.select(*keep, *exprs)
 
 
+def standard_scores(rows: DataFrame, sample: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Z-scores of ``columns`` by the mean and population standard deviation of ``sample``.
+
+    A missing value (null or NaN) and every value of a column that is constant in the sample score 0.
+    """
+    known = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
+    found = sample.agg(*[F.avg(known[c]).alias(f"m{i}") for i, c in enumerate(columns)], *[
+        F.when(F.min(known[c]) < F.max(known[c]), F.stddev_pop(known[c])).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    return {
+        c: F.coalesce((known[c] - F.lit(found[f"m{i}"])) / F.lit(found[f"s{i}"]), F.lit(0.0)) if found[f"s{i}"] else F.lit(0.0)
+        for i, c in enumerate(columns)
+    }
+
+
+def one_hot_vectors(rows: DataFrame, sample: DataFrame, columns: list[str], output: str) -> DataFrame:
+    """Add ``output``: one sparse vector per row with an indicator for each value that ``columns`` take in ``sample``.
+
+    Values are numbered on the cluster in code-point order and looked up by joins, so a
+    column may have millions of them: none becomes a column, and no list of them reaches
+    the driver.  Null and values that the sample lacks set no indicator.
+    """
+    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+
+    sizes = {}
+    for i, c in enumerate(columns):
+        numbers = number_sorted(sample.select(c).where(F.col(c).isNotNull()).distinct(), c, f"_level{i}")
+        size = numbers.count()
+        if size:
+            sizes[f"_level{i}"] = size
+            rows = rows.join(numbers, c, "left").withColumn(
+                f"_level{i}", F.coalesce(F.col(f"_level{i}") - 1, F.lit(size)).cast("double"))
+    vectors = [f"{name}_vector" for name in sizes]
+    if sizes:
+        # the encoder learns the number of levels from the highest one; any higher number stands for none
+        highest = rows.sparkSession.createDataFrame([tuple(float(size - 1) for size in sizes.values())], list(sizes))
+        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=vectors, handleInvalid="keep", dropLast=True)
+        rows = encoder.fit(highest).transform(rows)
+    return VectorAssembler(inputCols=vectors, outputCol=output).transform(rows).drop(*sizes, *vectors)
+
+
 def split_column(seed: str, test_share: float, *keys: Column) -> Column:
     """'test' or 'train' by a hash of the seed and the key columns."""
     return F.when(hash_split(seed, test_share, *keys), F.lit("test")).otherwise(F.lit("train"))

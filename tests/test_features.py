@@ -1,6 +1,13 @@
 from pyspark.sql import functions as F
 
-from lakeworks.operators.features import one_hot, ordinal_encode, split_column, standardize
+from lakeworks.operators.features import (
+    one_hot,
+    one_hot_vectors,
+    ordinal_encode,
+    split_column,
+    standard_scores,
+    standardize,
+)
 
 
 def test_one_hot_levels_nulls_and_reference_level(spark):
@@ -30,3 +37,18 @@ def test_split_depends_only_on_key(spark):
     b = {r.k: r.s for r in df.repartition(9).select("k", split_column("42", 0.2, F.col("k")).alias("s")).collect()}
     assert a == b and set(a.values()) == {"train", "test"}
     assert 0.15 < sum(v == "test" for v in a.values()) / len(a) < 0.25
+
+
+def test_one_hot_vectors_of_many_levels(spark):
+    sample = spark.range(200_000).select(F.col("id").cast("string").alias("city"), F.lit(None).cast("string").alias("none"))
+    rows = spark.createDataFrame([(1, "0", "x"), (2, "199999", None), (3, None, "x"), (4, "unseen", "x"), (4, "unseen", "x")],
+                                 "id int, city string, none string")
+    found = [(r.id, r.v.size, r.v.toArray().nonzero()[0].tolist()) for r in one_hot_vectors(rows, sample, ["city", "none"], "v").collect()]
+    last = sorted(map(str, range(200_000))).index("199999")
+    assert sorted(found) == [(1, 200_000, [0]), (2, 200_000, [last]), *[(k, 200_000, []) for k in (3, 4, 4)]]
+
+
+def test_scores_of_missing_and_constant_values(spark):
+    rows = spark.createDataFrame([(1.0, 5), (3.0, 5), (None, None), (float("nan"), 5)], "x double, c int")
+    scores = standard_scores(rows, rows, ["x", "c"])
+    assert [tuple(r) for r in rows.select(scores["x"], scores["c"]).collect()] == [(-1, 0), (1, 0), (0, 0), (0, 0)]
