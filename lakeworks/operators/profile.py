@@ -170,3 +170,16 @@ def grouped_stats(df: DataFrame, key: str, measures: list[str], stats=("mean", "
         out = out.join(wide, key, "left")
     order = [f"{m}_{s}" for m in measures for s in stats]
     return out.select(key, *[F.coalesce(F.col(c), F.lit(None).cast("double")).alias(c) for c in order])
+
+
+def column_fill(df: DataFrame) -> DataFrame:
+    """(column_name, null_rows, distinct_values) of every column; none for an empty table.
+
+    Each distinct value becomes one counted row, so no task holds all values of a column.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns]))
+    values = df.select(pairs.alias("p")).select("p.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values"))

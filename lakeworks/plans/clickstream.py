@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lakeworks.functions.text import normalize_text
 from lakeworks.functions.time import epoch_ms_hour
 from lakeworks.operators.sessions import event_phase, events_between_markers
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.sinks import external_table, find_partitions
+from lakeworks.sources.tables import PLAY_LOG, read_table
 
 PLAY_PAGE = "NextSong"
 HOME_PAGE = "Home"
@@ -37,6 +39,31 @@ def plays_between_home_visits(spark: SparkSession, root: str) -> DataFrame:
     return out.select("segments", F.col("avg_events").alias("avg_plays"))
 
 
+ARCHIVE = "logs.event_archive"
+
+
+def open_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the event archive, a folder ``event_date=<yyyy-MM-dd>`` of Parquet files per UTC day, as one table."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS logs")
+    spark.sql(f"DROP TABLE IF EXISTS {ARCHIVE}")  # the entry only: the files lie outside the catalog
+    days = StructType([*PLAY_LOG.fields, StructField("event_date", DateType())])
+    return external_table(spark, ARCHIVE, days, folder, partitioned_by=["event_date"])
+
+
+def archived_activity(spark: SparkSession) -> DataFrame:
+    """Events, plays and known users per day of the archive, days included that arrived after it was registered."""
+    return find_partitions(spark, ARCHIVE).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("users"),
+    )
+
+
+ARCHIVED_ACTIVITY_SQL = """
+SELECT epoch_ms(ts)::DATE AS event_date, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+  count(DISTINCT userId) FILTER (WHERE userId <> '') AS users
+FROM play_log GROUP BY event_date
+"""
 PLAYS_BETWEEN_HOME_VISITS_SQL = """
 WITH later AS (
   SELECT play.userId AS listener, (

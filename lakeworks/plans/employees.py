@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import profile
 from lakeworks.operators.cleaning import clean_table
+from lakeworks.operators.relational import filter_contains
+from lakeworks.operators.stats import order_grid
 from lakeworks.functions.text import canonicalize
 from lakeworks.sources.sinks import write_csv
 from lakeworks.sources.tables import read_table
@@ -63,6 +65,26 @@ def negative_values(spark: SparkSession, root: str) -> DataFrame:
     return profile.negative_values(_employees(spark, root), ["DrivingCommuterDistance", "AnnualSalary", "Age"])
 
 
+def mail_paid_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose paycheck method mentions mail in any spelling; rows without a method are left out."""
+    return filter_contains(_employees(spark, root), "PaycheckMethod", "mail")
+
+
+def hours_outlier_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly hours against the records' order by employee number, as counts in a hundred slices of the table."""
+    return order_grid(_employees(spark, root), ["EmployeeNumber", "HoursWeekly"], "HoursWeekly", 100)
+
+
+MAIL_PAID_EMPLOYEES_SQL = "SELECT * FROM employee_records WHERE PaycheckMethod ILIKE '%mail%'"
+HOURS_OUTLIER_CHART_SQL = """
+WITH placed AS (
+  SELECT HoursWeekly, row_number() OVER (ORDER BY EmployeeNumber NULLS FIRST, HoursWeekly NULLS FIRST) - 1 AS place,
+    count(*) OVER () AS n
+  FROM employee_records)
+SELECT (100 * place // n)::INTEGER AS slice, HoursWeekly, count(*)::BIGINT AS records FROM placed GROUP BY ALL
+"""
+
+
 def canonical_paycheck_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each raw paycheck label with its canonical form and row count."""
     counts = _employees(spark, root).groupBy(F.col("PaycheckMethod").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))

@@ -10,6 +10,7 @@ is published only when fully written, so a failed load never leaves it empty.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from lakeworks.functions.keys import surrogate_key
 from lakeworks.functions.time import epoch_ms_date, epoch_ms_text, epoch_ms_to_timestamp
+from lakeworks.operators.profile import column_fill
 from lakeworks.operators.quality import Check, constraint_violations, null_count, run_checks
 from lakeworks.operators.relational import register_sql_function, row_counts
 from lakeworks.operators.sessions import value_periods
@@ -140,13 +142,13 @@ def declared_schema(table: str) -> T.StructType:
     return T.StructType.fromDDL(TABLE_DDL[table])
 
 
-def create_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """Create those of the seven warehouse tables that are absent, empty; leave the others as they are."""
-    return {
-        name: spark.table(f"{DATABASE}.{name}") if spark.catalog.tableExists(f"{DATABASE}.{name}")
-        else publish(spark.createDataFrame([], declared_schema(name)), DATABASE, name)
-        for name in TABLE_DDL
-    }
+def create_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Drop and create the seven warehouse tables, empty, from their declared schemas.
+
+    Every table gets a fresh folder.  The files of a dropped one stay where they are, so
+    a reader that has opened it can finish.
+    """
+    return {name: publish(spark.createDataFrame([], declared_schema(name)), database, name) for name in TABLE_DDL}
 
 
 def load_table(df: DataFrame, table: str, mode: str, database: str = DATABASE) -> DataFrame:
@@ -302,6 +304,23 @@ def warehouse_constraint_report(spark: SparkSession, root: str) -> DataFrame:
     return constraint_report(_loaded_tables(spark, root))
 
 
+def _load(spark: SparkSession, root: str, database: str, mode: str) -> dict[str, DataFrame]:
+    """Load all seven tables, each from the stored ones before it."""
+    tables: dict[str, DataFrame] = {}
+
+    def load(table: str, rows: DataFrame) -> None:
+        tables[table] = load_table(rows, table, mode, database)
+
+    load("staging_events", stage_events(read_table(spark, root, "play_log")))
+    load("staging_songs", stage_songs(read_table(spark, root, "song_catalog")))
+    load("songplays", songplays(tables["staging_events"], tables["staging_songs"]))
+    load("users", users(tables["staging_events"]))
+    load("songs", songs_dim(tables["staging_songs"]))
+    load("artists", artists_dim(tables["staging_songs"]))
+    load("time", time_dim(tables["songplays"]))
+    return tables
+
+
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Stage both inputs, load the fact and four dimensions, check, report table sizes.
 
@@ -310,20 +329,30 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     keeps its former version until the new one is complete, so a load that fails
     at any step leaves no table empty or cut short.
     """
-    tables = {
-        "staging_events": load_table(stage_events(read_table(spark, root, "play_log")), "staging_events", "delete-load"),
-        "staging_songs": load_table(stage_songs(read_table(spark, root, "song_catalog")), "staging_songs", "delete-load"),
-    }
-    tables["songplays"] = load_table(songplays(tables["staging_events"], tables["staging_songs"]), "songplays", "delete-load")
-    tables["users"] = load_table(users(tables["staging_events"]), "users", "delete-load")
-    tables["songs"] = load_table(songs_dim(tables["staging_songs"]), "songs", "delete-load")
-    tables["artists"] = load_table(artists_dim(tables["staging_songs"]), "artists", "delete-load")
-    tables["time"] = load_table(time_dim(tables["songplays"]), "time", "delete-load")
+    tables = _load(spark, root, DATABASE, "delete-load")
     run_checks(spark, quality_checks(tables))
     counts = row_counts(tables, "table_name").collect()
     return spark.createDataFrame([tuple(r) for r in counts], "table_name string, row_count bigint")
 
 
+def warehouse_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Create the warehouse anew from its declared schemas, load it and describe every column.
+
+    The tables live in a database of their own, apart from the warehouse that reports read.
+    A required column may still hold nulls, which are counted here.
+    """
+    database = "warehouse_dictionary"
+    create_tables(spark, database)
+    tables = _load(spark, root, database, "append")
+    declared = spark.createDataFrame([
+        (table, field.name, position, field.dataType.simpleString().upper(), field.name in NOT_NULL.get(table, []))
+        for table in TABLE_DDL for position, field in enumerate(declared_schema(table).fields, 1)
+    ], "table_name string, column_name string, position int, data_type string, required boolean")
+    filled = [column_fill(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items()]
+    return declared.join(reduce(DataFrame.unionByName, filled), ["table_name", "column_name"], "left").select(
+        *declared.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("null_rows", "distinct_values")])
+
+
 def warehouse_append_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Rows per id after loading the users, songs and artists dimensions twice in append mode.
 
@@ -543,3 +572,13 @@ f AS (SELECT CAST(start_time AS DATE) AS ds, count(*) AS n FROM ({SONGPLAYS_FACT
 SELECT ds, e.n AS staged_events, coalesce(f.n, 0) AS songplays,
   (sum(coalesce(f.n, 0)) OVER (ORDER BY ds))::BIGINT AS fact_rows FROM e LEFT JOIN f USING (ds)
 """
+_LOADED_SQL = {
+    "staging_events": STAGING_EVENTS_SQL, "staging_songs": STAGING_SONGS_SQL, "songplays": SONGPLAYS_FACT_SQL,
+    "users": USERS_DIMENSION_SQL, "songs": SONGS_DIMENSION_SQL, "artists": ARTISTS_DIMENSION_SQL, "time": TIME_DIMENSION_SQL,
+}
+WAREHOUSE_DATA_DICTIONARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column.split()[0]}' AS column_name, {position} AS position,
+  '{column.split()[1].upper()}' AS data_type, {column.split()[0] in NOT_NULL.get(table, [])} AS required,
+  count(*) - count({column.split()[0]}) AS null_rows, count(DISTINCT {column.split()[0]}) AS distinct_values FROM ({sql})"""
+    for table, sql in _LOADED_SQL.items() for position, column in enumerate(TABLE_DDL[table].split(", "), 1)
+)

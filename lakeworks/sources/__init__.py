@@ -2,10 +2,10 @@
 
 from lakeworks.sources.sinks import (
     conform,
+    csv_table,
     external_table,
     publish,
     publish_partition,
-    read_csv,
     read_evolving,
     read_json_documents,
     read_json_lines,
@@ -18,10 +18,10 @@ from lakeworks.sources.tables import TABLE_SCHEMAS, read_table
 __all__ = [
     "TABLE_SCHEMAS",
     "conform",
+    "csv_table",
     "external_table",
     "publish",
     "publish_partition",
-    "read_csv",
     "read_evolving",
     "read_json_documents",
     "read_json_lines",

@@ -8,7 +8,8 @@ a retention policy to clear; nothing here deletes data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.session import job_dir, run_id
 
@@ -87,8 +88,6 @@ def publish_partition(df: DataFrame, database: str, table: str, partition_col: s
     the catalog table is pointed at it (added when new).  Readers see either
     the old or the new slice, never a partial one, and nothing is deleted.
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     base = job_dir(spark, database, table)
     _ensure_database(spark, database)
@@ -161,8 +160,9 @@ def grow_table(df: DataFrame, database: str, table: str) -> DataFrame:
 def write_csv(df: DataFrame, database: str, table: str) -> DataFrame:
     """Publish ``df`` as CSV with a header; fields with commas, quotes or newlines are quoted.
 
-    Nulls are written as ``\\N`` so that they stay distinct from empty strings
-    (written as ``""``) when the table is read back.
+    Nulls are written as ``\\N`` and empty strings as ``""``.  A text that begins with a
+    backslash gets another one in front, so none can be taken for a null.  The frame
+    returned reads the files back as they were; so does :func:`csv_table`.
     """
     options = {
         "header": "true",
@@ -172,21 +172,21 @@ def write_csv(df: DataFrame, database: str, table: str) -> DataFrame:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
-    return publish(df, database, table, fmt="csv", options=options)
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    marked = df.withColumns({c: F.when(_backslashed(c), F.concat(F.lit("\\"), F.col(_quote(c)))).otherwise(F.col(_quote(c))) for c in texts})
+    publish(marked, database, table, fmt="csv", options=options)
+    return csv_table(df.sparkSession, database, table)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, multiline: bool = True) -> DataFrame:
-    """Header CSV; a declared schema avoids an inference pass over the data."""
-    reader = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", str(multiline).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+def csv_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A table that :func:`write_csv` wrote, with its texts as they were."""
+    df = spark.table(f"{_quote(database)}.{_quote(table)}")
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.when(_backslashed(c), F.expr(f"substring({_quote(c)}, 2)")).otherwise(F.col(_quote(c))) for c in texts})
+
+
+def _backslashed(column: str) -> Column:
+    return F.col(_quote(column)).startswith("\\")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
@@ -196,7 +196,7 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> tuple[DataFrame,
     those that did not, set aside instead of failing the job.  The parsed lines are
     written to the shared folder once, so both come from one pass over the files.
     """
-    from pyspark.sql import functions as F, types as T
+    from pyspark.sql import types as T
 
     corrupt = "_corrupt_record"
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType(), True)])
@@ -215,8 +215,6 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> tuple[DataFrame,
 
 def read_raw_csv(spark: SparkSession, path: str, schema, null_token: str = "Null") -> DataFrame:
     """Headerless CSV with a byte-order mark, a null token and trailing blanks."""
-    from pyspark.sql import functions as F
-
     df = (
         spark.read.schema(schema)
         .option("header", "false")
@@ -243,8 +241,6 @@ def stage_json(spark: SparkSession, path: str, schema, json_paths: list[str] | N
     (``auto``); with them, the i-th JSONPath feeds the i-th schema column.
     Values that do not convert become null.
     """
-    from pyspark.sql import functions as F
-
     text = spark.read.text(path)
     if json_paths is None:
         lower = {f.name.lower(): f for f in schema.fields}
@@ -267,19 +263,26 @@ def read_evolving(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def external_table(spark: SparkSession, name: str, schema, location: str, fmt: str = "parquet",
                    partitioned_by: list[str] = ()) -> DataFrame:
-    """Declare a typed table over existing files (schema on read)."""
+    """Declare a typed table over existing files (schema on read); they are neither moved nor rewritten.
+
+    With ``partitioned_by`` the folders ``<column>=<value>`` found now become partitions;
+    :func:`find_partitions` adds those that arrive later.
+    """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt}{parts} LOCATION '{location}'")
-    if partitioned_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+    return find_partitions(spark, name) if partitioned_by else spark.table(name)
+
+
+def find_partitions(spark: SparkSession, name: str) -> DataFrame:
+    """Make all partition folders under a table's location visible in it."""
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df``'s columns to a declared schema (names matched case-insensitively)."""
-    from pyspark.sql import functions as F
-
     by_lower = {c.lower(): c for c in df.columns}
     return df.select(*[
         F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) if f.name.lower() in by_lower

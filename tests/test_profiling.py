@@ -3,6 +3,7 @@ import os
 import pytest
 
 from lakeworks.operators import profile
+from lakeworks.operators.stats import order_grid
 from lakeworks.plans import employees as em
 from lakeworks.plans import finance as fi
 from tests.oracle import assert_same
@@ -16,6 +17,8 @@ CASES = [
     (em.describe_numeric, em.DESCRIBE_NUMERIC_SQL),
     (em.negative_values, em.NEGATIVE_VALUES_SQL),
     (em.null_profile, em.NULL_PROFILE_SQL),
+    (em.mail_paid_employees, em.MAIL_PAID_EMPLOYEES_SQL),
+    (em.hours_outlier_chart, em.HOURS_OUTLIER_CHART_SQL),
     (fi.state_finance_stats, fi.STATE_FINANCE_STATS_SQL),
     (fi.negative_debt_to_equity, fi.NEGATIVE_DEBT_TO_EQUITY_SQL),
     (fi.debt_to_income_ratio, fi.DEBT_TO_INCOME_RATIO_SQL),
@@ -53,3 +56,15 @@ def test_profiles_on_small_rows(spark):
     assert desc["d"]["count"] == 3 and desc["d"].median == 2.0 and desc["i"].q3 == 2.0
     cat = profile.describe_categorical(df.select("s")).collect()[0]
     assert (cat["count"], cat.unique, cat.top, cat.freq) == (3, 2, "a", 2)
+
+
+def test_order_grid_splits_equal_rows_over_slices(spark):
+    df = spark.createDataFrame([(1, 5)] * 70 + [(2, None), (3, 6), (None, 7)], "k int, v int").repartition(4)
+    found = {(r.slice, r.v): r.records for r in order_grid(df, ["k"], "v", 10).collect()}
+    rows = sorted(((k or 0), v) for k, v in [(1, 5)] * 70 + [(2, 0), (3, 6), (None, 7)])
+    wanted = {}
+    for place, (_, v) in enumerate(rows):
+        cell = (10 * place // len(rows), v or None)
+        wanted[cell] = wanted.get(cell, 0) + 1
+    assert found == wanted
+    assert order_grid(df.where("false"), ["k"], "v", 10).count() == 0

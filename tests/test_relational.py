@@ -12,6 +12,7 @@ def test_project_filters_and_joins(spark):
     df = spark.createDataFrame([(1, "Alpha", None), (2, "beta", 3.0), (3, None, 1.0)], "`Business ID` int, name string, v double")
     assert rel.project(df, rename={"name": "n"}, drop=["v", "absent"]).columns == ["Business ID", "n"]
     assert [r.name for r in rel.filter_contains(df, "name", "ALP").collect()] == ["Alpha"]
+    assert rel.filter_contains(df, "name", r"a\b").count() == 2
     assert rel.drop_missing(df).count() == 1
     assert rel.fill_missing(df, 0.0, ["v"]).where("v = 0").count() == 1
     other = spark.createDataFrame([(1, "x"), (4, "y")], "`Business ID` int, name string")
@@ -127,7 +128,8 @@ def test_sort_limit_is_stable(spark):
 
 def test_csv_round_trip_of_awkward_text(spark):
     # made-up values chosen to need quoting
-    rows = [("a,b", 'say "hi"', "line1\nline2"), ("  padded  ", "", None), ("plain", "x", "y")]
+    rows = [("a,b", 'say "hi"', "line1\nline2"), ("  padded  ", "", None), ("plain", "x", "y"),
+            ("\\N", "\\\\N", "\\"), (None, "\\n", "a\\N")]
     df = spark.createDataFrame(rows, "p string, q string, r string")
     back = sinks.write_csv(df, "csv_test", "awkward")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

@@ -20,6 +20,7 @@ CASES = [
     (wh.warehouse_constraint_report, wh.WAREHOUSE_CONSTRAINT_REPORT_SQL),
     (wh.songplays_match_rate, wh.SONGPLAYS_MATCH_RATE_SQL),
     (wh.warehouse_append_rerun, wh.WAREHOUSE_APPEND_RERUN_SQL),
+    (wh.warehouse_data_dictionary, wh.WAREHOUSE_DATA_DICTIONARY_SQL),
     (wh.user_level_history, wh.USER_LEVEL_HISTORY_SQL),
     (wh.warehouse_listening_report, wh.WAREHOUSE_LISTENING_REPORT_SQL),
 ]
