@@ -79,3 +79,17 @@ def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> Dat
         (F.col("_cs") / F.col("_ca")).cast("double").alias("confidence"),
         (F.col("_cs") * F.lit(float(n)) / (F.col("_ca") * F.col("_cb"))).alias("lift"),
     )
+
+
+def recommendations(baskets: DataFrame, rules: DataFrame, basket: str) -> DataFrame:
+    """(``basket``, product, confidence): products that rules expect in a basket that lacks them.
+
+    A rule with one product as its consequent applies to a basket that holds its whole
+    antecedent but not that product; the highest confidence counts.  A basket meets a rule
+    only through the rule's first antecedent, so they are never all compared.
+    """
+    single = rules.where(F.size("consequent") == 1).select(
+        "antecedent", F.col("consequent")[0].alias("product"), "confidence", F.col("antecedent")[0].alias("_item"))
+    held = baskets.select(basket, "items", F.explode("items").alias("_item"))
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("product"))
+    return held.join(single, "_item").where(applies).groupBy(basket, "product").agg(F.max("confidence").alias("confidence"))

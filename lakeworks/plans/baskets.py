@@ -14,7 +14,7 @@ from lakeworks.functions.text import strip_ws
 from lakeworks.operators import baskets as mining
 from lakeworks.operators.features import one_hot, ordinal_encode
 from lakeworks.operators.relational import number_sorted
-from lakeworks.sources.sinks import publish, write_csv
+from lakeworks.sources.sinks import publish, write_csv, written
 from lakeworks.sources.tables import read_table
 
 MIN_SUPPORT_PCT = 9
@@ -65,6 +65,13 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return mining.association_rules(itemsets, n)
 
 
+def basket_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, the products that the association rules expect in its basket but that it lacks."""
+    baskets = written(_baskets(spark, root), "baskets")
+    itemsets, n = mining.frequent_itemsets(baskets, MIN_SUPPORT_PCT)
+    return mining.recommendations(baskets, mining.association_rules(itemsets, n), "OrderID")
+
+
 def region_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Lookup of trimmed region labels with 1-based ids in code-point order.
 

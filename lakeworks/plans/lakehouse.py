@@ -27,7 +27,7 @@ from lakeworks.functions.time import epoch_ms_date
 from lakeworks.operators.dedupe import keep_one_per_key
 from lakeworks.operators.relational import row_counts
 from lakeworks.sources.landing import parse_records
-from lakeworks.sources.sinks import grow_table, new_table, publish, read_json_lines
+from lakeworks.sources.sinks import grow_table, new_table, publish, read_evolving, read_json_lines, written
 from lakeworks.sources.tables import CUSTOMER_LANDING, TABLE_SCHEMAS, read_table
 
 DATABASE = "lakehouse"
@@ -256,6 +256,41 @@ def consent_change_audit(spark: SparkSession, root: str) -> DataFrame:
     return consent_changes(customers, readings)
 
 
+def purge_customers(zones: dict[str, DataFrame], emails: DataFrame) -> dict[str, DataFrame]:
+    """Publish the five trusted and curated zones again without the customers in ``emails`` (email).
+
+    A device's readings stay while another curated customer owns its serial; a training row
+    goes with either of its two readings.
+    """
+    def without(zone: str, column: str) -> DataFrame:
+        return zones[zone].join(emails.select(F.col("email").alias(column)), column, "left_anti").select(*zones[zone].columns)
+
+    kept = {
+        "customer_trusted": publish(without("customer_trusted", "email"), DATABASE, "customer_trusted"),
+        "accelerometer_trusted": publish(without("accelerometer_trusted", "user"), DATABASE, "accelerometer_trusted"),
+        "customer_curated": publish(without("customer_curated", "email"), DATABASE, "customer_curated"),
+    }
+    serials = kept["customer_curated"].select("serialNumber")
+    for zone, rows in (
+        ("step_trainer_trusted", zones["step_trainer_trusted"]),
+        ("machine_learning_curated", without("machine_learning_curated", "user")),
+    ):
+        kept[zone] = publish(rows.join(serials, "serialNumber", "left_semi").select(*rows.columns), DATABASE, zone)
+    return kept
+
+
+def consent_withdrawal_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lakehouse, purge everyone who withdrew research consent, and report each zone's rows before and after."""
+    customers, readings = _landing(spark, root, 2)
+    changes = consent_changes(customers, readings)
+    withdrawn = written(changes.where(F.col("change") == "withdrawn").select("email"), "withdrawn_consents")
+    zones = {name: zone for name, zone in build_zones(spark, root).items() if name not in LANDING}
+    before = dict(row_counts(zones, "zone").collect())
+    after = row_counts(purge_customers(zones, withdrawn), "zone").collect()
+    return spark.createDataFrame(
+        [(zone, before[zone], rows) for zone, rows in after], "zone string, rows_before bigint, rows_after bigint")
+
+
 CONSENT_CHANGE_AUDIT_SQL = """
 WITH r AS (
   SELECT *, coalesce(shareWithResearchAsOfDate, 0) <> 0 AS ok,
@@ -320,6 +355,24 @@ def growing_readings_table(spark: SparkSession, root: str) -> DataFrame:
     return grow_table(trusted.where(~early), DATABASE, "readings_by_day").select(*READING_COLUMNS, "day")
 
 
+def upload_report(spark: SparkSession, uploads_dir: str) -> DataFrame:
+    """Rows and known measurements of each upload in a folder of Parquet files whose columns grew over time.
+
+    ``uploads_dir`` holds folders ``upload=<number>``.  Columns that an upload lacks read as
+    null in it; files that give one column incompatible types make the read fail.
+    """
+    readings = read_evolving(spark, uploads_dir)
+    measured = [F.count(c).alias(f"known_{c}") for c in ("x", "y", "z") if c in readings.columns]
+    return readings.groupBy("upload").agg(F.count(F.lit(1)).alias("readings"), *measured)
+
+
+READINGS_UPLOAD_REPORT_SQL = """
+SELECT CASE WHEN "timeStamp" < 1656633600000 THEN 1 ELSE 2 END AS upload, count(*) AS readings, count(x) AS known_x,
+  count(y) AS known_y, count(z) FILTER ("timeStamp" >= 1656633600000) AS known_z
+FROM accelerometer_landing WHERE "timeStamp" IS NOT NULL GROUP BY upload
+"""
+
+
 def step_trainer_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """(sensorReadingTime, serialNumber) pairs occurring on more than one landing row."""
     devices = read_table(spark, root, "step_trainer_landing")
@@ -398,3 +451,19 @@ GROWING_READINGS_TABLE_SQL = _TRUSTED_CTE + """
 SELECT "user", "timeStamp", x, y, CASE WHEN "timeStamp" >= 1656633600000 THEN z END AS z,
   CAST(make_timestamp("timeStamp" * 1000) AS DATE) AS day FROM acc_trusted
 """
+_REMAINING_CTE = _TRUSTED_CTE + f""", changed AS ({CONSENT_CHANGE_AUDIT_SQL}),
+gone AS (SELECT email FROM changed WHERE change = 'withdrawn'),
+left_curated AS (SELECT * FROM curated WHERE email NOT IN (FROM gone)),
+left_steps AS (SELECT * FROM step_trusted WHERE serialNumber IN (SELECT serialNumber FROM left_curated)),
+left_readings AS (SELECT * FROM acc_trusted WHERE "user" NOT IN (FROM gone))
+"""
+CONSENT_WITHDRAWAL_PURGE_SQL = _REMAINING_CTE + """
+SELECT 'customer_trusted' AS zone, (SELECT count(*) FROM trusted) AS rows_before,
+  (SELECT count(*) FROM trusted WHERE email NOT IN (FROM gone)) AS rows_after
+UNION ALL SELECT 'accelerometer_trusted', (SELECT count(*) FROM acc_trusted), (SELECT count(*) FROM left_readings)
+UNION ALL SELECT 'customer_curated', (SELECT count(*) FROM curated), (SELECT count(*) FROM left_curated)
+UNION ALL SELECT 'step_trainer_trusted', (SELECT count(*) FROM step_trusted), (SELECT count(*) FROM left_steps)
+UNION ALL SELECT 'machine_learning_curated',
+  (SELECT count(*) FROM step_trusted s JOIN acc_trusted a ON s.sensorReadingTime = a.timeStamp),
+  (SELECT count(*) FROM left_steps s JOIN left_readings a ON s.sensorReadingTime = a.timeStamp)
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from lakeworks.functions.keys import surrogate_key
 from lakeworks.functions.time import epoch_ms_date, epoch_ms_text, epoch_ms_to_timestamp
 from lakeworks.operators.profile import column_fill
 from lakeworks.operators.quality import Check, constraint_violations, null_count, run_checks
-from lakeworks.operators.relational import register_sql_function, row_counts
+from lakeworks.operators.relational import register_sql_function, register_vectorized_function, row_counts, sql_query
 from lakeworks.operators.sessions import value_periods
 from lakeworks.sources.sinks import conform, publish, publish_partition, stage_json
 from lakeworks.sources.tables import PLAY_LOG, read_table
@@ -223,6 +224,75 @@ def songplays_match_rate(spark: SparkSession, root: str) -> DataFrame:
     ).select("plays", "matched", "unmatched", F.try_divide(F.col("matched").cast("double"), F.col("plays")).alias("match_rate"))
 
 
+def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """(artist, song, length, plays) of the plays that match no staged song by title, artist and length."""
+    keys = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    missed = events.where(F.col("page") == "NextSong").join(keys, ["song", "artist", "length"], "left_anti")
+    return missed.groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("plays"))
+
+
+def unmatched_play_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Why song plays find no catalog song, and the closest title of the same artist.
+
+    Titles are compared by edit distance; ties go to the closer duration, then to the first id.
+    """
+    events, songs = _staged(spark, root)
+    missed = unmatched_plays(events, songs)
+    catalog = songs.where(F.col("artist_name").isNotNull()).select(
+        F.col("artist_name").alias("artist"), "title", "duration", "song_id").distinct()
+    distance = F.levenshtein("song", "title")
+    apart = F.when(F.col("length").isNotNull(), F.abs(F.col("duration") - F.col("length")))
+    closest = missed.join(catalog, "artist").groupBy("artist", "song", "length").agg(
+        F.lit(True).alias("_artist"),
+        F.coalesce(F.bool_or(F.col("song") == F.col("title")), F.lit(False)).alias("_title"),
+        # an unknown duration is further away than any other
+        F.min(F.when(distance.isNotNull(), F.struct(
+            distance.alias("distance"), (F.col("length").isNotNull() & F.col("duration").isNull()).alias("_unknown"),
+            apart.alias("_apart"), "song_id"))).alias("_best"),
+    )
+    same = reduce(lambda a, b: a & b, [F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("artist", "song", "length")])
+    reason = F.when(F.col("c._artist").isNull(), "unknown_artist").when(~F.col("c._title"), "unknown_title").otherwise("length_differs")
+    return missed.alias("m").join(closest.alias("c"), same, "left").select(
+        "m.artist", "m.song", "m.length", "plays", reason.alias("reason"),
+        F.col("c._best.song_id").alias("suggested_song_id"), F.col("c._best.distance").alias("distance"))
+
+
+def fold_text(texts: pd.Series) -> pd.Series:
+    """Letters and digits only, without accents and case: ``"Beyoncé - Déjà Vu!"`` becomes ``"beyonce deja vu"``."""
+    plain = texts.str.normalize("NFKD").str.replace(r"[\u0300-\u036f]", "", regex=True).str.casefold()
+    return plain.str.replace(r"[\W_]+", " ", regex=True).str.strip()
+
+
+FOLDED_MATCHES = """
+SELECT missed.artist, missed.song, missed.plays, min(songs.song_id) AS songid
+FROM (SELECT artist, song, plays, folded(artist) AS artist_key, folded(song) AS song_key FROM missed_songs) AS missed
+JOIN (SELECT song_id, folded(artist_name) AS artist_key, folded(title) AS song_key
+      FROM (SELECT DISTINCT song_id, artist_name, title FROM catalog_songs)) AS songs
+  ON missed.artist_key = songs.artist_key AND missed.song_key = songs.song_key
+WHERE missed.song_key <> ''
+GROUP BY missed.artist, missed.song, missed.plays
+"""
+
+
+def folded_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Songs played under a spelling that the catalog lacks, matched without accents, case and punctuation.
+
+    SQL has no function that strips accents, so one is registered that works on whole Arrow
+    batches; it sees each distinct song once.
+    """
+    spark = events.sparkSession
+    titles = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
+    missed = events.where(F.col("page") == "NextSong").join(titles, ["song", "artist"], "left_anti")
+    missed = missed.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    register_vectorized_function(spark, "folded", fold_text, "string")
+    return sql_query(spark, FOLDED_MATCHES, {"missed_songs": missed, "catalog_songs": songs})
+
+
+def songplays_folded_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Plays that would find their song if accents, case and punctuation did not count."""
+    return folded_matches(*_staged(spark, root))
+
+
 def users_dimension(spark: SparkSession, root: str, mode: str = "delete-load") -> DataFrame:
     """Load the users dimension (distinct user, name, gender and level of plays) in the given mode."""
     events, _ = _staged(spark, root)

@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.plans.lakehouse import FEEDS, READING_COLUMNS, trusted_customers
-from lakeworks.session import job_dir
+from lakeworks.operators.dedupe import keep_one_per_key
+from lakeworks.plans.lakehouse import CUSTOMER_COLUMNS, FEEDS, READING_COLUMNS, trusted_customers
+from lakeworks.session import job_dir, run_id
 from lakeworks.sources.landing import parse_records
 from lakeworks.sources.sinks import publish
-from lakeworks.sources.tables import ACCELEROMETER_LANDING, LANDING_LINES, read_table, table_path
+from lakeworks.sources.tables import ACCELEROMETER_LANDING, CUSTOMER_LANDING, LANDING_LINES, read_table, table_path
 
 
 def _new_files(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -110,3 +112,62 @@ def accelerometer_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     landing = _matching(table_path(root, "accelerometer_landing_lines"))
     readings, _ = ingest_reading_lines(spark, landing, _progress_dir(spark, root, "accelerometer_landing_stream"))
     return readings
+
+
+def latest_registrations(customers: DataFrame) -> DataFrame:
+    """The latest registration of each email; of equals the one with the greater values, column by column."""
+    return keep_one_per_key(customers.select(*CUSTOMER_COLUMNS), ["email"], ["registrationDate"], ascending=False)
+
+
+def update_customers(
+    spark: SparkSession, landing_dir: str, start: DataFrame, output_dir: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Merge every landing file of raw customer lines not yet processed into the stored customers.
+
+    Returns all ``(customers, rejected)``.  ``start`` is the content before the first file.
+    Each batch writes a whole new version of the table beside its rejected lines, then notes
+    it in a log, which a restart reads.  The latest registration wins in whatever order the
+    files come, so a batch that is run again after a failure changes nothing.
+    """
+    def note(batch: int, path: str) -> None:
+        spark.createDataFrame([(batch, path)], "batch long, path string").coalesce(1).write.mode("append").parquet(f"{output_dir}/log")
+
+    def log() -> DataFrame:
+        return spark.read.schema("batch long, path string").parquet(f"{output_dir}/log")
+
+    def current() -> DataFrame:
+        path = log().agg(F.max_by("path", "batch")).first()[0]
+        return spark.read.schema(CUSTOMER_LANDING).parquet(f"{path}/customers")
+
+    def merge(parsed: DataFrame, batch: int) -> None:
+        path = f"{output_dir}/versions/{batch}-{run_id()}"
+        parsed.write.parquet(f"{path}/parsed")
+        parsed = spark.read.schema(parsed.schema).parquet(f"{path}/parsed")
+        records = parsed.where(F.col("reason").isNull()).select(*CUSTOMER_COLUMNS)
+        latest_registrations(current().unionByName(records)).write.parquet(f"{path}/customers")
+        note(batch, path)
+
+    try:
+        log().head()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        first = f"{output_dir}/versions/start-{run_id()}"
+        latest_registrations(start).write.parquet(f"{first}/customers")
+        note(-1, first)
+    lines = _new_files(spark, landing_dir, LANDING_LINES, max_files_per_trigger)
+    parsed = parse_records(lines, CUSTOMER_LANDING, FEEDS["customer"][1])
+    parsed.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output_dir}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    # of a batch that ran twice, the last version counts
+    batches = log().where("batch >= 0").groupBy("batch").agg(F.max("path").alias("path")).collect()
+    folders = [f"{row.path}/parsed" for row in batches]
+    every = spark.read.schema(parsed.schema).parquet(*folders) if folders else spark.createDataFrame([], parsed.schema)
+    return current(), every.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+
+
+def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per customer: the landed customers, updated by the stream of later registration lines."""
+    landing = _matching(table_path(root, "customer_landing_lines"))
+    start = read_table(spark, root, "customer_landing")
+    return update_customers(spark, landing, start, _progress_dir(spark, root, "current_customers"))[0]

@@ -57,6 +57,13 @@ def test_itemsets_and_rules_against_brute_force(spark, scale):
     assert set(got_rules) == set(rules)
     for k, (s, c, l) in got_rules.items():
         assert abs(s - float(rules[k][0])) < 1e-12 and abs(c - float(rules[k][1])) < 1e-12 and abs(l - float(rules[k][2])) < 1e-9
+    wanted = {}
+    for order, items in ((r.OrderID, set(r["items"])) for r in bk.order_baskets(spark, root).collect()):
+        for (a, b), (_, confidence, _) in rules.items():
+            if len(b) == 1 and set(a) <= items and b[0] not in items:
+                wanted[order, b[0]] = max(wanted.get((order, b[0]), 0), confidence)
+    found = {(r.OrderID, r["product"]): r.confidence for r in bk.basket_recommendations(spark, root).collect()}
+    assert set(found) == set(wanted) and all(abs(found[k] - float(wanted[k])) < 1e-12 for k in found)
     summary = bk.market_basket_job(spark, root).collect()[0]
     assert (summary.orders, summary.itemsets, summary.rules) == (n, len(frequent), len(rules))
     assert summary.empty_baskets == sum(1 for b in baskets if not b)

@@ -3,14 +3,21 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.plans import lakehouse as lh
 from lakeworks.plans import transactions, warehouse
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.landing import parse_records
-from lakeworks.sources.tables import ACCELEROMETER_LANDING, CUSTOMER_LANDING, SHOP_TRANSACTIONS, SONG_CATALOG
-from lakeworks.streaming.incremental import ingest_reading_lines
+from lakeworks.sources.tables import (
+    ACCELEROMETER_LANDING,
+    CUSTOMER_LANDING,
+    SHOP_TRANSACTIONS,
+    SONG_CATALOG,
+    TABLE_SCHEMAS,
+)
+from lakeworks.streaming.incremental import current_customers, ingest_reading_lines, latest_registrations, update_customers
 from tests.oracle import assert_same
 
 # Made-up lines, good and broken, each with the reason expected for it.
@@ -69,6 +76,7 @@ def test_files_are_ingested_once_in_any_grouping(spark):
 def test_growing_table_and_consent_audit(spark, odd):
     assert_same(lh.growing_readings_table(spark, odd), odd, lh.GROWING_READINGS_TABLE_SQL)
     assert_same(lh.consent_change_audit(spark, odd), odd, lh.CONSENT_CHANGE_AUDIT_SQL)
+    assert_same(lh.consent_withdrawal_purge(spark, odd), odd, lh.CONSENT_WITHDRAWAL_PURGE_SQL)
 
 
 def test_consent_given_and_withdrawn(spark):
@@ -112,3 +120,55 @@ def test_backfill_by_date(spark):
     songs = warehouse.stage_songs(spark.createDataFrame([], SONG_CATALOG))
     out = [tuple(r) for r in warehouse.backfill(spark, folder, songs).collect()]
     assert out == [(dt.date(2021, 1, 1), 2, 2, 2), (dt.date(2021, 1, 2), 1, 0, 2), (dt.date(2021, 1, 3), 1, 1, 3)]
+
+
+def test_purge_keeps_shared_devices(spark):
+    def customer(mail, day, serial, share):
+        return (None, mail, None, None, serial, day, None, share, None)
+
+    folder = job_dir(spark, "test_purge", run_id())
+    people = [customer("gone", 1, "s", 5), customer("gone", 2, "s", 0), customer("stays", 1, "s", 5), customer("left", 1, "t", 5), customer("left", 3, "t", None)]
+    readings = [(mail, 7, 0.0, 0.0, 0.0) for mail in ("gone", "gone", "stays", "left")]
+    for name, rows in (("customer_landing", people), ("accelerometer_landing", readings), ("step_trainer_landing", [(7, "s", 1), (7, "t", 1)])):
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    found = {r.zone: (r.rows_before, r.rows_after) for r in lh.consent_withdrawal_purge(spark, folder).collect()}
+    assert found == {
+        "customer_trusted": (3, 1), "accelerometer_trusted": (4, 1), "customer_curated": (3, 1),
+        "step_trainer_trusted": (2, 1), "machine_learning_curated": (8, 1),
+    }
+
+
+def test_customers_are_current_whatever_the_order_of_files(spark):
+    def line(mail, day, name="n"):
+        return json.dumps({"customerName": name, "email": mail, "serialNumber": "s", "registrationDate": day})
+
+    start = spark.createDataFrame([("old", "a", None, None, "s", 5, None, None, None), ("b", "b", None, None, "s", None, None, None, None)], CUSTOMER_LANDING)
+    files = [[line("a", 9), line("c", 1)], [line("a", 7), "broken", line("b", 2, "x"), line("b", 2, "y")], [line("c", None), line("a", 9)]]
+    for order in ([0, 1, 2], [2, 1, 0]):
+        folder = job_dir(spark, "test_customers", run_id())
+        for k in order:
+            spark.createDataFrame([(f"f{k}", text) for text in files[k]], "file_name string, line string").coalesce(1).write.mode(
+                "append").parquet(f"{folder}/landing")
+            for _ in range(2):  # the second run finds no new file
+                customers, rejected = update_customers(spark, f"{folder}/landing", start, f"{folder}/out")
+        assert sorted((r.email, r.registrationDate, r.customerName) for r in customers.collect()) == [("a", 9, "n"), ("b", 2, "y"), ("c", 1, "n")]
+        assert [tuple(r) for r in rejected.collect()] == [("f1", "broken", "not_json")]
+
+
+def test_current_customers_of_the_tables(spark, odd):
+    lines = spark.read.parquet(f"{odd}/customer_landing_lines.parquet")
+    records = parse_records(lines, CUSTOMER_LANDING, lh.FEEDS["customer"][1]).where("reason is null")
+    every = spark.read.parquet(f"{odd}/customer_landing.parquet").unionByName(records.select(*CUSTOMER_LANDING.names))
+    wanted = sorted(map(tuple, latest_registrations(every).collect()), key=repr)
+    for _ in range(2):
+        assert sorted(map(tuple, current_customers(spark, odd).collect()), key=repr) == wanted
+
+
+def test_uploads_of_different_types_fail(spark):
+    folder = job_dir(spark, "test_uploads", run_id())
+    spark.createDataFrame([("a", 1.0)], "user string, x double").write.parquet(f"{folder}/upload=1")
+    spark.createDataFrame([("a", 1.0, 2.0)], "user string, x double, z double").write.parquet(f"{folder}/upload=2")
+    assert sorted(map(tuple, lh.upload_report(spark, folder).collect())) == [(1, 1, 1, 0), (2, 1, 1, 1)]
+    spark.createDataFrame([("a", "far")], "user string, x string").write.parquet(f"{folder}/upload=3")
+    with pytest.raises(Exception, match="(?i)merge"):
+        lh.upload_report(spark, folder).collect()

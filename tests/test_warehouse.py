@@ -82,3 +82,43 @@ def test_constraint_report_counts(spark, odd):
     assert report[("songplays", "playid", "max_length")] == 0
     assert ("time", "weekday", "max_length") in report
     assert len(report) == 4 + 7 + sum(len(v) for v in wh.TEXT_LIMITS.values())
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_suggestions_against_plain_search(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    events, songs = (df.collect() for df in wh._staged(spark, root))
+    by_artist = {}
+    for s in songs:
+        by_artist.setdefault(s.artist_name, set()).add((s.title, s.duration, s.song_id))
+    missed = {}
+    for e in events:
+        known = e.artist is not None and by_artist.get(e.artist, ())
+        if e.page == "NextSong" and not (e.length is not None and any((t, d) == (e.song, e.length) and t is not None for t, d, _ in known or ())):
+            missed[e.artist, e.song, e.length] = missed.get((e.artist, e.song, e.length), 0) + 1
+    found = {(r.artist, r.song, r.length): r for r in wh.unmatched_play_suggestions(spark, root).collect()}
+    assert {k: r.plays for k, r in found.items()} == missed
+    for (artist, song, length), r in list(found.items())[:1500]:
+        own = by_artist.get(artist, ()) if artist is not None else ()
+        reason = "unknown_artist" if not own else "length_differs" if song is not None and any(t == song for t, _, _ in own) else "unknown_title"
+        best = min(((edit_distance(song, t), abs(d - length) if length is not None else 0, i) for t, d, i in own if t is not None and d is not None),
+                   default=(None, None, None)) if song is not None else (None, None, None)
+        assert (r.reason, r.distance, r.suggested_song_id) == (reason, best[0], best[2])
+
+
+def test_songs_match_without_accents_and_punctuation(spark):
+    events = spark.createDataFrame(
+        [("NextSong", "Beyonc\u00e9", "D\u00e9j\u00e0 Vu"), ("NextSong", "BEYONCE", "deja  vu!"), ("NextSong", "BEYONCE", "deja  vu!"),
+         ("NextSong", "Abba", "SOS"), ("NextSong", None, None), ("NextSong", "?", "!"), ("Home", "beyonce", "deja vu")], "page string, artist string, song string")
+    songs = spark.createDataFrame([("s2", "Beyonc\u00e9", "D\u00e9j\u00e0 Vu"), ("s1", "Beyonce\u0301", "Deja-vu"), ("s3", "Abba", "S.O.S."), ("s4", "-", "..")],
+                                  "song_id string, artist_name string, title string")
+    assert [tuple(r) for r in wh.folded_matches(events, songs).collect()] == [("BEYONCE", "deja  vu!", 2, "s1")]
