@@ -31,7 +31,7 @@ ALLOWED = [
     rf"^(?=[^/]*/[^/]*/[^/]*/)[/_=+-]*+(?:{PATH_PART}(?:[/_=+-]++|$))++$",
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|x{6}|(.)\1{7}",
     r"(?i)0123456789|abcdefghij|1234567890",
-    r"^([A-Za-z]{2,}|[0-9]{1,4})([_=+-]+([A-Za-z]{2,}|[0-9]{1,4}))+$",
+    r"^(?:[A-Za-z]{2,}+|[0-9]{1,4}+)(?:[_=+-]++(?:[A-Za-z]{2,}+|[0-9]{1,4}+))++$",
 ]
 
 
@@ -51,32 +51,51 @@ def find(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), ends).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
+#: Candidates hold no characters beyond these codes.
+LOWEST, HIGHEST = ord("+"), ord("z")
+
+
 def highest_entropy(value: Column, width: int = WINDOW) -> Column:
-    """Shannon entropy of the most random window of ``width`` characters.
+    """Shannon entropy of the most random window of ``width`` characters from ``+`` to ``z``.
 
-    The window's entropy is log2(width) less the mean of log2(n) over its
-    characters, n being how often each occurs.  A step of the window changes the
-    counts of the character that leaves and of the one that enters only.
+    The window's entropy is log2(width) less the mean of log2(n) over its characters, n
+    being how often each occurs.  The counts move along with the window: each step adds
+    the character that enters and takes off the one that leaves, so the work grows with
+    the length of the string.
     """
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
-    def times(text: Column, character: Column) -> Column:
-        return F.length(text) - F.length(F.replace(text, character, F.lit("")))
+    # the counts are a text with one character for each code, as Spark changes a text faster than an array
+    none = "0"
+
+    def count(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substr(counts, code, F.lit(1))) - ord(none)
+
+    def changed(counts: Column, code: Column, by: int) -> Column:
+        return F.overlay(counts, F.chr(count(counts, code) + (ord(none) + by)), code, 1)
+
+    def moved(state: Column, at: Column, codes: Column, full: bool) -> Column:
+        """Add the character at a place; take off the one that a full window leaves behind."""
+        counts, enters = state["counts"], codes[at]
+        now = state["now"] + weight(count(counts, enters) + 1) - weight(count(counts, enters))
+        if not full:
+            return F.struct(changed(counts, enters, 1).alias("counts"), now.alias("now"), F.lit(float("inf")).alias("least"))
+        leaves = codes[at - width]
+        now = F.when(enters == leaves, state["now"]).otherwise(now + weight(count(counts, leaves) - 1) - weight(count(counts, leaves)))
+        both = F.when(enters == leaves, counts).otherwise(changed(changed(counts, enters, 1), leaves, -1))
+        return F.struct(both.alias("counts"), now.alias("now"), F.least(state["least"], now).alias("least"))
 
-    def step(state: Column, at: Column) -> Column:
-        window = F.substr(value, at, F.lit(width))
-        leaves, enters = F.substr(value, at, F.lit(1)), F.substr(value, at + width, F.lit(1))
-        n = times(window, leaves)
-        m = times(window, enters) - F.when(leaves == enters, 1).otherwise(0)
-        now = state["now"] + weight(n - 1) - weight(n) + weight(m + 1) - weight(m)
-        return F.struct(now.alias("now"), F.least(state["least"], now).alias("least"))
+    def windows(codes: Column) -> Column:
+        start = F.struct(F.lit(none * (HIGHEST - LOWEST + 1)).alias("counts"), F.lit(0.0).alias("now"), F.lit(float("inf")).alias("least"))
+        first = F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), start, lambda state, at: moved(state, at, codes, False))
+        first = F.struct(first["counts"].alias("counts"), first["now"].alias("now"), first["now"].alias("least"))
+        more = F.when(F.size(codes) > width, F.sequence(F.lit(width), F.size(codes) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(more, first, lambda state, at: moved(state, at, codes, True), lambda state: state["least"])
 
-    first = F.substr(value, F.lit(1), F.lit(width))
-    start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda total, c: total + weight(times(first, c)))
-    steps = F.when(F.length(value) > width, F.sequence(F.lit(1), F.length(value) - width)).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(start.alias("now"), start.alias("least")), step, lambda state: state["least"])
-    return F.log2(F.lit(float(width))) - least / width
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - (LOWEST - 1))
+    # as the only item of an array, the codes are taken once and not at every step
+    return F.log2(F.lit(float(width))) - F.transform(F.array(codes), windows)[0] / width
 
 
 def is_random(value: Column) -> Column:
@@ -120,7 +139,10 @@ def redact(docs: DataFrame) -> DataFrame:
             F.concat(state["out"], F.substr(text, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0))),
                      F.lit("["), x["kind"], F.lit("]")).alias("out"))),
         lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
-    return scan(docs).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    # a column of the same name is put aside
+    own = docs.withColumnRenamed("secrets", "_own_secrets") if "secrets" in docs.columns else docs
+    found = scan(own).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    return found.withColumnRenamed("_own_secrets", "secrets")
 
 
 def document_secrets(spark, root: str) -> DataFrame:
