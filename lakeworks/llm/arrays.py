@@ -85,6 +85,24 @@ def packed(parts: Iterator[tuple[int, tuple[np.ndarray, ...]]]) -> Iterator[pa.R
         })
 
 
+def compact(values: np.ndarray) -> np.ndarray:
+    """Ascending 64-bit numbers as bytes that a shuffle compresses well.
+
+    Holds the differences without the low bits that are zero in all numbers.  Bytes of
+    equal weight lie side by side, so the upper ones, which are nearly all zero, take no space.
+    """
+    every = int(np.bitwise_or.reduce(values)) if len(values) else 1
+    shift = (every & -every).bit_length() - 1 if every else 0
+    steps = np.diff(values >> np.uint64(shift), prepend=np.uint64(0))
+    return np.append(steps.view(np.uint8).reshape(-1, 8).T.ravel(), np.uint8(shift))
+
+
+def expanded(data: np.ndarray) -> np.ndarray:
+    """The numbers that ``compact`` packed."""
+    steps = np.ascontiguousarray(data[:-1].reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64) << np.uint64(data[-1])
+
+
 PACKED = "part int, arrays array<binary>"
 
 

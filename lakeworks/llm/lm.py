@@ -1,11 +1,14 @@
-"""Word bigram language model with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram language model of order two or three with interpolated modified Kneser-Ney smoothing.
 
-Three scans of the texts: count words, count word pairs, score.  Counts are
-taken per task, shuffled as packed arrays by key range and kept as sorted hash
-arrays in the shared folder, which scoring workers memory-map (see ``arrays``).
-No count is dropped, and nothing larger than one row of figures per range
-reaches the driver.  A frequent word adds one entry per task, so it does not
-weigh on one range.
+The texts are scanned once for each order and once to be scored.  Counts are taken per
+task, shuffled as packed arrays by key range and kept as sorted hash arrays in the shared
+folder, which scoring workers memory-map (see ``arrays``).  No count is dropped, and
+nothing larger than one row of figures per range reaches the driver.  A frequent word adds
+one entry per task, so it does not weigh on one range.
+
+Words are known by their place among all words, pairs by their place among all pairs, and
+a triple is a pair with the word after it.  Below the highest order, counts say after how
+many different words an entry occurs, except at the start of a text.
 
 Tokens are the words of a text, with A to Z in lower case, then one end mark.
 The end mark of the text before is the context of a first word.
@@ -24,22 +27,23 @@ from pyspark.sql import functions as F
 from lakeworks.llm.arrays import (
     KEYS_AT_ONCE,
     SortedKeys,
-    by_range,
+    compact,
     count_keys,
+    expanded,
     packed,
     parts_of,
+    range_starts,
     save,
     shuffled,
     unpacked,
 )
-from lakeworks.llm.words import Words, mix, slices, text_bytes, unmix
+from lakeworks.llm.words import STEP, Words, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
 #: Stands for the end of a text; word hashes are spread over all 64-bit values.
 END = np.uint64(0x5D3C_0B1E_77A1_42F9)
 LOW = np.uint64(0xFFFFFFFF)
-PLACE = np.uint64(32)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,15 +74,18 @@ class Discounts:
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """Where a model's arrays are, and the few figures that are not in them."""
+class NgramModel:
+    """Where a model's arrays are, and the few figures that are not in them.
+
+    ``discounts`` are those of words, pairs and, in a model of order three, triples.
+    """
 
     folder: str
     word_sizes: list[int]
     pair_sizes: list[int]
+    triple_sizes: list[int] | None
     total: int
-    pair_discounts: Discounts
-    word_discounts: Discounts
+    discounts: list[Discounts]
     left_to_unseen: float
     tokens: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] = tokens
 
@@ -91,8 +98,37 @@ class BigramModel:
         return sum(self.pair_sizes)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], keys_of, parts: int) -> Iterator[pa.RecordBatch]:
-    """Count the keys of a task's texts and send them on by range, a few million at a time."""
+class PairKeys:
+    """Turns two word places into one well-spread key and back.
+
+    Keys take no more bits than the vocabulary needs, at the upper end of 64, so that
+    differences of sorted keys are short.
+    """
+
+    def __init__(self, vocabulary: int):
+        self.bits = np.uint64(max(int(vocabulary).bit_length(), 1))
+        self.shift = np.uint64(64) - np.uint64(2) * self.bits
+        self.back = np.uint64(pow(int(STEP), -1, 1 << 64))
+
+    def of(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        both = before.astype(np.uint64) << self.bits | after.astype(np.uint64)
+        return both * STEP << self.shift
+
+    def words(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        both = (keys >> self.shift) * self.back << self.shift >> self.shift
+        return both >> self.bits, both & ((np.uint64(1) << self.bits) - np.uint64(1))
+
+
+def _sent(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Cut sorted keys with their counts into parts, given the smallest key of each."""
+    cuts = np.append(np.searchsorted(keys, starts), len(keys))
+    for part in np.flatnonzero(np.diff(cuts)):
+        own = slice(cuts[part], cuts[part + 1])
+        yield int(part), (compact(keys[own]), compact(np.cumsum(counts[own], dtype=np.uint64)))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], keys_of, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the keys of a task's texts and send them on by part, a few million at a time."""
     held, size = [], 0
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
@@ -101,10 +137,10 @@ def _gathered(batches: Iterator[pa.RecordBatch], keys_of, parts: int) -> Iterato
             held.append(keys)
             size += len(keys)
             if size >= KEYS_AT_ONCE:
-                yield from packed(by_range(*count_keys(np.concatenate(held)), parts))
+                yield from packed(_sent(*count_keys(np.concatenate(held)), starts))
                 held, size = [], 0
     if held:
-        yield from packed(by_range(*count_keys(np.concatenate(held)), parts))
+        yield from packed(_sent(*count_keys(np.concatenate(held)), starts))
 
 
 def _figures(part: int, size: int, total: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -120,10 +156,15 @@ FIGURES = "part int, size long, total long, seen array<long>, thrice long"
 
 
 def _sorted_counts(folder: str, name: str):
-    """Merge the counts of each range and write them as sorted arrays."""
+    """Merge the counts of each part and write them as sorted arrays."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (keys, counts) in unpacked(batches, np.uint64, np.uint32).items():
-            keys, counts = count_keys(keys, counts.astype(np.int64))
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in batches:
+            for part, arrays in zip(batch["part"].to_pylist(), batch["arrays"]):
+                keys, sums = (expanded(np.frombuffer(a.as_buffer(), np.uint8)) for a in arrays)
+                found.setdefault(part, []).append((keys, np.diff(sums, prepend=np.uint64(0)).astype(np.int64)))
+        for part, held in found.items():
+            keys, counts = count_keys(*(np.concatenate(x) for x in zip(*held)))
             save(folder, f"{name}-{part}", keys)
             save(folder, f"{name}-count-{part}", counts.astype(np.uint32 if counts.max() <= int(LOW) else np.uint64))
             yield _figures(part, len(keys), int(counts.sum()), counts)
@@ -141,150 +182,251 @@ def _total(rows: list) -> list[int]:
     return [sum(row["seen"][k] for row in rows) for k in range(4)]
 
 
-def pair_keys(places: np.ndarray, rows: np.ndarray, end: int) -> np.ndarray:
-    """Keys of each token with the one before it, from their places in the vocabulary."""
+def previous(places: np.ndarray, rows: np.ndarray, first: int) -> np.ndarray:
+    """The place before each one in its row; ``first`` before the first."""
     before = np.empty_like(places)
     before[1:] = places[:-1]
-    before[rows[:-1]] = end
-    return mix(before.astype(np.uint64) << PLACE | places.astype(np.uint64))
+    before[rows[:-1]] = first
+    return before
+
+
+def found_at(held: SortedKeys, keys: np.ndarray) -> np.ndarray:
+    """Place of each key, in any order, in the whole array; -1 if it isn't there."""
+    distinct, back = np.unique(keys, return_inverse=True)
+    return held.find(distinct)[back]
+
 
+def taken(held: SortedKeys, name: str, places: np.ndarray) -> np.ndarray:
+    """Values beside the keys at places in any order; 0 at -1."""
+    order = np.argsort(places, kind="stable")
+    values = np.empty(len(places))
+    values[order] = held.take(name, places[order])
+    return values
 
-def fit_bigrams(texts: DataFrame, tokens: Callable = tokens) -> BigramModel:
-    """Count the column ``text`` of all rows; null counts as an empty text.
 
+def triples_of(folder: str, sizes: list[int], pair_sizes: list[int], bits: np.uint64) -> SortedKeys:
+    """Triples lie in the same parts as the pairs that they begin with."""
+    held = SortedKeys(folder, "triple", sizes)
+    held.starts = np.concatenate(([0], np.cumsum(pair_sizes)))[:-1].astype(np.uint64) << bits
+    return held
+
+
+def fit_ngrams(texts: DataFrame, order: int = 3, tokens: Callable = tokens) -> NgramModel:
+    """Count the column ``text`` of all rows; null counts as an empty text.  ``order`` is two or three.
     ``tokens`` cuts texts into tokens, end marks included; words by default.
 
-    Returns at once for an empty table: such a model gives every token the
-    probability of an unseen one.
+    An empty table gives a model in which every token has the probability of an unseen one.
+    Raises ValueError if places of pairs and words don't fit one 64-bit key together.
     """
     spark = texts.sparkSession
-    parts, folder = parts_of(spark), job_dir(spark, "bigrams", run_id())
-    texts = texts.select("text")
+    parts, folder = parts_of(spark), job_dir(spark, "ngrams", run_id())
+    texts, ranges = texts.select("text"), spark.range(0, parts, 1, parts)
 
     def words(batches):
-        return _gathered(batches, lambda data, offsets: tokens(data, offsets)[0], parts)
+        return _gathered(batches, lambda data, offsets: tokens(data, offsets)[0], range_starts(parts))
 
     found = shuffled(texts, words, _sorted_counts(folder, "word"), parts, FIGURES).collect()
     sizes, total = _sizes(found, parts), sum(row["total"] for row in found)
-    if sum(sizes) >= int(LOW):
+    pair_keys = PairKeys(sum(sizes))
+    if pair_keys.bits > 32:
         raise ValueError("the vocabulary has more words than fit a 32-bit place")
 
+    def pairs_in(known, end, data, offsets):
+        own, rows = tokens(data, offsets)
+        places = found_at(known, own)
+        return pair_keys.of(previous(places, rows, end), places), places, rows
+
     def pairs(batches):
         known = SortedKeys(folder, "word", sizes)
         end = int(known.find(np.array([END]))[0])
-
-        def keys(data, offsets):
-            own, rows = tokens(data, offsets)
-            distinct, back = np.unique(own, return_inverse=True)
-            return pair_keys(known.find(distinct)[back], rows, end)
-        return _gathered(batches, keys, parts)
+        return _gathered(batches, lambda data, offsets: pairs_in(known, end, data, offsets)[0], range_starts(parts))
 
     found = shuffled(texts, pairs, _sorted_counts(folder, "pair"), parts, FIGURES).collect()
-    pair_sizes, pair_discounts = _sizes(found, parts), Discounts.of(_total(found))
+    pair_sizes, triple_sizes, discounts = _sizes(found, parts), None, [Discounts.of(_total(found))]
+    if order == 3:
+        triple_sizes, discounts = _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
+    weights, pair_discounts = "pair-count" if order == 2 else "pair-follows", discounts[0]
     first = np.concatenate(([0], np.cumsum(sizes)))
 
     def sides(batches):
-        """For each range of pairs: what each first word leaves to unseen followers, and how many words each word follows."""
+        """For each part of the pairs: what each first word counts and leaves to unseen followers, and how many words each word follows."""
         for batch in batches:
             for part in batch["id"].to_pylist():
                 if not pair_sizes[part]:
                     continue
                 held = SortedKeys(folder, "pair", pair_sizes)
-                keys, counts = unmix(held.array("pair", part)), held.array("pair-count", part)
-                left, where = count_keys(keys >> PLACE, pair_discounts.at(counts))
-                right, times = count_keys(keys & LOW)
+                before, after = pair_keys.words(held.array("pair", part))
+                counts = held.array(weights, part).astype(np.int64)
+                left, gives = count_keys(before, pair_discounts.at(counts))
+                _, sums = count_keys(before, counts)
+                right, times = count_keys(after)
                 for k in range(parts):
                     a, b = (slice(*np.searchsorted(x, first[k : k + 2].astype(np.uint64))) for x in (left, right))
                     if a.stop > a.start or b.stop > b.start:
-                        yield k, ((left[a] - np.uint64(first[k])).astype(np.uint32), where[a].astype(np.float32),
+                        yield k, ((left[a] - np.uint64(first[k])).astype(np.uint32), gives[a].astype(np.float32), sums[a].astype(np.float64),
                                   (right[b] - np.uint64(first[k])).astype(np.uint32), times[b].astype(np.uint32))
 
     def beside(batches):
-        for part, (left, gives, right, times) in unpacked(batches, np.uint32, np.float32, np.uint32, np.uint32).items():
+        for part, (left, gives, sums, right, times) in unpacked(
+                batches, np.uint32, np.float32, np.float64, np.uint32, np.uint32).items():
             size = sizes[part]
             follows = np.bincount(right, times, minlength=size).astype(np.int64)
             save(folder, f"word-leaves-{part}", np.bincount(left, gives, minlength=size).astype(np.float32))
+            save(folder, f"word-total-{part}", np.bincount(left, sums, minlength=size))
             save(folder, f"word-follows-{part}", follows.astype(np.uint32))
             yield _figures(part, size, int(follows.sum()), follows)
 
-    ranges = spark.range(0, parts, 1, parts)
     found = shuffled(ranges, lambda batches: packed(sides(batches)), beside, parts, FIGURES).collect()
     seen = _total(found)
     own = Discounts.of(seen)
     left = own.one * seen[0] + own.two * seen[1] + own.more * sum(row["thrice"] for row in found)
-    return BigramModel(folder, sizes, pair_sizes, total, pair_discounts, own, left, tokens)
+    return NgramModel(folder, sizes, pair_sizes, triple_sizes, total, [own, *discounts], left, tokens)
 
 
-class BigramScorer:
+def _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in) -> tuple[list[int], list[Discounts]]:
+    """Count triples, and after how many words each pair occurs; returns the triples' sizes and the discounts of pairs and triples."""
+    parts, bits = len(sizes), pair_keys.bits
+    if sum(pair_sizes).bit_length() + int(bits) > 64:
+        raise ValueError("there are more pairs of words than fit a 64-bit key with a further word")
+    first = np.concatenate(([0], np.cumsum(pair_sizes)))
+    starts = first[:-1].astype(np.uint64) << bits
+
+    def triples(batches):
+        known, held = SortedKeys(folder, "word", sizes), SortedKeys(folder, "pair", pair_sizes)
+        end = int(known.find(np.array([END]))[0])
+
+        def keys(data, offsets):
+            own, places, rows = pairs_in(known, end, data, offsets)
+            context = previous(found_at(held, own), rows, -1)
+            inside = context >= 0
+            return context[inside].astype(np.uint64) << bits | places[inside].astype(np.uint64)
+        return _gathered(batches, keys, starts)
+
+    found = shuffled(texts, triples, _sorted_counts(folder, "triple"), parts, FIGURES).collect()
+    triple_sizes, discounts = _sizes(found, parts), Discounts.of(_total(found))
+
+    def ends(batches):
+        """Sum the triples up by the pair that they begin with, and send on the pair that each ends with."""
+        for batch in batches:
+            for part in batch["id"].to_pylist():
+                pairs, held = SortedKeys(folder, "pair", pair_sizes), triples_of(folder, triple_sizes, pair_sizes, bits)
+                size = pair_sizes[part]
+                if not size:
+                    continue
+                keys, counts = (held.array("triple", part), held.array("triple-count", part)) if triple_sizes[part] else (
+                    np.zeros(0, np.uint64), np.zeros(0, np.int64))
+                own = (keys >> bits).astype(np.int64) - first[part]
+                save(folder, f"pair-total-{part}", np.bincount(own, counts, minlength=size))
+                save(folder, f"pair-leaves-{part}", np.bincount(own, discounts.at(counts), minlength=size).astype(np.float32))
+                middle = pair_keys.words(pairs.array("pair", part))[1][own]
+                last = keys & ((np.uint64(1) << bits) - np.uint64(1))
+                yield from _sent(*count_keys(pair_keys.of(middle, last)), range_starts(parts))
+                # every part of the pairs gets a row, so that its array is written
+                yield part, (compact(np.zeros(0, np.uint64)),) * 2
+
+    def follows(batches):
+        known = SortedKeys(folder, "word", sizes)
+        end = int(known.find(np.array([END]))[0])
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, arrays in zip(batch["part"].to_pylist(), batch["arrays"]):
+                held = SortedKeys(folder, "pair", pair_sizes).array("pair", part)
+                keys, sums = (expanded(np.frombuffer(a.as_buffer(), np.uint8)) for a in arrays)
+                times = found.setdefault(part, np.zeros(len(held), dtype=np.int64))
+                times[np.searchsorted(held, keys)] += np.diff(sums, prepend=np.uint64(0)).astype(np.int64)
+        for part, times in found.items():
+            held = SortedKeys(folder, "pair", pair_sizes)
+            # nothing comes before the start of a text: there, plain counts stand
+            start = pair_keys.words(held.array("pair", part))[0] == end
+            times[start] = held.array("pair-count", part)[start]
+            save(folder, f"pair-follows-{part}", times)
+            yield _figures(part, len(times), int(times.sum()), times)
+
+    found = shuffled(ranges, lambda batches: packed(ends(batches)), follows, parts, FIGURES).collect()
+    return triple_sizes, [Discounts.of(_total(found)), discounts]
+
+
+class NgramScorer:
     """Scores texts with the mapped arrays of a model; made once per task."""
 
-    def __init__(self, model: BigramModel):
+    def __init__(self, model: NgramModel):
         self.model = model
+        self.pair_keys = PairKeys(model.vocabulary)
         self.words = SortedKeys(model.folder, "word", model.word_sizes)
         self.pairs = SortedKeys(model.folder, "pair", model.pair_sizes)
+        self.triples = model.triple_sizes and triples_of(model.folder, model.triple_sizes, model.pair_sizes, self.pair_keys.bits)
         self.end = int(self.words.find(np.array([END]))[0])
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        """Per row: tokens, known tokens, log10 probability by add-one word counts and by the model."""
+    def chances(self, own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each token, and its probability after the tokens before it in its row."""
         model = self.model
-        own, rows = model.tokens(data, offsets)
         distinct, back = np.unique(own, return_inverse=True)
         places = self.words.find(distinct)
-        order = np.argsort(places, kind="stable")
-        value = {}
-        for name in ("word-count", "word-leaves", "word-follows"):
-            value[name] = np.empty(len(places))
-            value[name][order] = self.words.take(name, places[order])
-        counts = value["word-count"]
-        plain = np.log10((counts + 1) / (model.total + model.vocabulary + 1))
-        if model.pairs:
-            follows = value["word-follows"]
-            unseen = model.left_to_unseen / (model.vocabulary + 1)
-            single = (np.maximum(follows - model.word_discounts.at(follows), 0) + unseen) / model.pairs
-        else:
-            single = np.full(len(places), 1 / (model.vocabulary + 1))
-        # the word before each token; in an unknown context the single word decides
-        before = np.empty_like(back)
-        before[1:] = back[:-1]
-        before[rows[:-1]] = np.searchsorted(distinct, END)
-        keys = pair_keys(places[back], rows, self.end)
-        keys, again = np.unique(keys, return_inverse=True)
-        at = self.pairs.find(keys)
-        order = np.argsort(at, kind="stable")
-        times = np.empty(len(at))
-        times[order] = self.pairs.take("pair-count", at[order])
-        times = np.where((places[back] >= 0) & (places[before] >= 0), times[again], 0)
-        context = counts[before]
-        both = (np.maximum(times - model.pair_discounts.at(times), 0) + value["word-leaves"][before] * single[back])
-        chance = np.where(context > 0, both / np.maximum(context, 1), single[back])
+        count, leaves, total, follows = (
+            taken(self.words, f"word-{name}", places) for name in ("count", "leaves", "total", "follows"))
+        if not model.pairs:
+            return count[back], np.full(len(own), 1 / (model.vocabulary + 1))
+        unseen = model.left_to_unseen / (model.vocabulary + 1)
+        single = (np.maximum(follows - model.discounts[0].at(follows), 0) + unseen) / model.pairs
+        # in an unknown context the shorter one decides
+        before = previous(back, rows, int(np.searchsorted(distinct, END)))
+        known = (places[back] >= 0) & (places[before] >= 0)
+        pair = np.full(len(own), -1)
+        pair[known] = found_at(self.pairs, self.pair_keys.of(places[before][known], places[back][known]))
+        chance = self._mixed(taken(self.pairs, "pair-count" if self.triples is None else "pair-follows", pair),
+                             model.discounts[1], leaves[before], total[before], single[back])
+        if self.triples is not None:
+            context = previous(pair, rows, -1)
+            known = (context >= 0) & (places[back] >= 0)
+            triple = np.full(len(own), -1)
+            triple[known] = found_at(self.triples, context[known].astype(np.uint64) << self.pair_keys.bits | places[back][known].astype(np.uint64))
+            chance = self._mixed(taken(self.triples, "triple-count", triple), model.discounts[2],
+                                 taken(self.pairs, "pair-leaves", context), taken(self.pairs, "pair-total", context), chance)
+        return count[back], chance
+
+    @staticmethod
+    def _mixed(times, discounts: Discounts, leaves, total, shorter) -> np.ndarray:
+        both = np.maximum(times - discounts.at(times), 0) + leaves * shorter
+        return np.where(total > 0, both / np.maximum(total, 1), shorter)
+
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+        """Per row: tokens, known tokens, log10 probability by add-one word counts and by the model."""
+        own, rows = self.model.tokens(data, offsets)
+        counts, chance = self.chances(own, rows)
+        plain = np.log10((counts + 1) / (self.model.total + self.model.vocabulary + 1))
         return {
             "n_tokens": np.diff(rows),
-            "n_known": np.add.reduceat((counts > 0)[back].astype(np.int64), rows[:-1]),
-            "base_score": np.add.reduceat(plain[back], rows[:-1]),
+            "n_known": np.add.reduceat((counts > 0).astype(np.int64), rows[:-1]),
+            "base_score": np.add.reduceat(plain, rows[:-1]),
             "score": np.add.reduceat(np.log10(chance), rows[:-1]),
         }
 
 
-def score_bigrams(docs: DataFrame, model: BigramModel, keep: list[str]) -> DataFrame:
+SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+
+def score_texts(docs: DataFrame, model: NgramModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of all rows with token counts and log10 probabilities of the whole ``text``.
 
-    A null text counts as empty: its only token is the end mark.
+    A null text counts as empty: its only token is the end mark.  ``keep`` must not name
+    one of the columns in ``SCORES``.
     """
+    if set(SCORES) & set(keep):
+        raise ValueError(f"keep must not name any of {SCORES}")
     fields = docs.select(*keep).schema
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields),
                         "n_tokens long, n_known long, train_tokens long, base_score double, score double"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = BigramScorer(model)
+        scorer = NgramScorer(model)
         for batch in batches:
             data, offsets = text_bytes(batch["text_to_score"])
             for first, last in slices(offsets):
                 found = scorer.score(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 own = batch.slice(first, last - first)
                 found["train_tokens"] = np.full(last - first, model.total)
-                names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
                 yield pa.RecordBatch.from_arrays(
-                    [*(own[name] for name in keep), *(pa.array(found[name]) for name in names)], names=[*keep, *names])
+                    [*(own[name] for name in keep), *(pa.array(found[name]) for name in SCORES)], names=[*keep, *SCORES])
 
     return docs.select(*keep, F.col("text").alias("text_to_score")).mapInArrow(run, schema)
 
@@ -295,12 +437,12 @@ def fold(key: Column | str, folds: int) -> Column:
 
 
 def document_log_probability(spark, root: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of six sevenths of the corpus.
+    """Log10 probability of every document under a trigram model of six sevenths of the corpus.
 
     The seventh with fold number 2 is held out of the counts.  ``base_score``
     is the score by add-one word counts, for comparison.
     """
     docs = read_table(spark, root, "documents").select(
         "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "text")
-    model = fit_bigrams(docs.filter("not held_out"))
-    return score_bigrams(docs, model, ["doc_id", "held_out"])
+    model = fit_ngrams(docs.filter("not held_out"))
+    return score_texts(docs, model, ["doc_id", "held_out"])

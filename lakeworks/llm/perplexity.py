@@ -1,9 +1,9 @@
 """Rule-based quality filter: surface counts and per-language perplexity bands.
 
-The perplexity comes from a Kneser-Ney model of real characters of any script, each
-after the four before it.  Its counts grow with the corpus and are kept as sorted hash
-arrays that workers memory-map.  Each half of the texts is judged by the counts of the
-other half, as a text's own n-grams would make it look familiar.
+The perplexity comes from a Kneser-Ney model of word pairs, counted over all texts and
+kept as sorted hash arrays that workers memory-map (see ``lm``).  In scripts without
+blanks each character counts as a word.  Each half of the texts is judged by the counts of
+the other half, as a text's own pairs would make it look familiar.
 """
 
 from __future__ import annotations
@@ -15,42 +15,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.figures import HEAD, count_figures
-from lakeworks.llm.lm import END, BigramModel, BigramScorer, fit_bigrams
-from lakeworks.llm.words import SPACE, byte_range_hashes, slices, text_bytes
+from lakeworks.llm.figures import count_figures
+from lakeworks.llm.lm import END, NgramModel, NgramScorer, fit_ngrams
+from lakeworks.llm.words import Words, byte_range_hashes, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
-#: Characters in a token; neighbouring tokens overlap in all but one, so that a pair of them holds one more.
-WINDOW = 4
 #: How far a text may leave the middle half of its language's log perplexities, in widths of that half.
 BAND_WIDTH = 4.0
-#: The same at least, in log10 perplexity a character, as texts of one style hardly differ.
-LEAST_REACH = 0.4
-#: A text of this many characters counts half by its own perplexity, half by its language's median.
-STEADY_CHARACTERS = 100
-
-
-def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A token for each character with those before it in its row, then an end mark; and where each row starts.
-
-    A to Z count in lower case, and all white space as blanks.
-    """
-    starts = np.flatnonzero(HEAD[data])
+#: The same at least, in log10 perplexity a word, as texts of one style hardly differ.
+LEAST_REACH = 1.0
+#: A text of this many words counts half by its own perplexity, half by its language's median.
+STEADY_WORDS = 20
+
+#: First UTF-8 bytes of the characters of Chinese and Japanese, which are written without blanks.
+UNSPACED = np.isin(np.arange(256), np.arange(0xE3, 0xEA))
+
+
+def script_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of words, and of each character in a script without blanks, with an end mark after each row; and where rows start."""
+    words = Words(data, offsets)
+    single = np.flatnonzero(UNSPACED[data])
+    starts = np.unique(np.concatenate((words.starts, single, single + 3)))
+    word = np.searchsorted(words.starts, starts, side="right") - 1
+    inside = starts < words.ends[word] if len(words.ends) else np.zeros(len(starts), bool)
+    starts, word = starts[inside], word[inside]
+    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[word])
     rows = np.searchsorted(starts, offsets)
-    first = np.maximum(np.arange(len(starts)) - WINDOW + 1, np.repeat(rows[:-1], np.diff(rows)))
-    ends = np.append(starts[1:], len(data))[: len(starts)]
-    hashes = byte_range_hashes(np.where(SPACE[data], np.uint8(32), data), starts[first], ends, lower=True)
-    return np.insert(hashes, rows[1:], END), rows + np.arange(len(rows))
+    return np.insert(byte_range_hashes(data, starts, ends, lower=True), rows[1:], END), rows + np.arange(len(rows))
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def measure(docs: DataFrame, model: BigramModel) -> DataFrame:
-    """Per row of ``docs`` (doc_id, lang, text): surface counts and log10 perplexity per character."""
+def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Per row of ``docs`` (doc_id, lang, text): surface counts and log10 perplexity per word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = BigramScorer(model)
+        scorer = NgramScorer(model)
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in slices(offsets):
@@ -59,12 +60,12 @@ def measure(docs: DataFrame, model: BigramModel) -> DataFrame:
                 scores = scorer.score(part, own)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"][first:last], batch["lang"][first:last], *(pa.array(figures[k], pa.int64()) for k in COUNTS),
-                    pa.array(figures["n_chars"], pa.int64()), pa.array(-scores["score"] / scores["n_tokens"]),
-                ], names=["doc_id", "lang", *COUNTS, "n_characters", "perplexity"])
+                    pa.array(scores["n_tokens"]), pa.array(-scores["score"] / scores["n_tokens"]),
+                ], names=["doc_id", "lang", *COUNTS, "n_tokens", "perplexity"])
 
     kinds = dict(docs.select("doc_id", "lang").dtypes)
     return docs.select("doc_id", "lang", "text").mapInArrow(
-        run, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, " + ", ".join(f"{k} long" for k in COUNTS) + ", n_characters long, perplexity double")
+        run, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, " + ", ".join(f"{k} long" for k in COUNTS) + ", n_tokens long, perplexity double")
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def judge(docs: DataFrame) -> DataFrame:
     # copies of a text fall in the same half
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     halves = [docs.filter(half == k) for k in range(2)]
-    models = [fit_bigrams(part, characters) for part in halves]
+    models = [fit_ngrams(part, 2, script_tokens) for part in halves]
     measure(halves[0], models[1]).union(measure(halves[1], models[0])).withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured").withColumn("lang", F.coalesce("lang", F.lit("")))
@@ -92,7 +93,7 @@ def judge(docs: DataFrame) -> DataFrame:
     # written first, so that the join is planned by their true size
     bands.write.parquet(f"{folder}/bands")
     bands = spark.read.parquet(f"{folder}/bands")
-    own = F.col("n_characters") / (F.col("n_characters") + STEADY_CHARACTERS)
+    own = F.col("n_tokens") / (F.col("n_tokens") + STEADY_WORDS)
     steady = F.col("q")[1] + own * (F.col("perplexity") - F.col("q")[1])
     reach = F.greatest(BAND_WIDTH * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_REACH))
     inside = steady.between(F.col("q")[0] - reach, F.col("q")[2] + reach)
