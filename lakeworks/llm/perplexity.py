@@ -21,10 +21,12 @@ from lakeworks.llm.words import Words, byte_range_hashes, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
-#: How far a text may leave the middle half of its language's log perplexities, in widths of that half.
-BAND_WIDTH = 4.0
+#: How far a text may lie above the middle half of its language's log perplexities, in widths of that half.
+BAND_WIDTH = 2.0
 #: The same at least, in log10 perplexity a word, as texts of one style hardly differ.
-LEAST_REACH = 1.0
+LEAST_REACH = 0.5
+#: Below this share of the lower quartile a text is boilerplate; a text with one near copy elsewhere stays well above.
+LEAST_SHARE = 0.2
 #: A text of this many words counts half by its own perplexity, half by its language's median.
 STEADY_WORDS = 20
 
@@ -73,9 +75,10 @@ def judge(docs: DataFrame) -> DataFrame:
 
     base_failed: fewer than ten words, or more than a fifth of the words in
     repeated five-word windows.  A text that passes is kept while its perplexity
-    lies in the band of its language.  The band reaches ``BAND_WIDTH`` interquartile
-    ranges, and ``LEAST_REACH`` at least, below the lower and above the upper quartile
-    of all texts of the language that pass; short texts are drawn towards the median, as their
+    lies in the band of its language.  The band reaches
+    ``BAND_WIDTH`` interquartile ranges, and ``LEAST_REACH`` at least, above the upper
+    quartile of all texts of the language that pass, and down to ``LEAST_SHARE`` of the
+    lower one; short texts are drawn towards the median, as their
     perplexity varies by chance.  Rows without a language share one band.
     A null text counts as empty and fails.
     """
@@ -96,7 +99,7 @@ def judge(docs: DataFrame) -> DataFrame:
     own = F.col("n_tokens") / (F.col("n_tokens") + STEADY_WORDS)
     steady = F.col("q")[1] + own * (F.col("perplexity") - F.col("q")[1])
     reach = F.greatest(BAND_WIDTH * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_REACH))
-    inside = steady.between(F.col("q")[0] - reach, F.col("q")[2] + reach)
+    inside = steady.between(LEAST_SHARE * F.col("q")[0], F.col("q")[2] + reach)
     return rows.join(bands, "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "perplexity")
 
