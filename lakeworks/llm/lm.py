@@ -43,7 +43,6 @@ from lakeworks.sources.tables import read_table
 
 #: Stands for the end of a text; word hashes are spread over all 64-bit values.
 END = np.uint64(0x5D3C_0B1E_77A1_42F9)
-LOW = np.uint64(0xFFFFFFFF)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +154,11 @@ def _figures(part: int, size: int, total: int, counts: np.ndarray) -> pa.RecordB
 FIGURES = "part int, size long, total long, seen array<long>, thrice long"
 
 
+def smallest(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _sorted_counts(folder: str, name: str):
     """Merge the counts of each part and write them as sorted arrays."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +170,7 @@ def _sorted_counts(folder: str, name: str):
         for part, held in found.items():
             keys, counts = count_keys(*(np.concatenate(x) for x in zip(*held)))
             save(folder, f"{name}-{part}", keys)
-            save(folder, f"{name}-count-{part}", counts.astype(np.uint32 if counts.max() <= int(LOW) else np.uint64))
+            save(folder, f"{name}-count-{part}", smallest(counts))
             yield _figures(part, len(keys), int(counts.sum()), counts)
     return merge
 
@@ -316,7 +320,7 @@ def _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
                 keys, counts = (held.array("triple", part), held.array("triple-count", part)) if triple_sizes[part] else (
                     np.zeros(0, np.uint64), np.zeros(0, np.int64))
                 own = (keys >> bits).astype(np.int64) - first[part]
-                save(folder, f"pair-total-{part}", np.bincount(own, counts, minlength=size))
+                save(folder, f"pair-total-{part}", smallest(np.bincount(own, counts, minlength=size)))
                 save(folder, f"pair-leaves-{part}", np.bincount(own, discounts.at(counts), minlength=size).astype(np.float32))
                 middle = pair_keys.words(pairs.array("pair", part))[1][own]
                 last = keys & ((np.uint64(1) << bits) - np.uint64(1))
@@ -339,7 +343,7 @@ def _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
             # nothing comes before the start of a text: there, plain counts stand
             start = pair_keys.words(held.array("pair", part))[0] == end
             times[start] = held.array("pair-count", part)[start]
-            save(folder, f"pair-follows-{part}", times)
+            save(folder, f"pair-follows-{part}", smallest(times))
             yield _figures(part, len(times), int(times.sum()), times)
 
     found = shuffled(ranges, lambda batches: packed(ends(batches)), follows, parts, FIGURES).collect()

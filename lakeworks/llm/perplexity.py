@@ -1,9 +1,9 @@
 """Rule-based quality filter: surface counts and per-language perplexity bands.
 
-The perplexity comes from a Kneser-Ney model of word pairs, counted over all texts and
-kept as sorted hash arrays that workers memory-map (see ``lm``).  In scripts without
-blanks each character counts as a word.  Each half of the texts is judged by the counts of
-the other half, as a text's own pairs would make it look familiar.
+The perplexity comes from a Kneser-Ney model (see ``lm``) whose tokens are pieces of words,
+three characters long, of any script.  Each piece is judged after the one before it, also
+across words.  Pieces repeat far more than words do, so the counts of a large corpus stay
+small, though none is left out.
 """
 
 from __future__ import annotations
@@ -15,43 +15,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.figures import count_figures
+from lakeworks.llm.figures import HEAD, count_figures
 from lakeworks.llm.lm import END, NgramModel, NgramScorer, fit_ngrams
-from lakeworks.llm.words import Words, byte_range_hashes, slices, text_bytes
+from lakeworks.llm.words import SPACE, Words, byte_range_hashes, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
 #: How far a text may lie above the middle half of its language's log perplexities, in widths of that half.
-BAND_WIDTH = 2.0
-#: The same at least, in log10 perplexity a word, as texts of one style hardly differ.
-LEAST_REACH = 0.5
-#: Below this share of the lower quartile a text is boilerplate; a text with one near copy elsewhere stays well above.
-LEAST_SHARE = 0.2
-#: A text of this many words counts half by its own perplexity, half by its language's median.
-STEADY_WORDS = 20
-
-#: First UTF-8 bytes of the characters of Chinese and Japanese, which are written without blanks.
-UNSPACED = np.isin(np.arange(256), np.arange(0xE3, 0xEA))
-
-
-def script_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of words, and of each character in a script without blanks, with an end mark after each row; and where rows start."""
+BAND_WIDTH = 3.0
+#: The same at least, in log10 perplexity a piece, as texts of one style hardly differ.
+LEAST_REACH = 0.3
+#: Below this share of the lower quartile a text is boilerplate that repeats the commonest pieces.
+LEAST_SHARE = 0.4
+#: A text of this many pieces counts half by its own perplexity, half by its language's median.
+STEADY_PIECES = 40
+
+#: Characters in a piece of a word; its last piece may be shorter.
+PIECE = 3
+#: Sets the first piece of a word apart from the same characters inside a word.
+FIRST = np.uint64(0x3C6E_F372_FE94_F82B)
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pieces of all words, with A to Z in lower case and an end mark after each row; and where rows start."""
     words = Words(data, offsets)
-    single = np.flatnonzero(UNSPACED[data])
-    starts = np.unique(np.concatenate((words.starts, single, single + 3)))
-    word = np.searchsorted(words.starts, starts, side="right") - 1
-    inside = starts < words.ends[word] if len(words.ends) else np.zeros(len(starts), bool)
-    starts, word = starts[inside], word[inside]
-    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[word])
+    characters = np.flatnonzero(HEAD[data] & ~SPACE[data])
+    first = np.searchsorted(characters, words.starts)
+    sizes = np.diff(np.append(first, len(characters)))
+    place = np.arange(len(characters)) - np.repeat(first, sizes)
+    begins = place % PIECE == 0
+    starts = characters[begins]
+    ends = np.minimum(np.append(starts[1:], len(data)), np.repeat(words.ends, sizes)[begins])
+    hashes = byte_range_hashes(data, starts, ends, lower=True) ^ np.where(place[begins] == 0, FIRST, np.uint64(0))
     rows = np.searchsorted(starts, offsets)
-    return np.insert(byte_range_hashes(data, starts, ends, lower=True), rows[1:], END), rows + np.arange(len(rows))
+    return np.insert(hashes, rows[1:], END), rows + np.arange(len(rows))
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Per row of ``docs`` (doc_id, lang, text): surface counts and log10 perplexity per word."""
+    """Per row of ``docs`` (doc_id, lang, text): surface counts and log10 perplexity per piece of a word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = NgramScorer(model)
         for batch in batches:
@@ -84,11 +88,7 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "rules", run_id())
-    # copies of a text fall in the same half
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    halves = [docs.filter(half == k) for k in range(2)]
-    models = [fit_ngrams(part, 2, script_tokens) for part in halves]
-    measure(halves[0], models[1]).union(measure(halves[1], models[0])).withColumn(
+    measure(docs, fit_ngrams(docs, 2, word_pieces)).withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured").withColumn("lang", F.coalesce("lang", F.lit("")))
     bands = rows.filter("not base_failed").groupBy("lang").agg(
@@ -96,7 +96,7 @@ def judge(docs: DataFrame) -> DataFrame:
     # written first, so that the join is planned by their true size
     bands.write.parquet(f"{folder}/bands")
     bands = spark.read.parquet(f"{folder}/bands")
-    own = F.col("n_tokens") / (F.col("n_tokens") + STEADY_WORDS)
+    own = F.col("n_tokens") / (F.col("n_tokens") + STEADY_PIECES)
     steady = F.col("q")[1] + own * (F.col("perplexity") - F.col("q")[1])
     reach = F.greatest(BAND_WIDTH * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_REACH))
     inside = steady.between(LEAST_SHARE * F.col("q")[0], F.col("q")[2] + reach)
