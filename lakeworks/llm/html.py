@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -11,7 +13,10 @@ from pyspark.sql import DataFrame
 
 from lakeworks.sources.tables import read_table
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+#: Comments and declarations, or tags.  What is left open at the end of the page reaches to its end,
+#: so that a page is read in one pass.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)
+    ((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z)""", re.S | re.X)
 _ATTRIBUTE = re.compile(r"""([^\s/=>"'][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?|["'=]""")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -19,6 +24,7 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are never shown; those of the first kind hold no tags.
 RAW = {"script", "style", "textarea", "title", "noframes", "iframe"}
+_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in RAW}
 UNSEEN = {"script", "style", "title", "noframes", "iframe", "head", "template", "object", "svg", "datalist"}
 #: Blocks, and those that stand apart by a blank line.
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
@@ -34,17 +40,33 @@ IMPLIED = {
 IMPLIED["tbody"] = IMPLIED["tfoot"] = IMPLIED["thead"]
 
 
-def _hides(attributes: str) -> bool:
+#: Levels up to which nested lists are indented, and up to which tables stand inside cells of others.
+DEEPEST = 16
+#: Longest cell that moves the columns after it; a longer one only moves the rest of its own line.
+WIDEST = 200
+#: Most columns and rows that HTML lets one cell cover.
+MOST_COLUMNS, MOST_ROWS = 1_000, 65_534
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Names in lower case with their values; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        if name:
+            found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
     """Whether an element is hidden by an attribute named hidden or by its own style."""
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden":
-            return True
-        if name == "style":
-            style = {k.lower(): v.lower() for k, v in _DECLARATION.findall(unescape("".join(values)))}
-            if style.get("display") == "none" or style.get("visibility") == "hidden":
-                return True
-    return False
+    style = {k.lower(): v.lower() for k, v in _DECLARATION.findall(attributes.get("style", ""))}
+    return "hidden" in attributes or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
+def _covers(attributes: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell covers; 1 where that is not a whole number."""
+    value = attributes.get(name, "").strip()
+    return min(int(value[:9]), most) if value.isascii() and value.isdigit() else 1
 
 
 class _Text:
@@ -75,33 +97,71 @@ class _Text:
         return "".join(self.parts)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Rows with the cells of a column aligned; each line of a cell gets its own line."""
-    widths: list[int] = []
-    cells = [[cell.split("\n") for cell in row] for row in rows if row]
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell))
-    lines = []
-    for row in cells:
-        for k in range(max(map(len, row))):
-            line = (cell[k] if k < len(cell) else "" for cell in row)
-            lines.append("  ".join(text.ljust(width) for text, width in zip(line, widths)).rstrip())
-    return "\n".join(lines)
+class _Table:
+    """Cells at their columns; cells that cover several columns or rows move the ones after and below them."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, int, list[str]]]] = []  # first column, column after it, lines
+        self.taken: dict[int, tuple[int, int]] = {}  # covered from above: first column -> column after, row after
+        self.next = 0
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self.next = 0
+        if self.taken:
+            self.taken = {k: v for k, v in self.taken.items() if v[1] >= len(self.rows)}
+
+    def add(self, text: str, columns: int, rows: int) -> None:
+        while self.next in self.taken:
+            self.next = self.taken[self.next][0]
+        first, self.next = self.next, self.next + max(columns, 1)
+        self.rows[-1].append((first, self.next, text.split("\n")))
+        if rows != 1:
+            self.taken[first] = self.next, len(self.rows) - 1 + (rows or MOST_ROWS)
+
+    def done(self) -> str:
+        """The rows with the cells of a column aligned; each line of a cell gets its own line."""
+        columns = sorted({first for row in self.rows for first, _, _ in row})
+        place = {column: k for k, column in enumerate(columns)}
+        # where each column begins: after all cells that end before it
+        begins, ending = [0] * len(columns), [[] for _ in range(len(columns) + 1)]
+        for row in self.rows:
+            for first, after, lines in row:
+                width = max((len(line) for line in lines if len(line) <= WIDEST), default=0)
+                ending[bisect_left(columns, after)].append((place[first], width + 2))
+        for k in range(1, len(columns)):
+            begins[k] = max([begins[k - 1], *(begins[first] + width for first, width in ending[k])])
+        out = []
+        for row in self.rows:
+            for k in range(max((len(lines) for _, _, lines in row), default=0)):
+                line, length = [], 0
+                for first, _, lines in row:
+                    if k < len(lines) and lines[k]:
+                        blanks = max(begins[place[first]] - length, 2 if length else 0)
+                        line += " " * blanks, lines[k]
+                        length += blanks + len(lines[k])
+                out.append("".join(line).rstrip())
+        return "\n".join(out)
 
 
 def render(html: str) -> str:
     """The visible text of a page.
 
     Builds the path of open elements with the tags that HTML implies, leaves out
-    hidden elements, and ends lines at blocks.  Lists get marks or numbers and are
-    indented by depth; the cells of a table are padded to equal width.
+    hidden elements, and ends lines at blocks.  Of a closed ``details`` only the
+    summary is seen, of a closed ``dialog`` nothing.  Lists get marks or numbers and
+    are indented by depth; the cells of a table are padded to equal width.  Tables
+    nested deeper than ``DEEPEST`` add their cells to the table around them.  Time
+    grows with the length of the page, also where its tags are broken.
     """
     path: list[str] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # depths at which each kind of element is open
     hidden: list[int] = []  # depths at which hidden elements began
+    folded: list[int] = []  # depths of closed details without a summary so far
+    summaries: list[int] = []  # depths of summaries seen in closed details
     lists: list[list] = []  # kind and number of the last item
-    tables: list[tuple[_Text, list[list[str]]]] = []  # text outside, rows
+    tables: list[tuple[_Text, _Table]] = []  # text outside, cells
+    cells: list[tuple[int, int]] = []  # columns and rows that open cells cover
     out, exact, at = _Text(), 0, 0
 
     def close(depth: int) -> None:
@@ -109,18 +169,23 @@ def render(html: str) -> str:
         nonlocal out, exact
         while len(path) > depth:
             tag = path.pop()
+            places[tag].pop()
             seen = not hidden
-            while hidden and hidden[-1] >= len(path):
-                hidden.pop()
+            for held in (hidden, folded):
+                while held and held[-1] >= len(path):
+                    held.pop()
+            if summaries and summaries[-1] == len(path):
+                summaries.pop()
+                hidden.append(len(path) - 1)
             if not seen:
                 continue
             if tag in ("td", "th") and tables:
-                tables[-1][1][-1].append(out.done())
+                tables[-1][1].add(out.done(), *cells.pop())
                 out = _Text()
             elif tag == "table" and tables:
-                outside, rows = tables.pop()
+                outside, table = tables.pop()
                 rest, out = out.done(), outside
-                for text in (rest, _table(rows)):
+                for text in (rest, table.done()):
                     if text:
                         out.end_line(2)
                         out.add(text, exact=True)
@@ -134,67 +199,76 @@ def render(html: str) -> str:
         if text and not hidden and not (path and path[-1] in ("table", "tr", "tbody", "thead", "tfoot") and not text.strip()):
             out.add(unescape(text), exact > 0)
 
+    def innermost(tags: Iterable[str]) -> int:
+        """Depth of the innermost open element of some kinds, -1 if none is open."""
+        return max((places[tag][-1] for tag in tags if places[tag]), default=-1)
+
     while found := _TAG.search(html, at):
         show(html[at : found.start()])
         at = found.end()
-        if not found[2]:
+        if not found[2] or html[at - 1] != ">":  # a tag that the page's end cuts off is none
             continue
         tag = found[2].lower()
+        if tag == "table" and not found[1] and len(tables) >= DEEPEST:
+            continue
         if found[1]:
-            for depth in range(len(path) - 1, -1, -1):
-                if path[depth] == tag:
-                    close(depth)
-                    break
-                if path[depth] in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                    break
+            depth = innermost([tag])
+            if depth >= 0 and (tag in ("table", "tr", "tbody", "thead", "tfoot") or depth >= innermost(("table", "td", "th"))):
+                close(depth)
             continue
         ends, bounds = IMPLIED.get(tag, ((), ()))
-        if ends:
-            outermost = None
-            for depth in range(len(path) - 1, -1, -1):
-                if path[depth] in bounds:
-                    break
-                if path[depth] in ends:
-                    outermost = depth
-                    if tag not in ("tr", "thead", "tbody", "tfoot"):
-                        break
-            if outermost is not None:
-                close(outermost)
+        inside = innermost(bounds) + 1
+        if tag in ("tr", "thead", "tbody", "tfoot"):
+            within = (bisect_left(places[end], inside) for end in ends)
+            closing = min((places[end][k] for end, k in zip(ends, within) if k < len(places[end])), default=-1)
+        else:
+            closing = innermost(ends)
+        if closing >= inside:
+            close(closing)
         if tag == "br" and not hidden:
             out.end_line(out.breaks + 1)
         if tag in VOID:
             if tag == "hr" and not hidden:
                 out.end_line()
             continue
-        if tag in ("td", "th") and not hidden and tables and not tables[-1][1]:
-            tables[-1][1].append([])
+        if tag in ("td", "th") and not hidden and tables and not tables[-1][1].rows:
+            tables[-1][1].start_row()
+        if tag == "summary" and folded and folded[-1] == len(path) - 1:
+            summaries.append(len(path))
+            folded.pop(), hidden.pop()
+        places[tag].append(len(path))
         path.append(tag)
-        if tag in UNSEEN or _hides(found[3]):
+        attributes = _attributes(found[3]) if found[3] else {}
+        if tag in UNSEEN or (attributes and _hides(attributes)) or (tag == "dialog" and "open" not in attributes):
             hidden.append(len(path) - 1)
         if not hidden:
             if tag in BLOCKS:
                 out.end_line(2 if tag in APART and not lists else 1)
             if tag == "table":
-                tables.append((out, []))
+                tables.append((out, _Table()))
                 out = _Text()
             elif tag == "tr" and tables:
-                tables[-1][1].append([])
+                tables[-1][1].start_row()
             elif tag in ("td", "th") and tables:
                 rest = out.done()
                 if rest:  # text between cells belongs before the table
                     tables[-1][0].end_line()
                     tables[-1][0].add(rest, exact=True)
                 out = _Text()
+                cells.append((_covers(attributes, "colspan", MOST_COLUMNS), _covers(attributes, "rowspan", MOST_ROWS)))
             elif tag in ("ul", "ol", "menu"):
                 lists.append([tag, 0])
             elif tag == "li" and lists:
                 lists[-1][1] += 1
                 mark = f"{lists[-1][1]}." if lists[-1][0] == "ol" else "-"
-                out.add("  " * (len(lists) - 1) + mark, exact=True)
+                out.add("  " * (min(len(lists), DEEPEST) - 1) + mark, exact=True)
                 out.blank = True
+            elif tag == "details" and "open" not in attributes:
+                folded.append(len(path) - 1)
+                hidden.append(len(path) - 1)
             exact += tag == "pre"
         if tag in RAW:
-            end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
+            end = _END[tag].search(html, at)
             if tag == "textarea" and not hidden:
                 show(html[at : end.start() if end else len(html)])
             at = end.start() if end else len(html)
@@ -204,7 +278,10 @@ def render(html: str) -> str:
 
 
 def extract_text(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` with ``text``, the visible text of ``html``; empty for a null page."""
+    """The columns ``keep`` with ``text``, the visible text of ``html``; empty for a null page.
+
+    ``keep`` may not hold a column named text.
+    """
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*keep).schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
