@@ -13,8 +13,8 @@ document's inverted lists.  It runs in these steps:
 4. Any partner shares one of a document's n - T + 1 rarest shingles.  Documents
    connected by such shingles form a group, and no link leaves a group.
 5. In each group, every document merges its short inverted lists and probes the
-   long ones by binary search (DivideSkip).  Large groups are cut into blocks
-   and each pair of blocks is searched by a task of its own.
+   long ones by binary search (DivideSkip).  In a group too large for one task,
+   documents meet at their rare shingles instead.
 
 No pair is listed before step 5, and there only links that join two parts.
 """
@@ -34,8 +34,10 @@ from lakeworks.llm.words import STEP, Words, mix, ngrams, slices, text_bytes
 from lakeworks.session import job_dir, run_id
 from lakeworks.sources.tables import read_table
 
-#: Shingles of a group that one task indexes on each side.
+#: Shingles that one task indexes, twice as many where a bucket had to be cut into blocks.
 BLOCK_SHINGLES = 2_000_000
+#: Lookups in inverted lists that one step makes.
+PROBES_AT_ONCE = 1 << 20
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -164,13 +166,13 @@ def _sketch(docs: DataFrame, n: int, percent: int, folder: str, sizes: list[int]
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def search_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between sets marked ``left`` and sets marked ``right`` that connect all sets which links connect.
+def search_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between ``sets`` (sorted, not empty) that connect all sets which links connect.
 
-    For each left set: T is the least overlap with any partner.  Any partner is
-    in one of the n - T + 1 shortest inverted lists; these are merged.  The other
-    lists are probed in the candidates' own sorted sets, or merged as well where
-    that is less work.  Sets already connected need no further link.
+    For each set: T is the least overlap with any partner.  Any partner is in one
+    of the n - T + 1 shortest inverted lists; these are merged.  The longer lists
+    are probed for each candidate by binary search.  Sets already connected need no
+    further link, so a list whose sets are all connected is not read again.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate(([0], np.cumsum(sizes)))
@@ -181,78 +183,97 @@ def search_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, pe
     list_start = np.append(np.flatnonzero(new), len(order))
     list_of = np.empty(len(order), dtype=np.int64)
     list_of[order] = np.cumsum(new) - 1
+    entries = list_of[order] * len(sets) + posting  # ascending, to look a set up in a list
     lengths = np.diff(list_start)
-    label, links = np.arange(len(sets)), []
+    settled = lengths == 1
+    label, members, links = np.arange(len(sets)), {}, []
 
-    def merged(lists: np.ndarray) -> np.ndarray:
-        """How often each set occurs in some lists."""
-        size = lengths[lists]
-        at = np.repeat(list_start[lists] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(posting[at], minlength=len(sets))
+    def connect(a: int, b: int) -> None:
+        links.append((a, b))
+        small, large = sorted((label[a], label[b]), key=lambda k: len(members.get(k, (k,))))
+        moved = members.pop(small, [small])
+        label[moved] = large
+        members.setdefault(large, [large]).extend(moved)
 
-    for q in np.flatnonzero(left):
+    for q in range(len(sets)):
         own = list_of[starts[q] : starts[q + 1]]
         own = own[np.argsort(lengths[own], kind="stable")]
         short = len(own) - -(-percent * len(own) // 100) + 1
-        if lengths[own[short - 1]] == 1:
-            continue
-        overlap = merged(own[:short])
-        able = right & (overlap > 0) & (label != label[q])
-        able &= (100 * sizes >= percent * sizes[q]) & (100 * sizes[q] >= percent * sizes)
-        found = np.flatnonzero(able & ((100 + percent) * (overlap + len(own) - short) >= percent * (sizes + sizes[q])))
-        if not len(found):
+        lists = own[:short][~settled[own[:short]]]
+        if not len(lists):
             continue
-        rest = own[short:]
-        if len(found) * len(rest) > lengths[rest].sum() // 4:
-            overlap = overlap + merged(rest)
-        elif len(rest):
-            wanted = everything[order[list_start[rest]]]
-            for x in found:
-                held = sets[x]
-                overlap[x] += (held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted).sum()
-        for x in found[(100 + percent) * overlap[found] >= percent * (sizes[found] + sizes[q])]:
-            if label[x] != label[q]:
-                label[label == label[x]] = label[q]
-                links.append((int(q), int(x)))
+        size = lengths[lists]
+        first = np.cumsum(size) - size
+        found = posting[np.repeat(list_start[lists] - first, size) + np.arange(size.sum())]
+        apart = label[found] != label[q]
+        settled[lists[~np.logical_or.reduceat(apart, first)]] = True
+        # sets apart from this one are in no settled list, so those lists add nothing to an overlap
+        found, overlap = np.unique(found[apart], return_counts=True)
+        rest = own[short:][~settled[own[short:]]]
+        able = (100 * sizes[found] >= percent * sizes[q]) & (100 * sizes[q] >= percent * sizes[found])
+        able &= (100 + percent) * (overlap + len(rest)) >= percent * (sizes[found] + sizes[q])
+        found, overlap = found[able], overlap[able]
+        at_once = max(1, PROBES_AT_ONCE // max(len(rest), 1))
+        while len(found):
+            some, shared = found[:at_once], overlap[:at_once]
+            if len(rest):
+                wanted = rest * len(sets) + some[:, None]
+                shared = shared + (entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted).sum(axis=1)
+            for x in some[(100 + percent) * shared >= percent * (sizes[some] + sizes[q])]:
+                if label[x] != label[q]:
+                    connect(q, int(x))
+            found, overlap = found[at_once:], overlap[at_once:]
+            apart = label[found] != label[q]
+            found, overlap = found[apart], overlap[apart]
     return links
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Search the groups of ``members`` (doc_id, n_shingles, shingles, component) for links."""
-    blocks = members.groupBy("component").agg(F.sum("n_shingles").alias("total")).select(
-        "component", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    units = members.join(blocks, "component").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "doc_id", "shingles")
-
-    def search(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if len(rows) > 1:
-            (_, low, high), ids = rows[0][0], [r[2] for r in rows]
-            block = np.array([r[1] for r in rows])
-            found = search_links([np.frombuffer(r[3], np.uint64) for r in rows], block == low, block == high, percent)
-            yield pa.record_batch({"a": pa.array([ids[a] for a, _ in found], pa.int64()),
-                                   "b": pa.array([ids[b] for _, b in found], pa.int64())})
+def _places_to_meet(sketch: DataFrame, groups: DataFrame) -> DataFrame:
+    """Where each document of ``groups`` (doc_id, component) is searched: doc_id, component, bucket, low, high.
+
+    A group that fits in one task meets there.  In a larger one, documents meet at
+    the buckets of their rare shingles, of which partners share at least one.  Only
+    a bucket that is itself too large is cut into blocks that meet in pairs.
+    """
+    own = sketch.select("doc_id", "n_shingles", "rare").join(groups, "doc_id").dropDuplicates(["doc_id"])
+    parts = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+    buckets = own.join(own.groupBy("component").agg(parts.alias("buckets")), "component").select(
+        "doc_id", "n_shingles", "component", F.explode(F.array_distinct(F.expr("transform(rare, s -> pmod(s, buckets))"))).alias("bucket"))
+    unit = ["component", "bucket"]
+    blocks = buckets.join(buckets.groupBy(*unit).agg(parts.alias("blocks"), F.count("*").alias("n")).filter("n > 1"), unit)
+    own_block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != own_block))
+    return blocks.withColumn("other", F.explode(others)).select(
+        "doc_id", *unit, F.least(own_block, "other").alias("low"), F.greatest(own_block, "other").alias("high"))
+
+
+def _links(sketch: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Search each group for links (a, b)."""
+    def search(ids: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if len(ids) > 1:
+            found = np.array(search_links(sets, percent), dtype=np.int64).reshape(-1, 2)
+            yield pa.record_batch({name: pa.array(np.array(ids)[found[:, k]], pa.int64()) for k, name in enumerate("ab")})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+        now, ids, sets = None, [], []
         for batch in batches:
-            columns = [batch[k].to_pylist() for k in range(5)]
-            for component, low, high, block, doc, shingles in zip(*columns, batch[5]):
-                unit = (component, low, high)
-                if rows and rows[0][0] != unit:
-                    yield from search(rows)
-                    rows = []
-                rows.append((unit, block, doc, shingles.as_py()))
-        yield from search(rows)
+            units = zip(*(batch[name].to_pylist() for name in unit))
+            for place, doc, shingles in zip(units, batch["doc_id"].to_pylist(), batch["shingles"]):
+                if place != now:
+                    yield from search(ids, sets)
+                    now, ids, sets = place, [], []
+                ids.append(doc)
+                sets.append(np.frombuffer(shingles.as_py(), np.uint64))
+        yield from search(ids, sets)
 
-    unit = ["component", "low", "high"]
-    return units.repartition(parts_of(members.sparkSession), *unit).sortWithinPartitions(*unit).mapInArrow(run, "a long, b long")
+    unit = ["component", "bucket", "low", "high"]
+    sets = sketch.select("doc_id", "shingles").join(_places_to_meet(sketch, groups), "doc_id").dropDuplicates(["doc_id", *unit])
+    return sets.repartition(parts_of(sketch.sparkSession), *unit).sortWithinPartitions(*unit).mapInArrow(run, "a long, b long")
 
 
 def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+    """Per row of ``docs`` (doc_id, a whole number, and text): doc_id, n_shingles, component_id.
 
     Documents link when the Jaccard index of their sets of ``n``-word shingles
     (A to Z in lower case) is at least ``percent`` hundredths.  The component is
@@ -275,9 +296,7 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     centres = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     near = rare.join(centres, "shingle").select(F.col("doc_id").alias("a"), "b")
     groups = connected_components(near)
-    members = rest.select("doc_id", "n_shingles", "shingles").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    linked = connected_components(_links(members, percent)).withColumnRenamed("node", "first")
+    linked = connected_components(_links(rest, groups.withColumnRenamed("node", "doc_id"), percent)).withColumnRenamed("node", "first")
 
     named = rest.select("doc_id", "n_shingles", "same").join(classes, ["n_shingles", "same"]).join(linked, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
