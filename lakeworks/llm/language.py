@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.llm.figures import HEAD
 from lakeworks.llm.lm import fold
 from lakeworks.llm.words import LOWER, SPACE, STEP, slices, text_bytes
 from lakeworks.sources.tables import read_table
 
-#: Longest n-gram in bytes, and the number of hash buckets as a power of two.
+#: Longest n-gram in characters, and the number of hash buckets as a power of two.
 LONGEST = 4
 BUCKET_BITS = 15
 #: Labelled texts per language that a model learns from.
@@ -25,30 +26,38 @@ REACH = 2.5
 LEAST_REACH = 1.5
 
 
-def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length from 2 up: the bucket at each byte, and where each row's n-grams start and end.
+#: ASCII letters, bytes of characters beyond ASCII, and white space.
+_WRITTEN = SPACE | (np.arange(256) >= 128) | ((LOWER >= 97) & (LOWER <= 122))
+
+
+def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+    """For each n-gram length from 2 up: the bucket at each character, whether the n-gram has only letters
+    and blanks, and where each row's n-grams start and end.
 
     ASCII letters count in lower case and all white space as one blank; no n-gram crosses rows.
+    Numbers, marks and codes look alike in all languages.
     """
     codes = np.where(SPACE[data], 32, LOWER[data]).astype(np.uint64)
+    others, rows = ~_WRITTEN[data], offsets
+    heads = HEAD[data]
+    if not heads.all():
+        heads[offsets[:-1][offsets[:-1] < len(data)]] = True  # also where a row begins with a broken character
+        at = np.flatnonzero(heads)
+        length = np.diff(at, append=len(data))
+        whole = codes[at]
+        for k in range(1, 4):
+            longer = length > k
+            whole[longer] = whole[longer] * STEP + codes[at[longer] + k]
+        codes, others, rows = whole, others[at], np.searchsorted(at, offsets)
+    others = np.concatenate(([0], np.cumsum(others)))
     value = codes
     for size in range(2, LONGEST + 1):
         if len(value) < 2:
             return
         value = value[:-1] * STEP + codes[size - 1 :]
         buckets = ((value * STEP) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-        starts = np.minimum(offsets[:-1], len(buckets))
-        yield buckets, np.stack((starts, np.maximum(offsets[1:] - size + 1, starts)))
-
-
-#: Letters, bytes of characters beyond ASCII, and white space.
-_WRITTEN = SPACE | (np.arange(256) >= 128) | ((LOWER >= 97) & (LOWER <= 122))
-
-
-def of_letters(data: np.ndarray, size: int) -> np.ndarray:
-    """Flags of n-grams of letters and blanks; numbers, marks and codes look alike in all languages."""
-    others = np.concatenate(([0], np.cumsum(~_WRITTEN[data])))
-    return others[size:] == others[:-size]
+        starts = np.minimum(rows[:-1], len(buckets))
+        yield buckets, others[size:] == others[:-size], (starts, np.maximum(rows[1:] - size + 1, starts))
 
 
 @dataclass(frozen=True)
@@ -76,8 +85,7 @@ class LanguageModel:
         """
         total, weight = np.tile(self.priors, (len(offsets) - 1, 1)), np.zeros(len(offsets) - 1)
         written = np.zeros_like(total)
-        for size, (buckets, (starts, ends)) in enumerate(ngram_buckets(data, offsets), 2):
-            plain = of_letters(data, size)
+        for size, (buckets, plain, (starts, ends)) in enumerate(ngram_buckets(data, offsets), 2):
             for k, logs in enumerate(self.logs):
                 found = logs[buckets]
                 sums = np.concatenate(([0], np.cumsum(found, dtype=np.float64)))
@@ -94,7 +102,7 @@ class LanguageModel:
 
 def mean_without_own(counts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> float | None:
     """Mean log probability of one text's n-grams of letters by ``counts`` less those of the text; None if it has none."""
-    grams = [(size, buckets[starts[0] : ends[0]][of_letters(data, size)]) for size, (buckets, (starts, ends)) in enumerate(ngram_buckets(data, offsets), 2)]
+    grams = [(size, buckets[plain]) for size, (buckets, plain, _) in enumerate(ngram_buckets(data, offsets), 2)]
     weights = np.concatenate([np.zeros(0), *(np.full(len(own), 1 / size) for size, own in grams)])
     if not len(weights):
         return None
@@ -127,7 +135,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
             data, offsets = text_bytes(batch["text"])
             for first, last in slices(offsets):
                 own = offsets[first : last + 1] - offsets[first]
-                for buckets, (starts, ends) in ngram_buckets(data[offsets[first] : offsets[last]], own):
+                for buckets, _, (starts, ends) in ngram_buckets(data[offsets[first] : offsets[last]], own):
                     for k in range(last - first):
                         held = counts.setdefault(languages[first + k], np.zeros(1 << BUCKET_BITS, np.int64))
                         np.add.at(held, buckets[starts[k] : ends[k]], 1)
@@ -167,6 +175,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
     """The columns ``keep`` of all rows with lang_pred, score and familiar, from the whole ``text``.
 
     ``familiar`` is false where the text doesn't read like any learned language.
+    ``keep`` may not hold a column of those names.
     ``und`` with score 0 where the text is null or has no letter, or no language was learned.
     """
     spark = docs.sparkSession
