@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from lakeworks.sources.tables import read_table
 
-#: Places that count (1) and that are ignored (0).
-SEEDS = ("11011011", "11101011")
+#: Places that count (1) and that are ignored (0); the last seed ignores neighbours.
+SEEDS = ("11011011", "11101011", "11100111")
 SPAN = len(SEEDS[0])
 #: A word that differs costs as much as three that agree; a passage needs this surplus.
 MISMATCH, NEEDED = 3, 10
-#: Benchmark items that are searched for in one scan of the documents.
-ITEMS_AT_ONCE = 5_000
-
+#: Benchmark words that are searched for in one scan of the documents; their hashes are part of its plan.
+WORDS_AT_ONCE = 200_000
 
 #: Places that every seed sees.
 SEEN = [k for k in range(SPAN) if all(seed[k] == "1" for seed in SEEDS)]
@@ -116,10 +115,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = F.size("item_words") < NEEDED
     found = None
     for search, wanted in ((_search, items.filter(~short)), (_search_short, items.filter(short))):
-        count = wanted.count()
-        if not count and found is not None:
+        words = wanted.agg(F.sum(F.size("item_words"))).first()[0] or 0
+        if not words and found is not None:
             continue
-        blocks = -(-count // ITEMS_AT_ONCE) or 1
+        blocks = -(-words // WORDS_AT_ONCE) or 1
         for block in range(blocks):
             own = wanted.filter(F.pmod(F.xxhash64("item_words"), F.lit(blocks)) == block) if blocks > 1 else wanted
             part = search(docs, own)

@@ -65,6 +65,38 @@ def test_join_finds_every_link(spark, monkeypatch, n, percent):
     assert jaccard.similar_components(frame.where("false"), n, percent).count() == 0
 
 
+def test_links_of_one_task_connect_what_brute_force_connects():
+    rng = np.random.default_rng(1)
+
+    def connected(size, links):
+        parent = list(range(size))
+
+        def root(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+
+        for a, b in links:
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+        return [root(x) for x in range(size)]
+
+    for percent in (50, 80, 85, 100) * 25:
+        bases = [rng.choice(60, rng.integers(1, 30), replace=False) for _ in range(4)]
+        sets = [np.unique(np.append(bases[rng.integers(4)], rng.integers(0, 60, rng.integers(4)))).astype(np.uint64) for _ in range(rng.integers(2, 40))]
+        wanted = {(b, a) for a in range(len(sets)) for b in range(a)
+                  if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))}
+        found = jaccard.search_links(sets, percent)
+        assert {tuple(sorted(link)) for link in found} <= wanted
+        assert connected(len(sets), found) == connected(len(sets), wanted)
+
+
+def test_every_member_of_a_large_group_of_near_copies_is_linked():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(np.append(rng.permutation(100)[:97], rng.integers(1000, 10**9, 2))).astype(np.uint64) for _ in range(20_000)]
+    assert len(jaccard.search_links(sets, 80)) == len(sets) - 1
+
+
 def test_passages_with_replaced_words_are_found(spark):
     rng = random.Random(2)
     words = [f"{a}{b}{c}" for a in ("ka", "lo", "mi") for b in ("ret", "sun", "dol") for c in ("a", "en", "ist")]
@@ -80,6 +112,28 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontaminate.contaminated(frame.where("false"), items).count() == 0
 
 
+def test_neighbouring_replaced_words(spark):
+    """Compare passages with replaced words, alone and in pairs, with the best stretch by brute force."""
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(34)] for _ in range(200)]
+    docs = []
+    for k, item in enumerate(items):
+        places = {7, 8, 16, 17, 25, 26} if k == 0 else {at + j for at in rng.sample(range(33), rng.randrange(1, 5)) for j in range(rng.randrange(1, 3))}
+        docs.append([f"new{rng.randrange(10**6)}" if at in places else w for at, w in enumerate(item)])
+    wanted = set()
+    for k, (doc, item) in enumerate(zip(docs, items)):
+        now = best = 0
+        for a, b in zip(doc, item):
+            now = max(now + (1 if a == b else -3), 0)
+            best = max(best, now)
+        if best >= 10:
+            wanted.add(k)
+    frame = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id for r in decontaminate.contaminated(frame, benchmark).collect()}
+    assert 0 in found and found <= wanted and len(found) >= 0.98 * len(wanted)
+
+
 def test_passages_that_share_words_are_all_found(spark):
     desert = "which of these animals lives in the desert and drinks almost no water at all"
     text = "ships left the old harbour before dawn while gulls circled over nets that nobody had mended since autumn ended".split()
