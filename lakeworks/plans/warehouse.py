@@ -29,6 +29,8 @@ from lakeworks.sources.tables import PLAY_LOG, read_table
 DATABASE = "warehouse"
 WHOLE = "decimal(18,0)"
 LOAD_MODES = ("append", "delete-load", "truncate")
+# Songs of one artist that a song title is compared with in one row.
+TITLES_AT_ONCE = 200
 
 # Declared layout of the seven warehouse tables (names and types as loaded).
 TABLE_DDL = {
@@ -231,30 +233,40 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return missed.groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def closest_titles(missed: DataFrame, songs: DataFrame) -> DataFrame:
+    """``missed`` (artist, song, length, plays) with what the catalog has of the artist.
+
+    Adds ``known`` (the artist is there), ``titled`` (so is the title) and ``best``, the closest song.
+    An artist's songs are compared in slices of about ``TITLES_AT_ONCE``: each comparison
+    stays inside one row, and the slices of a large catalog spread over the cluster.
+    """
+    # of songs with the same title and duration only the first id can be suggested
+    catalog = songs.where(F.col("artist_name").isNotNull()).groupBy(F.col("artist_name").alias("artist"), "title", "duration").agg(
+        F.min(F.struct("song_id")).alias("first"))
+    sizes = catalog.groupBy("artist").agg(F.ceil(F.count(F.lit(1)) / TITLES_AT_ONCE).cast("int").alias("slices"))
+    slices = catalog.join(sizes, "artist").groupBy("artist", F.expr("pmod(xxhash64(title, duration), slices)").cast("int").alias("slice")).agg(
+        F.collect_list(F.struct("title", "duration", "first.song_id")).alias("own"))
+    spread = missed.join(sizes, "artist", "left").withColumn("slice", F.explode(F.expr("sequence(0, coalesce(slices, 1) - 1)")))
+    # an unknown duration is further away than any other
+    best = F.expr("""array_min(transform(own, s -> if(song is null or s.title is null, null, struct(
+        levenshtein(song, s.title) as distance, length is not null and s.duration is null as unknown,
+        abs(s.duration - length) as apart, s.song_id as song_id))))""")
+    return spread.join(slices, ["artist", "slice"], "left").select(
+        "artist", "song", "length", "plays", F.col("slices").isNotNull().alias("known"),
+        F.expr("coalesce(exists(own, s -> s.title = song), false)").alias("titled"), best.alias("best"),
+    ).groupBy("artist", "song", "length", "plays", "known").agg(F.bool_or("titled").alias("titled"), F.min("best").alias("best"))
+
+
 def unmatched_play_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Why song plays find no catalog song, and the closest title of the same artist.
 
     Titles are compared by edit distance; ties go to the closer duration, then to the first id.
     """
     events, songs = _staged(spark, root)
-    missed = unmatched_plays(events, songs)
-    catalog = songs.where(F.col("artist_name").isNotNull()).select(
-        F.col("artist_name").alias("artist"), "title", "duration", "song_id").distinct()
-    distance = F.levenshtein("song", "title")
-    apart = F.when(F.col("length").isNotNull(), F.abs(F.col("duration") - F.col("length")))
-    closest = missed.join(catalog, "artist").groupBy("artist", "song", "length").agg(
-        F.lit(True).alias("_artist"),
-        F.coalesce(F.bool_or(F.col("song") == F.col("title")), F.lit(False)).alias("_title"),
-        # an unknown duration is further away than any other
-        F.min(F.when(distance.isNotNull(), F.struct(
-            distance.alias("distance"), (F.col("length").isNotNull() & F.col("duration").isNull()).alias("_unknown"),
-            apart.alias("_apart"), "song_id"))).alias("_best"),
-    )
-    same = reduce(lambda a, b: a & b, [F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("artist", "song", "length")])
-    reason = F.when(F.col("c._artist").isNull(), "unknown_artist").when(~F.col("c._title"), "unknown_title").otherwise("length_differs")
-    return missed.alias("m").join(closest.alias("c"), same, "left").select(
-        "m.artist", "m.song", "m.length", "plays", reason.alias("reason"),
-        F.col("c._best.song_id").alias("suggested_song_id"), F.col("c._best.distance").alias("distance"))
+    reason = F.when(~F.col("known"), "unknown_artist").when(~F.col("titled"), "unknown_title").otherwise("length_differs")
+    return closest_titles(unmatched_plays(events, songs), songs).select(
+        "artist", "song", "length", "plays", reason.alias("reason"),
+        F.col("best.song_id").alias("suggested_song_id"), F.col("best.distance").alias("distance"))
 
 
 def fold_text(texts: pd.Series) -> pd.Series:

@@ -122,3 +122,18 @@ def test_songs_match_without_accents_and_punctuation(spark):
     songs = spark.createDataFrame([("s2", "Beyonc\u00e9", "D\u00e9j\u00e0 Vu"), ("s1", "Beyonce\u0301", "Deja-vu"), ("s3", "Abba", "S.O.S."), ("s4", "-", "..")],
                                   "song_id string, artist_name string, title string")
     assert [tuple(r) for r in wh.folded_matches(events, songs).collect()] == [("BEYONCE", "deja  vu!", 2, "s1")]
+
+
+def test_closest_song_of_an_artist_with_many_songs(spark):
+    titles = [f"{k * 7919 % 1009:04d} {'la ' * (k % 5)}" for k in range(3 * wh.TITLES_AT_ONCE)]
+    songs = spark.createDataFrame([("Wild", t, k % 9, f"s{k:04d}") for k, t in enumerate(titles)] * 2,
+                                  "artist_name string, title string, duration int, song_id string")
+    played = [titles[5], "0123 la", "lala 99", None]
+    missed = spark.createDataFrame([("Wild", s, 4, 1) for s in played] + [("Nobody", "0123", 4, 2)], "artist string, song string, length int, plays long")
+    found = {(r.artist, r.song): r for r in wh.closest_titles(missed, songs).collect()}
+    assert len(found) == 5 and found["Nobody", "0123"].best is None and not found["Nobody", "0123"].known
+    assert found["Wild", None].known and found["Wild", None].best is None
+    for song in played[:3]:
+        r = found["Wild", song]
+        best = min((edit_distance(song, t), abs(k % 9 - 4), f"s{k:04d}") for k, t in enumerate(titles))
+        assert (r.best.distance, r.best.apart, r.best.song_id) == best and r.titled == (song in titles)
