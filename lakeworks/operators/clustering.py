@@ -101,6 +101,26 @@ def _starts(df: DataFrame, features: list[str], models: list[tuple[int, int]], m
     return {models[r.id]: np.array(r.centers).reshape(-1, len(features)) for r in runs.collect()}
 
 
+def cluster_sums(x: np.ndarray, models: list[np.ndarray]) -> list[np.ndarray]:
+    """Per model, a row (rows, squared distances, coordinate sums) for each centre, over the rows nearest to it.
+
+    Rows lie side by side, so that each step is one operation over all of them, and one
+    matrix product adds up everything that a cluster needs.  Ties go to the first centre.
+    """
+    own = np.column_stack((np.ones(len(x)), np.zeros(len(x)), x))
+    norms, columns, out = (x * x).sum(axis=1), np.ascontiguousarray(x.T), []
+    for centers in models:
+        away = (-2.0 * centers) @ columns
+        away += (centers * centers).sum(axis=1)[:, None]
+        near, least = np.zeros(len(x), dtype=np.int32), away[0]
+        for c in range(1, len(centers)):
+            np.copyto(near, c, where=away[c] < least)
+            np.minimum(least, away[c], out=least)
+        own[:, 1] = np.maximum(least + norms, 0.0)
+        out.append((near == np.arange(len(centers), dtype=np.int32)[:, None]).astype(float) @ own)
+    return out
+
+
 def _lloyd_pass(df: DataFrame, features: list[str], centers: dict) -> dict:
     """One Lloyd step of every model in one pass over the rows.
 
@@ -112,19 +132,11 @@ def _lloyd_pass(df: DataFrame, features: list[str], centers: dict) -> dict:
     coords = [f"s{j}" for j in range(dim)]
 
     def work(batches):
-        acc = {m: (np.zeros(len(c)), np.zeros((len(c), dim)), np.zeros(len(c))) for m, c in centers.items()}
+        acc = {m: np.zeros((len(c), dim + 2)) for m, c in centers.items()}
         for pdf in batches:
-            x = pdf.to_numpy(dtype=float)
-            for m, c in centers.items():
-                d2 = _distances(x, c)
-                near = d2.argmin(axis=1)
-                counts, sums, sse = acc[m]
-                counts += np.bincount(near, minlength=len(c))
-                for j in range(dim):
-                    sums[:, j] += np.bincount(near, weights=x[:, j], minlength=len(c))
-                sse += np.bincount(near, weights=d2[np.arange(len(x)), near], minlength=len(c))
-        rows = [(*m, c, counts[c], sse[c], *sums[c])
-                for m, (counts, sums, sse) in acc.items() for c in range(len(counts)) if counts[c]]
+            for total, sums in zip(acc.values(), cluster_sums(pdf.to_numpy(dtype=float), list(centers.values()))):
+                total += sums
+        rows = [(*m, c, *sums) for m, total in acc.items() for c, sums in enumerate(total) if sums[0]]
         yield pd.DataFrame(rows, columns=["k", "seed", "cluster", "n", "sse", *coords])
 
     schema = "k int, seed int, cluster int, n double, sse double, " + ", ".join(f"{c} double" for c in coords)

@@ -357,3 +357,18 @@ def test_summary_stands_for_all_rows(spark):
     best = min(fit_many(df, ["a", "b"], [3], (1, 2, 3)).values(), key=lambda m: m.cost)
     assert sorted(best.centers[:, 0].round().tolist()) == [0, 7, 50]
     assert not weighted_summary(df.where("false"), ["a", "b"])[1].size
+
+
+def test_cluster_sums_against_plain_search():
+    from lakeworks.operators.clustering import cluster_sums
+
+    rng = np.random.default_rng(3)
+    x, centers = rng.normal(size=(500, 4)), rng.normal(size=(5, 4))
+    centers[3] = centers[1]  # of equal centres the first one gets the rows
+    apart = ((x[:, None] - centers) ** 2).sum(axis=2)
+    apart[:, 3] = np.inf
+    near = apart.argmin(axis=1)
+    expected = [[(near == c).sum(), apart[near == c, c].sum(), *x[near == c].sum(axis=0)] for c in range(5)]
+    one, all_rows = cluster_sums(x, [centers, np.zeros((1, 4))])
+    assert np.allclose(one, expected)
+    assert np.allclose(all_rows, [[500, (x * x).sum(), *x.sum(axis=0)]])
