@@ -9,7 +9,7 @@ Items too short for that are found where all their words follow each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.sources.tables import read_table
@@ -19,7 +19,7 @@ SEEDS = ("11011011", "11101011", "11100111")
 SPAN = len(SEEDS[0])
 #: A word that differs costs as much as three that agree; a passage needs this surplus.
 MISMATCH, NEEDED = 3, 10
-#: Benchmark words that are searched for in one scan of the documents; their hashes are part of its plan.
+#: Benchmark words that are searched for in one scan of the documents; every task holds their hashes.
 WORDS_AT_ONCE = 200_000
 
 #: Places that every seed sees.
@@ -51,32 +51,48 @@ def _windows(items: DataFrame) -> DataFrame:
         "item_id", "item_words", "item_start", "anchor", "key", "if(item_start > 0, earlier[seed], null) as before")
 
 
+def _table(values: DataFrame, slots: int) -> Column:
+    """The distinct values of a one-column frame as one array of ``slots`` short arrays, each value at its hash."""
+    held = values.toDF("value").dropna().distinct().groupBy(F.expr(f"pmod(hash(value), {slots})").alias("slot")).agg(F.collect_list("value").alias("held"))
+    rows = values.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot")).join(held, "slot", "left")
+    return rows.agg(F.array_sort(F.collect_list(F.struct("slot", "held"))).alias("rows")).select("rows.held").scalar()
+
+
+def _in(name: str, value: str, slots: int) -> str:
+    """SQL for whether ``value`` is in the table ``name`` of ``known``; null where its slot is empty."""
+    return f"array_contains(get(known.{name}, pmod(hash({value}), {slots})), {value})"
+
+
+def _hits(docs: DataFrame, tables: dict[str, Column], hits: str) -> DataFrame:
+    """Rows (doc_id, hit) of the SQL array ``hits``, which sees the words of a text as ``own`` and the tables in ``known``."""
+    # tables reach the tasks as results of subqueries, so plans stay small however large the benchmark is
+    known = F.struct(*(table.alias(name) for name, table in tables.items()))
+    rows = docs.select("doc_id", F.expr(WORDS).alias("words"), known.alias("tables"))
+    rows = rows.select("doc_id", F.expr(f"transform(array(tables), known -> transform(array(words), own -> {hits})[0])[0]").alias("hits"))
+    return rows.select("doc_id", F.explode("hits").alias("hit"))
+
+
 def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = _windows(items)
-    found = windows.agg(F.collect_set("anchor"), F.collect_set("key"), F.max(F.size("item_words"))).first()
-    # thousands of literals are quicker as text; words hold letters and digits only
-    anchors, keys = ", ".join(f"'{word}'" for word in found[0]) or "null", ", ".join(f"{key}L" for key in found[1]) or "null"
-    longest = found[2] or 0
+    slots, longest = windows.agg(F.greatest(F.count("*"), F.lit(1)), F.coalesce(F.max(F.size("item_words")), F.lit(0))).first()
     # keys that follow one other key wherever they occur: after that key, a hit adds no item and no alignment
     follows = windows.groupBy("key").agg(F.min("before").alias("before"), F.max("before").alias("last"), F.count_if(F.col("before").isNull()).alias("first"))
-    follows = follows.filter("first = 0 and before = last").agg(F.collect_set(F.xxhash64("before", "key"))).first()[0]
-    follows = ", ".join(f"{key}L" for key in follows) or "null"
+    follows = follows.filter("first = 0 and before = last").select(F.xxhash64("before", "key"))
+    tables = {"anchors": _table(windows.select("anchor"), slots), "keys": _table(windows.select("key"), slots), "follows": _table(follows, slots)}
     new = f"""array_compact(zip_with(array({seed_hashes('own', 'at')}), array({seed_hashes('own', 'at - 1')}),
-        (key, before) -> if(key in ({keys}) and not coalesce(xxhash64(before, key) in ({follows}), false), key, null)))"""
+        (key, before) -> if({_in('keys', 'key', slots)} and not coalesce({_in('follows', 'xxhash64(before, key)', slots)}, false), key, null)))"""
     # one expression that names each step, so that none is computed again for each use:
     # rare words, windows around them, their hashes, hits, and those that may tell something new with the words around them
     hits = f"""
-        transform(array({WORDS}), own ->
-        transform(array(array_compact(transform(own, (w, at) -> if(w in ({anchors}), at, null)))), near ->
+        transform(array(array_compact(transform(own, (w, at) -> if({_in('anchors', 'w', slots)}, at, null)))), near ->
         transform(array(filter(array_distinct(flatten(transform(near, at -> array({", ".join(f"at - {k}" for k in SEEN)})))),
                                at -> at >= 0 and at + {SPAN} <= size(own))), starts ->
-        transform(array(filter(starts, at -> exists(array({seed_hashes('own', 'at')}), key -> key in ({keys})))), hits ->
+        transform(array(filter(starts, at -> exists(array({seed_hashes('own', 'at')}), key -> {_in('keys', 'key', slots)}))), hits ->
         filter(transform(hits, at -> struct(
             at as start, {new} as keys, greatest(at - {longest}, 0) as first,
             slice(own, greatest(at - {longest}, 0) + 1, {2 * longest + 1}) as around)), hit -> size(hit.keys) > 0)
-        )[0])[0])[0])[0]"""
-    rows = docs.select("doc_id", F.expr(f"explode_outer({hits}) as hit")).filter("hit is not null")
-    rows = rows.select("doc_id", "hit.start", "hit.first", "hit.around", F.explode("hit.keys").alias("key"))
+        )[0])[0])[0]"""
+    rows = _hits(docs, tables, hits).select("doc_id", "hit.start", "hit.first", "hit.around", F.explode("hit.keys").alias("key"))
     pairs = rows.join(windows.drop("anchor", "before"), "key")
     # the best stretch of the item at this alignment: agreeing words add one, others take off
     surplus = f"""
@@ -90,15 +106,13 @@ def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _search_short(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Places where all words of an item follow each other."""
-    found = items.agg(F.collect_set(F.col("item_words")[0]), F.collect_set(F.xxhash64("item_words")), F.collect_set(F.size("item_words"))).first()
-    firsts, keys = ", ".join(f"'{word}'" for word in found[0]) or "null", ", ".join(f"{key}L" for key in found[1]) or "null"
-    sizes = ", ".join(map(str, found[2])) or "0"
+    slots, sizes = items.agg(F.greatest(F.count("*"), F.lit(1)), F.collect_set(F.size("item_words"))).first()
+    tables = {"firsts": _table(items.select(F.get("item_words", F.lit(0))), slots), "keys": _table(items.select(F.xxhash64("item_words")), slots)}
     hits = f"""
-        transform(array({WORDS}), own ->
-        filter(flatten(transform(array_compact(transform(own, (w, at) -> if(w in ({firsts}), at, null))), at ->
-                                 transform(array({sizes}), size -> struct(at as start, slice(own, at + 1, size) as item_words)))),
-               hit -> xxhash64(hit.item_words) in ({keys})))[0]"""
-    rows = docs.select("doc_id", F.expr(f"explode({hits}) as hit")).select("doc_id", "hit.start", "hit.item_words")
+        filter(flatten(transform(array_compact(transform(own, (w, at) -> if({_in('firsts', 'w', slots)}, at, null))), at ->
+                                 transform(array({", ".join(map(str, sizes)) or "0"}), size -> struct(at as start, slice(own, at + 1, size) as item_words)))),
+               hit -> {_in('keys', 'xxhash64(hit.item_words)', slots)})"""
+    rows = _hits(docs, tables, hits).select("doc_id", "hit.start", "hit.item_words")
     return rows.join(items, "item_words").selectExpr("doc_id", "item_id", "start as first_word", "size(item_words) as surplus")
 
 

@@ -24,6 +24,8 @@ TEXTS_PER_LANGUAGE = 2_000
 REACH = 2.5
 #: The same at least, in standard deviations of single n-grams, as labelled texts may all be of one style.
 LEAST_REACH = 1.5
+#: Bytes of text that a task works on at a time; its arrays take about 70 times as much.
+BYTES_AT_ONCE = 1 << 18
 
 
 #: ASCII letters, bytes of characters beyond ASCII, and white space.
@@ -133,7 +135,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
         for batch in batches:
             languages = batch["lang"].to_pylist()
             data, offsets = text_bytes(batch["text"])
-            for first, last in slices(offsets):
+            for first, last in slices(offsets, BYTES_AT_ONCE):
                 own = offsets[first : last + 1] - offsets[first]
                 for buckets, _, (starts, ends) in ngram_buckets(data[offsets[first] : offsets[last]], own):
                     for k in range(last - first):
@@ -188,7 +190,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
         for batch in batches:
             data, offsets = text_bytes(batch["text_to_score"])
             letters = batch["has_letter"].to_numpy(zero_copy_only=False)
-            for first, last in slices(offsets):
+            for first, last in slices(offsets, BYTES_AT_ONCE):
                 known = letters[first:last] & bool(model.languages)
                 best, score = np.full(last - first, len(names) - 1), np.zeros(last - first)
                 familiar = np.zeros(last - first, dtype=bool)

@@ -151,6 +151,16 @@ def test_short_items_are_found_whole(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.surplus) for r in found.collect()} == {(0, 1, 1, 4), (2, 2, 2, 8), (4, 3, 2, 10), (6, 4, 3, 5), (6, 5, 0, 17)}
 
 
+def test_plan_does_not_grow_with_the_benchmark(spark, capsys):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    items = spark.range(400).selectExpr("id as item_id", "array_join(transform(sequence(1, if(id % 2 = 0, 30, 5)), k -> hex(hash(id, k))), ' ') as text")
+    sizes = []
+    for size in (4, 400):
+        decontaminate.contaminated(docs, items.where(f"item_id < {size}")).explain(True)
+        sizes.append(len(capsys.readouterr().out))
+    assert sizes[1] < 1.1 * sizes[0]
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
