@@ -17,10 +17,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 #: Keys that a task gathers before it counts and sends them on.
 KEYS_AT_ONCE = 1 << 22
+#: Keys that share their upper bits, about, and the code of a value that has none of its own.
+KEYS_IN_BUCKET, OTHER = 32, 255
 
 
 def save(folder: str, name: str, array: np.ndarray) -> None:
@@ -48,7 +50,7 @@ def load(folder: str, name: str) -> np.ndarray:
 
 def _mapped(path: str) -> np.ndarray:
     try:
-        return np.load(path, mmap_mode="r")
+        return np.asarray(np.load(path, mmap_mode="r"))  # a plain array, as lookups in np.memmap take longer
     except ValueError:  # an empty array can't be mapped
         return np.load(path)
 
@@ -136,6 +138,17 @@ def shuffled(
     return frame.mapInArrow(split, PACKED).repartitionById(parts, "part").mapInArrow(merge, schema)
 
 
+def merged(frame: DataFrame, split: Callable, merge: Callable, parts: int, schema: str) -> list[Row]:
+    """The rows of ``shuffled``, few and small.  Its shuffle files are dropped at once, not when the driver next collects garbage."""
+    conf, name = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return shuffled(frame, split, merge, parts, schema).collect()
+    finally:
+        conf.set(name, before)
+
+
 def parts_of(spark: SparkSession) -> int:
     """How many ranges to cut keys into: the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -167,16 +180,98 @@ class SortedKeys:
         """Place of each sorted key in the whole array, -1 if it isn't there."""
         found = np.full(len(keys), -1, dtype=np.int64)
         for part, own in self.cuts(keys):
-            held, wanted = self.array(self.name, part), keys[own]
-            at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-            found[own] = np.where(held[at] == wanted, at + self.first[part], -1)
+            at = self.find_in(part, keys[own])
+            found[own] = np.where(at >= 0, at + self.first[part], -1)
         return found
 
+    def find_in(self, part: int, wanted: np.ndarray) -> np.ndarray:
+        """Place of each sorted key in one range that isn't empty, -1 if it isn't there."""
+        held = self.array(self.name, part)
+        at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+        return np.where(held[at] == wanted, at, -1)
+
+    def values(self, name: str, part: int, at: np.ndarray) -> np.ndarray:
+        """Values stored beside the keys at places of one range."""
+        return self.array(name, part)[at]
+
     def take(self, name: str, places: np.ndarray, missing: float = 0) -> np.ndarray:
         """Values stored beside the keys at sorted places; ``missing`` at -1."""
         values = np.full(len(places), missing, dtype=np.float64)
         cuts = np.searchsorted(places, self.first)
         for part in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[part], cuts[part + 1])
-            values[own] = self.array(name, int(part))[places[own] - self.first[part]]
+            values[own] = self.values(name, int(part), places[own] - self.first[part])
         return values
+
+
+class ShortKeys(SortedKeys):
+    """Sorted keys in four bytes each, with values in one byte each.
+
+    Keys of a range lie in buckets of equal upper bits, of which only the starts are kept.
+    This suits keys that take few bits more than 32 besides zeros at the lower end.  The
+    255 commonest values of a range have codes; the others are listed by place.
+    """
+
+    @staticmethod
+    def save_keys(folder: str, name: str, part: int, keys: np.ndarray) -> None:
+        """Write the distinct sorted keys of a range."""
+        every = int(np.bitwise_or.reduce(keys))
+        zeros = max((every & -every).bit_length() - 1, 0)
+        short = keys >> np.uint64(zeros)
+        span = int(short[-1] - short[0]) if len(keys) else 0
+        bits = min(max((span * KEYS_IN_BUCKET // max(len(keys), 1)).bit_length(), 1), 32)
+        upper = short >> np.uint64(bits)
+        first = upper[0] if len(keys) else np.uint64(0)
+        starts = np.searchsorted(upper, first + np.arange(int(upper[-1] - first) + 2 if len(keys) else 1, dtype=np.uint64))
+        save(folder, f"{name}-{part}", (short & np.uint64((1 << bits) - 1)).astype(np.uint32))
+        save(folder, f"{name}-buckets-{part}", np.concatenate((np.array([zeros, bits, first], np.uint64), starts.astype(np.uint64))))
+
+    @staticmethod
+    def save_values(folder: str, name: str, part: int, values: np.ndarray) -> None:
+        """Write the values beside the keys of a range."""
+        distinct, code, times = np.unique(values, return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")
+        short = np.empty(len(distinct), dtype=np.uint8)
+        short[order] = np.minimum(np.arange(len(distinct)), OTHER)
+        codes = short[code]
+        others = np.flatnonzero(codes == OTHER)
+        save(folder, f"{name}-{part}", codes)
+        save(folder, f"{name}-values-{part}", np.concatenate((distinct[order[:OTHER]], values[others])).astype(np.float64))
+        save(folder, f"{name}-others-{part}", others)
+
+    def _buckets(self, part: int) -> tuple[np.uint64, np.uint64, np.uint64, np.ndarray]:
+        held = self.array(f"{self.name}-buckets", part)
+        return *(np.uint64(x) for x in held[:3]), held[3:]
+
+    def keys(self, part: int) -> np.ndarray:
+        """All keys of one range."""
+        zeros, bits, first, starts = self._buckets(part)
+        upper = np.repeat(first + np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts).astype(np.int64))
+        return (upper << bits | self.array(self.name, part)) << zeros
+
+    def find_in(self, part: int, wanted: np.ndarray) -> np.ndarray:
+        held, (zeros, bits, first, starts) = self.array(self.name, part), self._buckets(part)
+        short = wanted >> zeros
+        bucket = (short >> bits) - first  # wraps to a large number below the first
+        there = (bucket < len(starts) - 1) & (short << zeros == wanted)
+        bucket = np.where(there, bucket, 0).astype(np.int64)
+        low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+        short = (short & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.uint32)
+        high, last = end, len(held) - 1
+        while (low < high).any():  # halves all buckets at once
+            middle = (low + high) >> 1
+            less = (held[np.minimum(middle, last)] < short) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        return np.where(there & (low < end) & (held[np.minimum(low, last)] == short), low, -1)
+
+    def values(self, name: str, part: int, at: np.ndarray) -> np.ndarray:
+        codes, values = self.array(name, part)[at], self.array(f"{name}-values", part)
+        found = values[codes]
+        other = codes == OTHER
+        if other.any():
+            found[other] = values[OTHER + np.searchsorted(self.array(f"{name}-others", part), at[other])]
+        return found
+
+    def all_values(self, name: str, part: int) -> np.ndarray:
+        """The values beside all keys of one range."""
+        return self.values(name, part, np.arange(self.first[part + 1] - self.first[part]))

@@ -26,15 +26,16 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.arrays import (
     KEYS_AT_ONCE,
+    ShortKeys,
     SortedKeys,
     compact,
     count_keys,
     expanded,
+    merged,
     packed,
     parts_of,
     range_starts,
     save,
-    shuffled,
     unpacked,
 )
 from lakeworks.llm.words import STEP, Words, slices, text_bytes
@@ -154,11 +155,6 @@ def _figures(part: int, size: int, total: int, counts: np.ndarray) -> pa.RecordB
 FIGURES = "part int, size long, total long, seen array<long>, thrice long"
 
 
-def smallest(counts: np.ndarray) -> np.ndarray:
-    """Whole numbers in the smallest type that holds them all."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
-
-
 def _sorted_counts(folder: str, name: str):
     """Merge the counts of each part and write them as sorted arrays."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +165,12 @@ def _sorted_counts(folder: str, name: str):
                 found.setdefault(part, []).append((keys, np.diff(sums, prepend=np.uint64(0)).astype(np.int64)))
         for part, held in found.items():
             keys, counts = count_keys(*(np.concatenate(x) for x in zip(*held)))
-            save(folder, f"{name}-{part}", keys)
-            save(folder, f"{name}-count-{part}", smallest(counts))
+            if name == "word":  # hashes of 64 bits
+                save(folder, f"{name}-{part}", keys)
+                save(folder, f"{name}-count-{part}", counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
+            else:
+                ShortKeys.save_keys(folder, name, part, keys)
+                ShortKeys.save_values(folder, f"{name}-count", part, counts)
             yield _figures(part, len(keys), int(counts.sum()), counts)
     return merge
 
@@ -200,17 +200,19 @@ def found_at(held: SortedKeys, keys: np.ndarray) -> np.ndarray:
     return held.find(distinct)[back]
 
 
-def taken(held: SortedKeys, name: str, places: np.ndarray) -> np.ndarray:
-    """Values beside the keys at places in any order; 0 at -1."""
-    order = np.argsort(places, kind="stable")
-    values = np.empty(len(places))
-    values[order] = held.take(name, places[order])
+def taken(held: SortedKeys, names: list[str], places: np.ndarray) -> np.ndarray:
+    """A row for each name with the values beside the keys at places in any order; 0 at -1."""
+    order = np.argsort(places)
+    places = places[order]
+    values = np.empty((len(names), len(places)))
+    for row, name in zip(values, names):
+        row[order] = held.take(name, places)
     return values
 
 
-def triples_of(folder: str, sizes: list[int], pair_sizes: list[int], bits: np.uint64) -> SortedKeys:
+def triples_of(folder: str, sizes: list[int], pair_sizes: list[int], bits: np.uint64) -> ShortKeys:
     """Triples lie in the same parts as the pairs that they begin with."""
-    held = SortedKeys(folder, "triple", sizes)
+    held = ShortKeys(folder, "triple", sizes)
     held.starts = np.concatenate(([0], np.cumsum(pair_sizes)))[:-1].astype(np.uint64) << bits
     return held
 
@@ -229,7 +231,7 @@ def fit_ngrams(texts: DataFrame, order: int = 3, tokens: Callable = tokens) -> N
     def words(batches):
         return _gathered(batches, lambda data, offsets: tokens(data, offsets)[0], range_starts(parts))
 
-    found = shuffled(texts, words, _sorted_counts(folder, "word"), parts, FIGURES).collect()
+    found = merged(texts, words, _sorted_counts(folder, "word"), parts, FIGURES)
     sizes, total = _sizes(found, parts), sum(row["total"] for row in found)
     pair_keys = PairKeys(sum(sizes))
     if pair_keys.bits > 32:
@@ -245,7 +247,7 @@ def fit_ngrams(texts: DataFrame, order: int = 3, tokens: Callable = tokens) -> N
         end = int(known.find(np.array([END]))[0])
         return _gathered(batches, lambda data, offsets: pairs_in(known, end, data, offsets)[0], range_starts(parts))
 
-    found = shuffled(texts, pairs, _sorted_counts(folder, "pair"), parts, FIGURES).collect()
+    found = merged(texts, pairs, _sorted_counts(folder, "pair"), parts, FIGURES)
     pair_sizes, triple_sizes, discounts = _sizes(found, parts), None, [Discounts.of(_total(found))]
     if order == 3:
         triple_sizes, discounts = _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
@@ -258,9 +260,9 @@ def fit_ngrams(texts: DataFrame, order: int = 3, tokens: Callable = tokens) -> N
             for part in batch["id"].to_pylist():
                 if not pair_sizes[part]:
                     continue
-                held = SortedKeys(folder, "pair", pair_sizes)
-                before, after = pair_keys.words(held.array("pair", part))
-                counts = held.array(weights, part).astype(np.int64)
+                held = ShortKeys(folder, "pair", pair_sizes)
+                before, after = pair_keys.words(held.keys(part))
+                counts = held.all_values(weights, part).astype(np.int64)
                 left, gives = count_keys(before, pair_discounts.at(counts))
                 _, sums = count_keys(before, counts)
                 right, times = count_keys(after)
@@ -280,7 +282,7 @@ def fit_ngrams(texts: DataFrame, order: int = 3, tokens: Callable = tokens) -> N
             save(folder, f"word-follows-{part}", follows.astype(np.uint32))
             yield _figures(part, size, int(follows.sum()), follows)
 
-    found = shuffled(ranges, lambda batches: packed(sides(batches)), beside, parts, FIGURES).collect()
+    found = merged(ranges, lambda batches: packed(sides(batches)), beside, parts, FIGURES)
     seen = _total(found)
     own = Discounts.of(seen)
     left = own.one * seen[0] + own.two * seen[1] + own.more * sum(row["thrice"] for row in found)
@@ -296,7 +298,7 @@ def _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
     starts = first[:-1].astype(np.uint64) << bits
 
     def triples(batches):
-        known, held = SortedKeys(folder, "word", sizes), SortedKeys(folder, "pair", pair_sizes)
+        known, held = SortedKeys(folder, "word", sizes), ShortKeys(folder, "pair", pair_sizes)
         end = int(known.find(np.array([END]))[0])
 
         def keys(data, offsets):
@@ -306,23 +308,23 @@ def _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
             return context[inside].astype(np.uint64) << bits | places[inside].astype(np.uint64)
         return _gathered(batches, keys, starts)
 
-    found = shuffled(texts, triples, _sorted_counts(folder, "triple"), parts, FIGURES).collect()
+    found = merged(texts, triples, _sorted_counts(folder, "triple"), parts, FIGURES)
     triple_sizes, discounts = _sizes(found, parts), Discounts.of(_total(found))
 
     def ends(batches):
         """Sum the triples up by the pair that they begin with, and send on the pair that each ends with."""
         for batch in batches:
             for part in batch["id"].to_pylist():
-                pairs, held = SortedKeys(folder, "pair", pair_sizes), triples_of(folder, triple_sizes, pair_sizes, bits)
+                pairs, held = ShortKeys(folder, "pair", pair_sizes), triples_of(folder, triple_sizes, pair_sizes, bits)
                 size = pair_sizes[part]
                 if not size:
                     continue
-                keys, counts = (held.array("triple", part), held.array("triple-count", part)) if triple_sizes[part] else (
+                keys, counts = (held.keys(part), held.all_values("triple-count", part).astype(np.int64)) if triple_sizes[part] else (
                     np.zeros(0, np.uint64), np.zeros(0, np.int64))
                 own = (keys >> bits).astype(np.int64) - first[part]
-                save(folder, f"pair-total-{part}", smallest(np.bincount(own, counts, minlength=size)))
-                save(folder, f"pair-leaves-{part}", np.bincount(own, discounts.at(counts), minlength=size).astype(np.float32))
-                middle = pair_keys.words(pairs.array("pair", part))[1][own]
+                ShortKeys.save_values(folder, "pair-total", part, np.bincount(own, counts, minlength=size))
+                ShortKeys.save_values(folder, "pair-leaves", part, np.bincount(own, discounts.at(counts), minlength=size).astype(np.float32))
+                middle = pair_keys.words(pairs.keys(part))[1][own]
                 last = keys & ((np.uint64(1) << bits) - np.uint64(1))
                 yield from _sent(*count_keys(pair_keys.of(middle, last)), range_starts(parts))
                 # every part of the pairs gets a row, so that its array is written
@@ -331,22 +333,20 @@ def _fit_triples(texts, ranges, folder, sizes, pair_sizes, pair_keys, pairs_in)
     def follows(batches):
         known = SortedKeys(folder, "word", sizes)
         end = int(known.find(np.array([END]))[0])
-        found: dict[int, np.ndarray] = {}
+        held, found = ShortKeys(folder, "pair", pair_sizes), {}
         for batch in batches:
             for part, arrays in zip(batch["part"].to_pylist(), batch["arrays"]):
-                held = SortedKeys(folder, "pair", pair_sizes).array("pair", part)
                 keys, sums = (expanded(np.frombuffer(a.as_buffer(), np.uint8)) for a in arrays)
-                times = found.setdefault(part, np.zeros(len(held), dtype=np.int64))
-                times[np.searchsorted(held, keys)] += np.diff(sums, prepend=np.uint64(0)).astype(np.int64)
+                times = found.setdefault(part, np.zeros(pair_sizes[part], dtype=np.int64))
+                times[held.find_in(part, keys)] += np.diff(sums, prepend=np.uint64(0)).astype(np.int64)
         for part, times in found.items():
-            held = SortedKeys(folder, "pair", pair_sizes)
             # nothing comes before the start of a text: there, plain counts stand
-            start = pair_keys.words(held.array("pair", part))[0] == end
-            times[start] = held.array("pair-count", part)[start]
-            save(folder, f"pair-follows-{part}", smallest(times))
+            start = pair_keys.words(held.keys(part))[0] == end
+            times[start] = held.all_values("pair-count", part)[start]
+            ShortKeys.save_values(folder, "pair-follows", part, times)
             yield _figures(part, len(times), int(times.sum()), times)
 
-    found = shuffled(ranges, lambda batches: packed(ends(batches)), follows, parts, FIGURES).collect()
+    found = merged(ranges, lambda batches: packed(ends(batches)), follows, parts, FIGURES)
     return triple_sizes, [Discounts.of(_total(found)), discounts]
 
 
@@ -357,7 +357,7 @@ class NgramScorer:
         self.model = model
         self.pair_keys = PairKeys(model.vocabulary)
         self.words = SortedKeys(model.folder, "word", model.word_sizes)
-        self.pairs = SortedKeys(model.folder, "pair", model.pair_sizes)
+        self.pairs = ShortKeys(model.folder, "pair", model.pair_sizes)
         self.triples = model.triple_sizes and triples_of(model.folder, model.triple_sizes, model.pair_sizes, self.pair_keys.bits)
         self.end = int(self.words.find(np.array([END]))[0])
 
@@ -366,8 +366,7 @@ class NgramScorer:
         model = self.model
         distinct, back = np.unique(own, return_inverse=True)
         places = self.words.find(distinct)
-        count, leaves, total, follows = (
-            taken(self.words, f"word-{name}", places) for name in ("count", "leaves", "total", "follows"))
+        count, leaves, total, follows = taken(self.words, [f"word-{name}" for name in ("count", "leaves", "total", "follows")], places)
         if not model.pairs:
             return count[back], np.full(len(own), 1 / (model.vocabulary + 1))
         unseen = model.left_to_unseen / (model.vocabulary + 1)
@@ -377,15 +376,15 @@ class NgramScorer:
         known = (places[back] >= 0) & (places[before] >= 0)
         pair = np.full(len(own), -1)
         pair[known] = found_at(self.pairs, self.pair_keys.of(places[before][known], places[back][known]))
-        chance = self._mixed(taken(self.pairs, "pair-count" if self.triples is None else "pair-follows", pair),
+        chance = self._mixed(taken(self.pairs, ["pair-count" if self.triples is None else "pair-follows"], pair)[0],
                              model.discounts[1], leaves[before], total[before], single[back])
         if self.triples is not None:
             context = previous(pair, rows, -1)
             known = (context >= 0) & (places[back] >= 0)
             triple = np.full(len(own), -1)
             triple[known] = found_at(self.triples, context[known].astype(np.uint64) << self.pair_keys.bits | places[back][known].astype(np.uint64))
-            chance = self._mixed(taken(self.triples, "triple-count", triple), model.discounts[2],
-                                 taken(self.pairs, "pair-leaves", context), taken(self.pairs, "pair-total", context), chance)
+            chance = self._mixed(taken(self.triples, ["triple-count"], triple)[0], model.discounts[2],
+                                 *taken(self.pairs, ["pair-leaves", "pair-total"], context), chance)
         return count[back], chance
 
     @staticmethod
